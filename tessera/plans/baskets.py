@@ -66,3 +66,26 @@ def basket_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_basket = items.groupBy("sku", "path", "line_no").agg(F.count(F.lit(1)).alias("_c"))
     return per_basket.groupBy("sku").agg(F.sum("_c").cast("bigint").alias("occurrences"),
                                          F.count(F.lit(1)).alias("baskets"))
+
+
+# ------------------------------------------------------------ reference SQL
+# The same results in DuckDB SQL over the raw lines, for independent checks.
+
+COMMA_ITEMS_SQL = r"""
+WITH s AS (SELECT path, line_no, string_split(regexp_replace(value, '\r$', ''), ',') AS p
+           FROM basket_lines WHERE ends_with(path, '.csv')),
+i AS (SELECT path, line_no, p[1] AS invoice, list_filter(p[2:], lambda x: x <> '') AS it FROM s)
+SELECT path, line_no, invoice, CAST(generate_subscripts(it, 1) AS INTEGER) AS position, unnest(it) AS sku FROM i"""
+
+COLON_ITEMS_SQL = r"""
+WITH s AS (SELECT path, line_no, regexp_replace(value, '\r$', '') AS t
+           FROM basket_lines WHERE ends_with(path, '.txt')),
+i AS (SELECT path, line_no, substr(t, 1, strpos(t, ' ') - 1) AS invoice,
+             list_filter(string_split(substr(t, strpos(t, ' ') + 1), ':'), lambda x: x <> '') AS it
+      FROM s WHERE strpos(t, ' ') > 0)
+SELECT path, line_no, invoice, CAST(generate_subscripts(it, 1) AS INTEGER) AS position, unnest(it) AS sku FROM i"""
+
+ITEM_COUNTS_SQL = f"""
+WITH items AS (SELECT * FROM ({COMMA_ITEMS_SQL}) UNION ALL SELECT * FROM ({COLON_ITEMS_SQL})),
+per_basket AS (SELECT sku, path, line_no, count(*) AS c FROM items GROUP BY sku, path, line_no)
+SELECT sku, CAST(sum(c) AS BIGINT) AS occurrences, count(*) AS baskets FROM per_basket GROUP BY sku"""

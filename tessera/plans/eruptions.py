@@ -15,6 +15,7 @@ from tessera.operators.ordering import top_k
 from tessera.operators.outliers import fences, long_outliers
 from tessera.operators.quarantine import quarantine
 from tessera.operators.stats import melt, moments, summary_stats
+from tessera.plans import sql_text as sql
 from tessera.session import output_dir
 from tessera.sources.tables import read_table
 
@@ -90,3 +91,50 @@ def eruption_zscore_outliers(spark: SparkSession, data_dir: str, t: float = 3.0)
     """Values whose standard score (population form) is beyond ±t."""
     long = _long_zscores(accepted_eruptions(spark, data_dir), ["path", "line_no"], COLUMNS, ddof=0)
     return long.where((F.col("z") < -t) | (F.col("z") > t)).select("path", "line_no", "column", "value", "z")
+
+
+# ------------------------------------------------------------ reference SQL
+# The same results in DuckDB SQL over the raw lines, for independent checks.
+
+_PARSED = f"""
+SELECT path, line_no, value, len(p) AS n, {sql.as_float('p[1]')} AS duration, {sql.as_float('p[2]')} AS waiting
+FROM (SELECT *, string_split({sql.cr_strip('value')}, ',') AS p FROM eruption_lines)"""
+
+ACCEPTED_ERUPTIONS_SQL = f"""
+SELECT path, line_no, duration, waiting FROM ({_PARSED})
+WHERE n = 2 AND duration IS NOT NULL AND waiting IS NOT NULL"""
+
+TOP_TWO_SQL = f"""
+SELECT row_number() OVER (ORDER BY duration DESC, waiting DESC) AS rank, duration, waiting
+FROM (SELECT duration, waiting FROM ({ACCEPTED_ERUPTIONS_SQL}) ORDER BY duration DESC, waiting DESC LIMIT 2)"""
+
+FIRST_DURATIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY path, line_no) AS position, duration
+FROM (SELECT path, line_no, duration FROM ({ACCEPTED_ERUPTIONS_SQL}) ORDER BY path, line_no LIMIT 5)"""
+
+SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_pop(CAST({c} AS DOUBLE)) AS stdev, CAST(min({c}) AS DOUBLE) AS min, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM ({ACCEPTED_ERUPTIONS_SQL})" for c in COLUMNS)
+
+IQR_OUTLIERS_SQL = f"""
+WITH a AS ({ACCEPTED_ERUPTIONS_SQL}),
+{sql.quartile_ctes('d', 'SELECT CAST(duration AS DOUBLE) AS v FROM a')},
+{sql.quartile_ctes('w', 'SELECT CAST(waiting AS DOUBLE) AS v FROM a')}
+SELECT path, line_no, 'duration' AS "column", CAST(duration AS DOUBLE) AS value,
+       q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM a, d_q WHERE CAST(duration AS DOUBLE) < q1 - 1.5 * (q3 - q1) OR CAST(duration AS DOUBLE) > q3 + 1.5 * (q3 - q1)
+UNION ALL
+SELECT path, line_no, 'waiting', CAST(waiting AS DOUBLE), q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+FROM a, w_q WHERE CAST(waiting AS DOUBLE) < q1 - 1.5 * (q3 - q1) OR CAST(waiting AS DOUBLE) > q3 + 1.5 * (q3 - q1)"""
+
+ZSCORE_OUTLIERS_SQL = f"""
+WITH a AS ({ACCEPTED_ERUPTIONS_SQL}),
+s AS (SELECT avg(CAST(duration AS DOUBLE)) AS md, stddev_pop(CAST(duration AS DOUBLE)) AS sd,
+             avg(CAST(waiting AS DOUBLE)) AS mw, stddev_pop(CAST(waiting AS DOUBLE)) AS sw FROM a),
+z AS (SELECT path, line_no, 'duration' AS "column", CAST(duration AS DOUBLE) AS value,
+             CASE WHEN sd > 0 THEN (duration - md) / sd END AS z FROM a, s
+      UNION ALL
+      SELECT path, line_no, 'waiting', CAST(waiting AS DOUBLE),
+             CASE WHEN sw > 0 THEN (waiting - mw) / sw END FROM a, s)
+SELECT * FROM z WHERE z < -3 OR z > 3"""

@@ -178,3 +178,15 @@ def face_pca_apply(spark: SparkSession, data_dir: str, model_path: str | None =
     model = ScaledPCAModel.load(spark, model_path)
     vectors, _ = labeled_vectors(read_table(spark, data_dir, "face_images"))
     return apply_face_model(vectors, model)
+
+
+# ------------------------------------------------------------ reference SQL
+# File names, labels and label ids in DuckDB SQL, for independent checks.
+
+FILE_NAMES_SQL = r"""
+SELECT path, file_name, CASE WHEN strpos(file_name, '_0') > 0 THEN split_part(file_name, '_0', 1) END AS label
+FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM face_images)"""
+
+LABEL_DICTIONARY_SQL = f"""
+SELECT label, CAST(row_number() OVER (ORDER BY first_file) - 1 AS INTEGER) AS label_id
+FROM (SELECT label, min(file_name) AS first_file FROM ({FILE_NAMES_SQL}) WHERE label IS NOT NULL GROUP BY label)"""

@@ -28,6 +28,7 @@ from tessera.operators.quarantine import quarantine
 from tessera.operators.quantiles import approx_quantiles
 from tessera.operators.schema import cast_columns, check_schema
 from tessera.operators.stats import column_profile, melt
+from tessera.plans import sql_text as sql
 from tessera.session import output_dir, write_table
 from tessera.sources.tables import read_table
 
@@ -271,3 +272,114 @@ def retail_lines_country_total(spark: SparkSession, data_dir: str, country: str
     """Count one country's accepted lines with SQL over the registered table."""
     accepted_lines(spark, data_dir).createOrReplaceTempView(LINES_VIEW)
     return spark.sql(COUNTRY_TOTAL_SQL.format(view=LINES_VIEW), args={"country": country})
+
+
+# ------------------------------------------------------------ reference SQL
+# The same results stated in DuckDB SQL over the raw tables, for tests that
+# check the jobs against an independent engine (default country).
+
+_TYPED_ROWS = (f"SELECT InvoiceNo, StockCode, Description, {sql.as_int_truncating('Quantity')} AS Quantity, "
+               f"InvoiceDate, {sql.as_float('UnitPrice')} AS UnitPrice, CustomerID, Country FROM retail_rows")
+
+TYPED_ROWS_SQL = _TYPED_ROWS
+
+ROWS_OF_COUNTRY_SQL = (f"SELECT InvoiceNo, Description, Quantity, Country FROM ({_TYPED_ROWS}) "
+                       f"WHERE Country = '{DEFAULT_COUNTRY}'")
+
+ROWS_COUNTRY_TOTAL_SQL = f"SELECT count(*) AS total FROM retail_rows WHERE Country = '{DEFAULT_COUNTRY}'"
+
+REJECTED_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+         CASE WHEN {sql.as_int_truncating('Quantity')} IS NULL THEN 'quantity'
+              WHEN {sql.as_float('UnitPrice')} IS NULL THEN 'price'
+              WHEN NOT {sql.day_first_valid('InvoiceDate')} THEN 'date' END AS reason
+  FROM retail_rows) WHERE reason IS NOT NULL"""
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT {', '.join(RAW_COLUMNS)}, count(*) AS copies FROM retail_rows
+GROUP BY {', '.join(RAW_COLUMNS)} HAVING count(*) > 1"""
+
+COUNTRY_LINE_COUNTS_SQL = """
+SELECT Country, count(*) AS lines, count(DISTINCT InvoiceNo) AS invoices FROM retail_rows GROUP BY Country"""
+
+DISTINCT_COUNTRIES_SQL = "SELECT DISTINCT Country FROM retail_rows"
+
+DAILY_INVOICE_LINES_SQL = f"""
+SELECT day, count(*) AS lines, count(DISTINCT InvoiceNo) AS invoices
+FROM (SELECT {sql.day_first('InvoiceDate')} AS day, InvoiceNo FROM retail_rows)
+WHERE day IS NOT NULL GROUP BY day"""
+
+PRICE_IQR_OUTLIERS_SQL = f"""
+WITH typed AS ({_TYPED_ROWS}),
+{sql.quartile_ctes('p', 'SELECT CAST(UnitPrice AS DOUBLE) AS v FROM typed WHERE UnitPrice IS NOT NULL')},
+f AS (SELECT q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM p_q)
+SELECT InvoiceNo, StockCode, CAST(UnitPrice AS DOUBLE) AS UnitPrice, lower, upper
+FROM typed, f WHERE CAST(UnitPrice AS DOUBLE) < lower OR CAST(UnitPrice AS DOUBLE) > upper"""
+
+QUANTITY_ZSCORE_OUTLIERS_SQL = f"""
+WITH typed AS ({_TYPED_ROWS}),
+s AS (SELECT avg(CAST(Quantity AS DOUBLE)) AS m, stddev_pop(CAST(Quantity AS DOUBLE)) AS sd FROM typed)
+SELECT InvoiceNo, StockCode, Quantity, (Quantity - m) / sd AS z
+FROM typed, s WHERE sd > 0 AND abs((Quantity - m) / sd) > 3"""
+
+LARGEST_QUANTITIES_SQL = f"""
+SELECT row_number() OVER (ORDER BY Quantity DESC, UnitPrice DESC) AS rank, Quantity, UnitPrice FROM (
+  SELECT Quantity, UnitPrice FROM ({_TYPED_ROWS})
+  WHERE Quantity IS NOT NULL AND UnitPrice IS NOT NULL
+  ORDER BY Quantity DESC, UnitPrice DESC LIMIT 10)"""
+
+RETAIL_DESCRIBE_SQL = f"""
+WITH typed AS ({_TYPED_ROWS})
+SELECT 'Quantity' AS "column", count(Quantity) AS count, avg(CAST(Quantity AS DOUBLE)) AS mean,
+       stddev_samp(CAST(Quantity AS DOUBLE)) AS stddev, CAST(min(Quantity) AS DOUBLE) AS min,
+       CAST(max(Quantity) AS DOUBLE) AS max FROM typed
+UNION ALL
+SELECT 'UnitPrice', count(UnitPrice), avg(CAST(UnitPrice AS DOUBLE)), stddev_samp(CAST(UnitPrice AS DOUBLE)),
+       CAST(min(UnitPrice) AS DOUBLE), CAST(max(UnitPrice) AS DOUBLE) FROM typed"""
+
+RETAIL_MISSING_REPORT_SQL = f"""
+WITH typed AS ({_TYPED_ROWS})
+SELECT count(*) AS rows_before,
+       count(*) FILTER (WHERE {' AND '.join(f'{c} IS NOT NULL' for c in RAW_COLUMNS)}) AS rows_after,
+       count(*) - count(*) FILTER (WHERE {' AND '.join(f'{c} IS NOT NULL' for c in RAW_COLUMNS)}) AS removed
+FROM typed"""
+
+_LINE_FIELDS = r"""
+  SELECT path, line_no, value, t,
+         list_transform(raw, lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                      THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS uq
+  FROM (SELECT path, line_no, value, t,
+               regexp_extract_all(t, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1) AS raw
+        FROM (SELECT path, line_no, value, regexp_replace(value, '\r$', '') AS t FROM retail_lines))"""
+
+_PARSED_LINES = f"""
+SELECT path, line_no, value, t, n,
+       f[1] AS InvoiceNum, f[2] AS Skus, f[3] AS "Desc",
+       CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS Qty,
+       {sql.day_first('f[5]')} AS "Date",
+       {sql.as_float('f[6]', trim=False)} AS uPrice,
+       NULLIF(f[7], '') AS cID, f[8] AS Country
+FROM (SELECT *, len(f) AS n FROM (
+  SELECT path, line_no, value, t,
+         uq[1:len(uq) - coalesce(list_position(list_reverse(list_transform(uq, lambda x: x <> '')), true) - 1,
+                                 len(uq))] AS f
+  FROM ({_LINE_FIELDS})))"""
+
+_LINE_REASONS = f"""
+SELECT *, CASE WHEN t = '' THEN 'blank' WHEN n < 8 THEN 'fields' WHEN Qty IS NULL THEN 'quantity'
+               WHEN "Date" IS NULL THEN 'date' WHEN uPrice IS NULL THEN 'price' END AS reason
+FROM ({_PARSED_LINES})"""
+
+PARSED_LINES_SQL = f"""
+SELECT path, line_no, InvoiceNum, Skus, "Desc", Qty, "Date", uPrice, cID, Country
+FROM ({_LINE_REASONS}) WHERE reason IS NULL"""
+
+REJECTED_LINES_SQL = f"SELECT path, line_no, value, reason FROM ({_LINE_REASONS}) WHERE reason IS NOT NULL"
+
+LINES_OF_COUNTRY_SQL = (f"SELECT path, line_no, InvoiceNum, \"Desc\", Qty, Country FROM ({PARSED_LINES_SQL}) "
+                        f"WHERE Country = '{DEFAULT_COUNTRY}'")
+
+LINES_COUNTRY_TOTAL_SQL = f"SELECT count(*) AS total FROM ({PARSED_LINES_SQL}) WHERE Country = '{DEFAULT_COUNTRY}'"
+
+LINES_PER_COUNTRY_SQL = f"SELECT Country, count(*) AS lines FROM ({PARSED_LINES_SQL}) GROUP BY Country"

@@ -19,6 +19,7 @@ from tessera.operators.outliers import fences, long_outliers, zscores
 from tessera.operators.quantiles import approx_quantiles, positional_quantiles
 from tessera.operators.schema import apply_schema, cast_columns, check_schema
 from tessera.operators.stats import column_profile, melt
+from tessera.plans import sql_text as sql
 from tessera.session import output_dir, write_table
 from tessera.sources.tables import read_table
 
@@ -190,3 +191,92 @@ def length_height_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     bound = apply_schema(typed, PAIR_SCHEMA)
     return bound.where(F.col("Length").isNotNull() & F.col("Height").isNotNull())
 
+
+
+# ------------------------------------------------------------ reference SQL
+# The same results in DuckDB SQL over the raw survey, for independent checks.
+
+_TYPED = ("SELECT specimen_id, Sex, " + ", ".join(f"{sql.as_float(c)} AS {c}" for c in MEASURES)
+          + f", {sql.as_digits_int('Rings')} AS Rings FROM specimens")
+
+TYPED_SPECIMENS_SQL = _TYPED
+
+LENGTH_STATS_SQL = f"""
+SELECT count(Length) AS count, avg(CAST(Length AS DOUBLE)) AS mean, CAST(max(Length) AS DOUBLE) AS max,
+       CAST(min(Length) AS DOUBLE) AS min, stddev_pop(CAST(Length AS DOUBLE)) AS stdev FROM ({_TYPED})"""
+
+
+def _profile_sql(source: str, stage: str | None = None) -> str:
+    head = f"'{stage}' AS stage, " if stage else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {head}'{c}' AS \"column\", count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+        f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, "
+        f"CAST(max({c}) AS DOUBLE) AS max FROM ({source})" for c in NUMERIC)
+
+
+DESCRIBE_SQL = _profile_sql(_TYPED)
+
+SEX_COUNTS_SQL = "SELECT Sex, count(*) AS records FROM specimens GROUP BY Sex"
+
+_ALL_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in SURVEY_SCHEMA.names)
+
+MISSING_REPORT_SQL = f"""
+SELECT count(*) AS rows_before, count(*) FILTER (WHERE {_ALL_PRESENT}) AS rows_after,
+       count(*) - count(*) FILTER (WHERE {_ALL_PRESENT}) AS removed FROM ({_TYPED})"""
+
+COMPLETE_RECORDS_SQL = f"SELECT * FROM ({_TYPED}) WHERE {_ALL_PRESENT}"
+
+MEAN_FILLED_SQL = (
+    f"WITH t AS ({_TYPED}), m AS (SELECT "
+    + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}" for c in NUMERIC) + " FROM t)\n"
+    + "SELECT specimen_id, Sex, "
+    + ", ".join(f"coalesce({c}, CAST(m_{c} AS FLOAT)) AS {c}" for c in MEASURES)
+    + ", coalesce(Rings, CAST(trunc(m_Rings) AS INTEGER)) AS Rings FROM t, m")
+
+IMPUTATION_PROFILE_SQL = _profile_sql(_TYPED, "before") + "\nUNION ALL\n" + _profile_sql(MEAN_FILLED_SQL, "after")
+
+LENGTH_ZSCORES_SQL = f"""
+WITH t AS ({_TYPED}),
+s AS (SELECT avg(CAST(Length AS DOUBLE)) AS m, stddev_pop(CAST(Length AS DOUBLE)) AS sd FROM t)
+SELECT specimen_id, CAST(Length AS DOUBLE) AS Length, CASE WHEN sd > 0 THEN (Length - m) / sd END AS z FROM t, s"""
+
+LENGTH_ZSCORE_OUTLIERS_SQL = f"SELECT * FROM ({LENGTH_ZSCORES_SQL}) WHERE z < -3 OR z > 3"
+
+_LENGTH_FENCES = f"""
+WITH t AS ({_TYPED}),
+{sql.quartile_ctes('l', 'SELECT CAST(Length AS DOUBLE) AS v FROM t WHERE Length IS NOT NULL')}"""
+
+LENGTH_FENCES_SQL = _LENGTH_FENCES + """
+SELECT n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM l_q"""
+
+LENGTH_IQR_OUTLIERS_SQL = _LENGTH_FENCES + """
+SELECT specimen_id, CAST(Length AS DOUBLE) AS Length, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM t, l_q
+WHERE CAST(Length AS DOUBLE) < q1 - 1.5 * (q3 - q1) OR CAST(Length AS DOUBLE) > q3 + 1.5 * (q3 - q1)"""
+
+_ALL_QUARTILES = (f"WITH t AS ({_TYPED}),\n" + ",\n".join(
+    sql.quartile_ctes(f"c{i}", f"SELECT CAST({c} AS DOUBLE) AS v FROM t WHERE {c} IS NOT NULL")
+    for i, c in enumerate(NUMERIC)))
+
+QUARTILES_SQL = _ALL_QUARTILES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", n, q1, q3 FROM c{i}_q" for i, c in enumerate(NUMERIC))
+
+OUTLIERS_ALL_COLUMNS_SQL = _ALL_QUARTILES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT specimen_id, '{c}' AS \"column\", CAST({c} AS DOUBLE) AS value, "
+    f"q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM t, c{i}_q "
+    f"WHERE CAST({c} AS DOUBLE) < q1 - 1.5 * (q3 - q1) OR CAST({c} AS DOUBLE) > q3 + 1.5 * (q3 - q1)"
+    for i, c in enumerate(NUMERIC))
+
+ZSCORES_SQL = (f"WITH t AS ({_TYPED}), s AS (SELECT "
+               + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_samp(CAST({c} AS DOUBLE)) AS s_{c}"
+                           for c in NUMERIC)
+               + " FROM t)\nSELECT specimen_id, "
+               + ", ".join(f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} END AS z_{c}" for c in NUMERIC)
+               + " FROM t, s")
+
+BY_LENGTH_SQL = f"""
+SELECT row_number() OVER (ORDER BY Length ASC NULLS FIRST, specimen_id) AS position, specimen_id, Length
+FROM ({_TYPED})"""
+
+LENGTH_HEIGHT_PAIRS_SQL = (f"SELECT specimen_id, Length, Height FROM ({_TYPED}) "
+                           f"WHERE Length IS NOT NULL AND Height IS NOT NULL")

@@ -1,0 +1,54 @@
+"""Compare a job's DataFrame with the same result computed by DuckDB."""
+
+from __future__ import annotations
+
+import datetime
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+SIGNIFICANT = 10
+
+
+def _norm(v):
+    if v is None:
+        return ("null",)
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return ("f", float(f"{v:.{SIGNIFICANT}g}"))
+    if isinstance(v, int):
+        return ("f", float(f"{float(v):.{SIGNIFICANT}g}"))
+    if isinstance(v, (datetime.date, datetime.datetime)):
+        return ("d", v.isoformat())
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    return ("s", str(v))
+
+
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
+
+
+def assert_matches(df, sql: str, data_dir: str) -> None:
+    """Same columns (by name, in order) and the same multiset of rows."""
+    cols, expected = duckdb_rows(sql, data_dir)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    got = Counter(tuple(_norm(v) for v in row) for row in df.collect())
+    want = Counter(tuple(_norm(v) for v in row) for row in expected)
+    missing, extra = want - got, got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
