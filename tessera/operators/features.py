@@ -9,9 +9,10 @@ deviations and the leading eigenvectors of the standardised covariance.
   standardised rows into a d x d partial product with NumPy, and the partial
   products are summed row by row across tasks.  Only that d x d matrix (its
   size set by the feature count, never by the row count) reaches the
-  driver, where NumPy's symmetric eigensolver decomposes it.  Spark ML's own
-  PCA does the same decomposition on the driver but with a much slower
-  solver at thousands of features.
+  driver, where a block subspace iteration finds the leading eigenpairs
+  (O(d^2 k) per step rather than a full O(d^3) decomposition).  Spark ML's
+  own PCA decomposes the same matrix in full on the driver, which takes
+  minutes at thousands of features.
 * Component signs are fixed: the loading of largest magnitude is positive.
 
 The fitted ``ScaledPCAModel`` projects rows in Arrow batches and is saved as
@@ -110,13 +111,48 @@ def _gram(df: DataFrame, column: str, width: int) -> np.ndarray:
     return out
 
 
+def top_eigenpairs(cov: np.ndarray, k: int, tol: float = 1e-10, max_iter: int = 500,
+                   seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The k largest eigenvalues (descending) and unit eigenvectors of a
+    symmetric positive semi-definite matrix.
+
+    Block subspace iteration with a Rayleigh-Ritz step costs O(d^2 b) per
+    iteration (b a little above k) instead of the O(d^3) of a full
+    decomposition.  It stops when every wanted pair has a residual
+    ||C v - l v|| below ``tol`` times the largest eigenvalue; a full
+    decomposition is the fallback when it does not converge.
+    """
+    width = cov.shape[0]
+    k = min(k, width)
+    block = min(width, 4 * k + 20)
+    if block >= width // 2:
+        values, vectors = np.linalg.eigh(cov)
+        order = np.argsort(values)[::-1][:k]
+        return values[order], vectors[:, order]
+    rng = np.random.default_rng(seed)
+    basis, _ = np.linalg.qr(cov @ rng.standard_normal((width, block)))
+    for _ in range(max_iter):
+        product = cov @ basis
+        ritz_values, ritz_vectors = np.linalg.eigh(basis.T @ product)
+        order = np.argsort(ritz_values)[::-1]
+        ritz_values, ritz_vectors = ritz_values[order], ritz_vectors[:, order]
+        vectors = basis @ ritz_vectors
+        residual = product @ ritz_vectors - vectors * ritz_values
+        scale = max(abs(ritz_values[0]), 1e-300)
+        if np.all(np.linalg.norm(residual[:, :k], axis=0) <= tol * scale):
+            return ritz_values[:k], vectors[:, :k]
+        basis, _ = np.linalg.qr(product @ ritz_vectors)
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1][:k]
+    return values[order], vectors[:, order]
+
+
 def principal_components(gram: np.ndarray, rows: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Top-k eigenvalues and unit eigenvectors of gram / (rows - 1), signed."""
-    width = gram.shape[0]
+    """Top-k eigenvalues and unit eigenvectors of gram / (rows - 1), signed
+    so that each vector's entry of largest magnitude is positive."""
     cov = gram / max(rows - 1, 1)
-    values, vectors = np.linalg.eigh((cov + cov.T) / 2)
-    order = np.argsort(values)[::-1][:min(k, width)]
-    values, vectors = values[order], vectors[:, order].T.copy()
+    values, vectors = top_eigenpairs((cov + cov.T) / 2, k)
+    vectors = vectors.T.copy()
     for comp in vectors:
         if comp[np.argmax(np.abs(comp))] < 0:
             comp *= -1
