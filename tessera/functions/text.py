@@ -99,14 +99,52 @@ def csv_fields(c: Column | str) -> Column:
     return drop_trailing_empty(unquoted)
 
 
+def csv_tokens(c: Column | str) -> Column:
+    """Raw comma-separated tokens of a line, quotes still on quoted fields."""
+    return F.regexp_extract_all(_col(c), F.lit(CSV_FIELD_PATTERN), 1)
+
+
+# Trailing empty fields of a line: commas each followed by nothing or by an
+# empty quoted field, up to the end of the text.
+TRAILING_EMPTY_PATTERN = r'((?:,(?:"")?)*)$'
+
+
+def csv_field_count(text: Column | str, tokens: Column) -> Column:
+    """Number of fields once trailing empty fields are dropped."""
+    trail = F.regexp_extract(_col(text), TRAILING_EMPTY_PATTERN, 1)
+    dropped = F.length(trail) - F.length(F.replace(trail, F.lit(","), F.lit("")))
+    first_empty = F.get(tokens, 0).isin("", '""')
+    n = F.size(tokens) - dropped
+    return F.when((n == 1) & first_empty, F.lit(0)).otherwise(n)
+
+
+def unquote(f: Column) -> Column:
+    """A CSV field without its surrounding quotes, doubled quotes undone."""
+    return (F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+                   F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+            .otherwise(f))
+
+
+def csv_field(tokens: Column, position: int) -> Column:
+    """The unquoted 1-based field of a token array, null past its end."""
+    return unquote(F.get(tokens, position - 1))
+
+
+def computed_once(expr: Column) -> Column:
+    """Evaluate an expensive expression once per row, as a one-row generator.
+
+    Filters written after a projection are pushed below it with the
+    projected expressions inlined, so an expensive parse referenced by
+    several derived columns would run once per reference.  A generator is
+    a boundary such filters do not cross; exploding a one-element array
+    costs next to nothing.  Use it as ``select(..., computed_once(e).alias(n))``.
+    """
+    return F.explode(F.array(expr))
+
+
 def drop_trailing_empty(arr: Column) -> Column:
     """Remove the empty strings at the end of a string array."""
     flags = F.transform(F.reverse(arr), lambda f: f != "")
     first_kept = F.array_position(flags, True)
     keep = F.when(first_kept == 0, F.lit(0)).otherwise(F.size(arr) - first_kept + 1)
     return F.slice(arr, F.lit(1), keep)
-
-
-def field(arr: Column, position: int) -> Column:
-    """The 1-based field of an array, null when the array is shorter."""
-    return F.get(arr, position - 1)

@@ -3,8 +3,8 @@
 ``fit_scaled_pca`` fits, as one model, the per-feature means and sample
 deviations and the leading eigenvectors of the standardised covariance.
 
-* Means and deviations come from Spark ML's ``StandardScaler`` (a
-  distributed summary in the JVM).
+* Means and deviations come from Spark ML's ``Summarizer`` (the
+  distributed summary behind ``StandardScaler``), in one pass.
 * The covariance is a distributed sum: every task multiplies its block of
   standardised rows into a d x d partial product with NumPy, and the partial
   products are summed row by row across tasks.  Only that d x d matrix (its
@@ -28,7 +28,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,12 +63,20 @@ class ScalerStats:
 
 
 def fit_scaler(df: DataFrame, features: str) -> ScalerStats:
-    """Per-feature mean and sample deviation (divisor n - 1) of an array column."""
+    """Per-feature mean and sample deviation (divisor n - 1) of an array column.
+
+    One pass of Spark ML's ``Summarizer`` (the summary ``StandardScaler``
+    fits on), which also yields the row count.
+    """
     vec = df.select(array_to_vector(F.col(features)).alias("_v"))
-    model = StandardScaler(inputCol="_v", outputCol="_s", withMean=True, withStd=True).fit(vec)
-    rows = vec.count()
-    std = model.std.toArray() if rows > 1 else np.zeros(len(model.mean))
-    return ScalerStats(model.mean.toArray(), np.nan_to_num(std), rows)
+    summary = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s"))
+    row = summary.select("s.mean", "s.variance", "s.count").collect()[0]
+    rows = int(row["count"])
+    if rows == 0:
+        raise ValueError("cannot fit on an empty feature table")
+    mean = row["mean"].toArray()
+    var = row["variance"].toArray() if rows > 1 else np.zeros(len(mean))
+    return ScalerStats(mean, np.sqrt(np.clip(np.nan_to_num(var), 0.0, None)), rows)
 
 
 def scale_column(features: Column, stats: ScalerStats) -> Column:
@@ -84,9 +91,8 @@ def scale_column(features: Column, stats: ScalerStats) -> Column:
     return _scale(features)
 
 
-def _gram(df: DataFrame, column: str, width: int) -> np.ndarray:
+def _gram(df: DataFrame, column: str, width: int, rows: int) -> np.ndarray:
     """Sum over rows of x x^T for an array column, computed across tasks."""
-    rows = df.count()
     tasks = max(1, min(df.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_GRAM_TASK)))
     schema = StructType([StructField("i", IntegerType()), StructField("row", ArrayType(DoubleType()))])
 
@@ -197,6 +203,6 @@ def fit_scaled_pca(df: DataFrame, features: str, k: int = 15) -> ScaledPCAModel:
     stats = fit_scaler(df, features)
     width = len(stats.mean)
     scaled = df.select(scale_column(F.col(features), stats).alias("_std"))
-    gram = _gram(scaled, "_std", width)
+    gram = _gram(scaled, "_std", width, stats.rows)
     variance, components = principal_components(gram, stats.rows, k)
     return ScaledPCAModel(stats.mean, stats.std, variance, components, stats.rows)

@@ -17,31 +17,48 @@ from tessera.sources.tables import read_table
 ITEM_COLUMNS = ["path", "line_no", "invoice", "position", "sku"]
 
 
-def _explode_items(df: DataFrame, invoice, items) -> DataFrame:
-    kept = F.filter(items, lambda x: x != "")
-    return (df.select("path", "line_no", invoice.alias("invoice"), kept.alias("_items"))
-            .select("path", "line_no", "invoice", F.posexplode("_items").alias("_pos", "sku"))
+def _explode_items(df: DataFrame) -> DataFrame:
+    kept = F.filter(F.col("_items"), lambda x: x != "")
+    return (df.select("path", "line_no", "invoice", F.posexplode(kept).alias("_pos", "sku"))
             .select("path", "line_no", "invoice", (F.col("_pos") + 1).cast("int").alias("position"), "sku"))
 
 
+def _comma_parts(text):
+    fields = F.split(text, ",", -1)
+    return F.get(fields, 0), F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
+
+
+def _colon_parts(text):
+    space = F.instr(text, " ")
+    invoice = F.when(space > 0, F.substring(text, F.lit(1), space - 1))
+    items = F.when(space > 0, F.split(F.substring(text, space + 1, F.lit(2147483647)), ":", -1))
+    return invoice, items
+
+
+def basket_items(lines: DataFrame) -> DataFrame:
+    """Items of both layouts in one scan, chosen per line by file suffix.
+
+    ``.csv`` lines are ``invoice,sku,...``; ``.txt`` lines are
+    ``invoice sku:sku:...`` and give nothing without a space.
+    """
+    text = strip_trailing_cr("value")
+    is_csv, is_txt = F.col("path").endswith(".csv"), F.col("path").endswith(".txt")
+    (c_inv, c_items), (t_inv, t_items) = _comma_parts(F.col("_t")), _colon_parts(F.col("_t"))
+    staged = (lines.where(is_csv | is_txt).select("path", "line_no", text.alias("_t"))
+              .select("path", "line_no",
+                      F.when(is_csv, c_inv).otherwise(t_inv).alias("invoice"),
+                      F.when(is_csv, c_items).otherwise(t_items).alias("_items")))
+    return _explode_items(staged.where(F.col("_items").isNotNull()))
+
+
 def comma_items(lines: DataFrame) -> DataFrame:
     """Items of ``invoice,sku,...`` lines."""
-    csv = lines.where(F.col("path").endswith(".csv"))
-    fields = F.split(strip_trailing_cr("value"), ",", -1)
-    staged = csv.select("path", "line_no", fields.alias("_f"))
-    return _explode_items(staged, F.get(F.col("_f"), 0), F.slice(F.col("_f"), 2, F.greatest(F.size("_f") - 1, F.lit(0))))
+    return basket_items(lines.where(F.col("path").endswith(".csv")))
 
 
 def colon_items(lines: DataFrame) -> DataFrame:
     """Items of ``invoice sku:sku:...`` lines; lines without a space give none."""
-    txt = lines.where(F.col("path").endswith(".txt"))
-    text = strip_trailing_cr("value")
-    staged = (txt.select("path", "line_no", text.alias("_t"))
-              .withColumn("_sp", F.instr(F.col("_t"), " "))
-              .where(F.col("_sp") > 0))
-    invoice = F.substring(F.col("_t"), F.lit(1), F.col("_sp") - 1)
-    rest = F.substring(F.col("_t"), F.col("_sp") + 1, F.lit(2147483647))
-    return _explode_items(staged, invoice, F.split(rest, ":", -1))
+    return basket_items(lines.where(F.col("path").endswith(".txt")))
 
 
 def basket_items_comma(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +74,11 @@ def basket_items_colon(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and baskets per item over both layouts.
 
-    Counting runs in two levels, first per (item, basket line) and then per
-    item, so a very popular item is pre-aggregated in every task before it
-    is shuffled.
+    Both layouts come from one scan.  Counting runs in two levels, first per
+    (item, basket line) and then per item, so a very popular item is
+    pre-aggregated in every task before it is shuffled.
     """
-    lines = read_table(spark, data_dir, "basket_lines")
-    items = comma_items(lines).unionByName(colon_items(lines))
+    items = basket_items(read_table(spark, data_dir, "basket_lines"))
     per_basket = items.groupBy("sku", "path", "line_no").agg(F.count(F.lit(1)).alias("_c"))
     return per_basket.groupBy("sku").agg(F.sum("_c").cast("bigint").alias("occurrences"),
                                          F.count(F.lit(1)).alias("baskets"))

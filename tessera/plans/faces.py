@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tessera.functions.png import decode_images_udf
 from tessera.operators.features import ScaledPCAModel, fit_scaled_pca, fit_scaler, scale_column
 from tessera.operators.ordering import with_global_position
-from tessera.session import output_dir, write_table
+from tessera.operators.quarantine import quarantine
+from tessera.session import output_dir
 from tessera.sources.tables import read_table
 
 CROP = 50
@@ -95,28 +96,33 @@ def face_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_dictionary(file_names(read_table(spark, data_dir, "face_images")))
 
 
-def labeled_vectors(images: DataFrame, crop: int = CROP) -> tuple[DataFrame, DataFrame]:
-    """(vectors, rejects): usable images as ``path, label, label_id, features``.
+def _with_label_ids(usable_images: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Attach label ids.  The join is left to the planner: adaptive execution
+    broadcasts the dictionary when its measured size is small and shuffles
+    otherwise."""
+    return (usable_images.join(dictionary, "label")
+            .select("path", "label", F.col("label_id").cast("double").alias("label_id"),
+                    F.col("window").alias("features")))
 
-    The dictionary join is left to the planner: adaptive execution
-    broadcasts it when its measured size is small and shuffles otherwise.
+
+def labeled_vectors(images: DataFrame, crop: int = CROP) -> DataFrame:
+    """Usable images as ``path, label, label_id, features`` (decoded on the fly).
+
+    The dictionary is built from file names alone, so it never reads image
+    bytes.
     """
-    d = decoded(images, crop)
-    dictionary = label_dictionary(d.select("file_name", "label"))
-    vectors = (usable(d).join(dictionary, "label")
-               .select("path", "label", F.col("label_id").cast("double").alias("label_id"),
-                       F.col("window").alias("features")))
-    rejects = d.select("path", reject_reason(crop).alias("reason")).where(F.col("reason").isNotNull())
-    return vectors, rejects
+    dictionary = label_dictionary(file_names(images))
+    return _with_label_ids(usable(decoded(images, crop)), dictionary)
 
 
 def _stored_vectors(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
-    """Decode once into a stored feature table, with the rejects listed apart."""
+    """Decode every image once, writing usable and rejected images apart in
+    one pass, and return the labelled vectors read from the stored copy."""
     out = output_dir(spark, job)
-    vectors, rejects = labeled_vectors(read_table(spark, data_dir, "face_images"))
-    stored = write_table(vectors, f"{out}/vectors")
-    write_table(rejects, f"{out}/rejects")
-    return stored, out
+    images = read_table(spark, data_dir, "face_images")
+    dictionary = label_dictionary(file_names(images))
+    accepted, _ = quarantine(decoded(images), reject_reason(), f"{out}/decoded")
+    return _with_label_ids(accepted, dictionary), out
 
 
 def face_labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +133,7 @@ def face_labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def face_vector_head(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """The first n values of each pixel vector."""
-    vectors, _ = labeled_vectors(read_table(spark, data_dir, "face_images"))
+    vectors = labeled_vectors(read_table(spark, data_dir, "face_images"))
     return vectors.select("path", F.slice("features", 1, n).alias("head"))
 
 
@@ -176,7 +182,7 @@ def face_pca_apply(spark: SparkSession, data_dir: str, model_path: str | None =
     if model_path is None:
         _, model_path = fit_face_model(spark, data_dir)
     model = ScaledPCAModel.load(spark, model_path)
-    vectors, _ = labeled_vectors(read_table(spark, data_dir, "face_images"))
+    vectors = labeled_vectors(read_table(spark, data_dir, "face_images"))
     return apply_face_model(vectors, model)
 
 

@@ -19,8 +19,9 @@ from pyspark.sql.types import (DateType, FloatType, IntegerType, LongType, Strin
                                StructType)
 
 from tessera.functions.dates import day_first_is_valid, day_first_lenient
-from tessera.functions.text import (csv_fields, field, parse_float, parse_int_strict,
-                                    parse_int_truncating, strip_trailing_cr)
+from tessera.functions.text import (computed_once, csv_field, csv_field_count, csv_tokens,
+                                    parse_float, parse_int_strict, parse_int_truncating,
+                                    strip_trailing_cr)
 from tessera.operators.missing import missing_row_report
 from tessera.operators.ordering import top_k
 from tessera.operators.outliers import fences, zscores
@@ -214,21 +215,23 @@ def parse_retail_lines(lines: DataFrame) -> DataFrame:
     Fields: invoice, stock code, description, quantity, day-first date, unit
     price, customer (empty = unknown), country; field 9 on is ignored.
     Checks, in order: blank, fields (fewer than 8), quantity, date, price.
+    The line is split once per row (see ``computed_once``); every field is
+    then a cheap array access.
     """
-    split = lines.select("path", "line_no", "value",
-                         strip_trailing_cr("value").alias("_text"))
-    split = split.withColumn("_f", csv_fields("_text"))
-    qty = parse_int_strict(field(F.col("_f"), 4))
-    day = day_first_lenient(field(F.col("_f"), 5))
-    price = parse_float(field(F.col("_f"), 6), trim=False)
+    split = (lines.select("path", "line_no", "value", strip_trailing_cr("value").alias("_text"))
+             .select("*", computed_once(csv_tokens("_text")).alias("_tok")))
+    tok = F.col("_tok")
+    qty = parse_int_strict(csv_field(tok, 4))
+    day = day_first_lenient(csv_field(tok, 5))
+    price = parse_float(csv_field(tok, 6), trim=False)
     typed = split.select(
-        "path", "line_no", "value", "_text", F.size("_f").alias("_n"),
-        field(F.col("_f"), 1).alias("InvoiceNum"),
-        field(F.col("_f"), 2).alias("Skus"),
-        field(F.col("_f"), 3).alias("Desc"),
+        "path", "line_no", "value", "_text", csv_field_count("_text", tok).alias("_n"),
+        csv_field(tok, 1).alias("InvoiceNum"),
+        csv_field(tok, 2).alias("Skus"),
+        csv_field(tok, 3).alias("Desc"),
         qty.alias("Qty"), day.alias("Date"), price.alias("uPrice"),
-        F.nullif(field(F.col("_f"), 7), F.lit("")).alias("cID"),
-        field(F.col("_f"), 8).alias("Country"))
+        F.nullif(csv_field(tok, 7), F.lit("")).alias("cID"),
+        csv_field(tok, 8).alias("Country"))
     reason = (F.when(F.col("_text") == "", F.lit("blank"))
               .when(F.col("_n") < 8, F.lit("fields"))
               .when(F.col("Qty").isNull(), F.lit("quantity"))

@@ -77,3 +77,28 @@ def test_random_imputation_laws(spark, sf):
                 assert row[c] == orig[c]
             elif pools.get(c):
                 assert float(row[c]) in pools[c]
+
+
+def test_country_filter_by_api_equals_sql_count(spark, sf):
+    for country in ("Ostravia", "Veldmark", "nowhere"):
+        listed = retail.retail_rows_country(spark, sf, country=country).count()
+        total = retail.retail_rows_country_total(spark, sf, country=country).collect()[0]["total"]
+        assert listed == total
+        listed = retail.retail_lines_country(spark, sf, country=country).count()
+        total = retail.retail_lines_country_total(spark, sf, country=country).collect()[0]["total"]
+        assert listed == total
+
+
+def test_length_statistics_one_at_a_time_equal_one_pass(spark, sf):
+    from pyspark.sql import functions as F
+    one = specimens.specimen_length_stats(spark, sf).collect()[0]
+    typed = specimens.typed_specimens(spark, sf)
+    v = F.col("Length").cast("double")
+    separately = {
+        "mean": typed.agg(F.avg(v)).collect()[0][0],
+        "max": typed.agg(F.max(v)).collect()[0][0],
+        "min": typed.agg(F.min(v)).collect()[0][0],
+        "stdev": typed.agg(F.stddev_pop(v)).collect()[0][0],
+    }
+    for k, val in separately.items():
+        assert abs(one[k] - val) <= 1e-12 * max(1.0, abs(val))
