@@ -15,7 +15,8 @@ deviations and the leading eigenvectors of the standardised covariance.
   minutes at thousands of features.
 * Component signs are fixed: the loading of largest magnitude is positive.
 
-The fitted ``ScaledPCAModel`` projects rows in Arrow batches and is saved as
+The fitted ``ScaledPCAModel`` projects rows in Arrow batches (NumPy on
+zero-copy views of the batch) and is saved as
 a one-row Parquet table, so a later job can apply it without refitting.
 """
 
@@ -26,7 +27,7 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -34,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-# Ship this module's functions to Python workers by value (NumPy and pandas
+# Ship this module's functions to Python workers by value (NumPy and Arrow
 # are all the workers need).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,6 +56,23 @@ def standardize(x: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
     return np.where(std > 0, (x - mean) / safe, 0.0)
 
 
+def to_matrix(arr: pa.Array, width: int) -> np.ndarray:
+    """A list column of equal-length rows as a (rows, width) float matrix."""
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    if len(arr) == 0:
+        return np.zeros((0, width))
+    return arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(arr), width)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """A (rows, width) matrix as a list column, one row per list."""
+    rows, width = matrix.shape
+    offsets = pa.array(np.arange(0, rows * width + 1, width, dtype=np.int64), type=pa.int64())
+    return pa.LargeListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(matrix).ravel())).cast(
+        pa.list_(pa.float64()))
+
+
 @dataclass
 class ScalerStats:
     mean: np.ndarray
@@ -83,37 +101,50 @@ def scale_column(features: Column, stats: ScalerStats) -> Column:
     """Standardised copy of an array column, as an Arrow-batched projection."""
     mean, std = stats.mean, stats.std
 
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def _scale(col: pd.Series) -> pd.Series:
-        x = np.stack(col.to_numpy()) if len(col) else np.zeros((0, len(mean)))
-        return pd.Series(list(standardize(x, mean, std)))
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def _scale(col: pa.Array) -> pa.Array:
+        return from_matrix(standardize(to_matrix(col, len(mean)), mean, std))
 
     return _scale(features)
 
 
-def _gram(df: DataFrame, column: str, width: int, rows: int) -> np.ndarray:
-    """Sum over rows of x x^T for an array column, computed across tasks."""
-    tasks = max(1, min(df.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_GRAM_TASK)))
+def _gram(df: DataFrame, column: str, stats: ScalerStats) -> np.ndarray:
+    """Sum over rows of z z^T, z the standardised features, across tasks.
+
+    Each task standardises its rows and multiplies them into one d x d
+    partial product with NumPy; the partial products are summed by row index
+    and the d x d total is fetched as Arrow data.
+    """
+    width = len(stats.mean)
+    mean, std = stats.mean, stats.std
+    tasks = max(1, min(df.rdd.getNumPartitions(), math.ceil(stats.rows / ROWS_PER_GRAM_TASK)))
     schema = StructType([StructField("i", IntegerType()), StructField("row", ArrayType(DoubleType()))])
 
     def partial(batches):
         acc = np.zeros((width, width))
         seen = False
         for batch in batches:
-            if len(batch):
-                x = np.stack(batch[column].to_numpy())
-                acc += x.T @ x
+            if batch.num_rows:
+                z = standardize(to_matrix(batch.column(0), width), mean, std)
+                acc += z.T @ z
                 seen = True
         if seen:
-            yield pd.DataFrame({"i": np.arange(width, dtype=np.int32), "row": list(acc)})
-
-    partials = df.select(column).coalesce(tasks).mapInPandas(partial, schema)
-    summed = (partials.groupBy("i")
-              .agg(Summarizer.sum(array_to_vector(F.col("row"))).alias("s"))
-              .select("i", vector_to_array("s").alias("s")))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(width, dtype=np.int32)), from_matrix(acc)], names=["i", "row"])
+
+    partials = df.select(column).coalesce(tasks).mapInArrow(partial, schema)
+    if tasks == 1:
+        # One task already produced the whole sum.
+        summed = partials.select("i", F.col("row").alias("s"))
+    else:
+        summed = (partials.groupBy("i")
+                  .agg(Summarizer.sum(array_to_vector(F.col("row"))).alias("s"))
+                  .select("i", vector_to_array("s").alias("s")))
+    table = summed.toArrow()
     out = np.zeros((width, width))
-    for r in summed.collect():
-        out[r["i"]] = np.asarray(r["s"])
+    rows_sum = table.column("s").combine_chunks()
+    flat = rows_sum.flatten().to_numpy(zero_copy_only=False)
+    out[table.column("i").to_numpy()] = flat.reshape(len(rows_sum), width)
     return out
 
 
@@ -179,10 +210,9 @@ class ScaledPCAModel:
         """The k projections of each row's standardised features."""
         mean, std, comps = self.mean, self.std, self.components
 
-        @F.pandas_udf(ArrayType(DoubleType()))
-        def _project(col: pd.Series) -> pd.Series:
-            x = np.stack(col.to_numpy()) if len(col) else np.zeros((0, len(mean)))
-            return pd.Series(list(standardize(x, mean, std) @ comps.T))
+        @F.arrow_udf(ArrayType(DoubleType()))
+        def _project(col: pa.Array) -> pa.Array:
+            return from_matrix(standardize(to_matrix(col, len(mean)), mean, std) @ comps.T)
 
         return _project(features)
 
@@ -201,8 +231,6 @@ class ScaledPCAModel:
 def fit_scaled_pca(df: DataFrame, features: str, k: int = 15) -> ScaledPCAModel:
     """Fit scaling and a k-component PCA on an array column, as one model."""
     stats = fit_scaler(df, features)
-    width = len(stats.mean)
-    scaled = df.select(scale_column(F.col(features), stats).alias("_std"))
-    gram = _gram(scaled, "_std", width, stats.rows)
+    gram = _gram(df, features, stats)
     variance, components = principal_components(gram, stats.rows, k)
     return ScaledPCAModel(stats.mean, stats.std, variance, components, stats.rows)

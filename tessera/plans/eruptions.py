@@ -50,6 +50,17 @@ def eruption_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.select("path", "line_no", *COLUMNS)
 
 
+def eruption_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the geyser parse rejects, written apart with their reason.
+
+    ``reason`` is 'fields' (not exactly two comma-separated fields, blank
+    lines included) or 'number' (a field that is not a finite decimal).
+    """
+    parsed = parse_eruptions(read_table(spark, data_dir, "eruption_lines"))
+    _, rejected = quarantine(parsed, F.col("reason"), output_dir(spark, "eruption_lines_parsed"))
+    return rejected.select("path", "line_no", "value", "reason")
+
+
 def eruption_top_two(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """The k largest (duration, waiting) pairs, duplicates kept."""
     ranked = top_k(accepted_eruptions(spark, data_dir).select(*COLUMNS),
@@ -104,6 +115,10 @@ ACCEPTED_ERUPTIONS_SQL = f"""
 SELECT path, line_no, duration, waiting FROM ({_PARSED})
 WHERE n = 2 AND duration IS NOT NULL AND waiting IS NOT NULL"""
 
+REJECTED_ERUPTIONS_SQL = f"""
+SELECT path, line_no, value, CASE WHEN n <> 2 THEN 'fields' ELSE 'number' END AS reason
+FROM ({_PARSED}) WHERE n <> 2 OR duration IS NULL OR waiting IS NULL"""
+
 TOP_TWO_SQL = f"""
 SELECT row_number() OVER (ORDER BY duration DESC, waiting DESC) AS rank, duration, waiting
 FROM (SELECT duration, waiting FROM ({ACCEPTED_ERUPTIONS_SQL}) ORDER BY duration DESC, waiting DESC LIMIT 2)"""

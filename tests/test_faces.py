@@ -62,3 +62,19 @@ def test_pca_matches_numpy_and_reloads(spark, face_dir, tmp_path):
     assert np.allclose(projected, z @ model.components.T, atol=1e-8)
     assert np.allclose(projected.mean(axis=0), 0, atol=1e-8)
     assert np.allclose(projected.var(axis=0, ddof=1), model.variance, rtol=1e-6)
+
+
+def test_covariance_sum_across_many_tasks(spark, monkeypatch):
+    from tessera.operators import features
+    monkeypatch.setattr(features, "ROWS_PER_GRAM_TASK", 3)
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(20, 7))
+    x[:, 3] = 1.5   # a constant feature standardises to 0
+    df = spark.createDataFrame([(row.tolist(),) for row in x], "f array<double>").repartition(5)
+    stats = features.fit_scaler(df, "f")
+    assert stats.rows == 20 and np.allclose(stats.mean, x.mean(axis=0))
+    assert np.allclose(stats.std, x.std(axis=0, ddof=1))
+    gram = features._gram(df, "f", stats)
+    z = features.standardize(x, stats.mean, stats.std)
+    assert np.allclose(gram, z.T @ z)
+    assert np.all(gram[3] == 0)
