@@ -52,23 +52,25 @@ def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns(fills)
 
 
-def sample_pools(df: DataFrame, id_col: str, columns: Sequence[str], size: int = 10,
+def sample_pools(df: DataFrame, cell_key: str, columns: Sequence[str], size: int = 10,
                  seed: int = 0) -> DataFrame:
     """A uniform sample without replacement of each column's observed cells.
 
-    Every cell gets a seeded hash of (column, record id); the ``size`` cells
-    with the smallest hashes form the pool.  The choice depends only on the
-    seed and the data, never on partitioning.  Each column is a separate
-    top-k over its own pruned scan (partial top-k in every task), so no
-    task ever holds more than ``size`` rows per column.
+    ``cell_key`` must tell rows apart (repeated records included), for
+    example a hash of the source file and row position.  Every cell gets a
+    seeded hash of (column, cell key); the ``size`` cells with the smallest
+    hashes form the pool.  The choice depends only on the seed and the data,
+    never on partitioning.  Each column is a separate top-k over its own
+    pruned scan (partial top-k in every task), so no task ever holds more
+    than ``size`` rows per column.
 
     Returns ``column, position, value`` with value as DOUBLE.
     """
     parts = []
     for c in columns:
-        h = seeded_hash(seed, "pool", F.lit(c), F.col(id_col))
+        h = seeded_hash(seed, "pool", F.lit(c), F.col(cell_key))
         parts.append(df.where(F.col(c).isNotNull())
-                     .select(F.lit(c).alias("column"), h.alias("h"), F.col(id_col).alias("id"),
+                     .select(F.lit(c).alias("column"), h.alias("h"), F.col(cell_key).alias("id"),
                              as_double(c).alias("value"))
                      .orderBy("h", "id").limit(size))
     drawn = reduce(DataFrame.unionByName, parts)

@@ -84,7 +84,7 @@ def basket_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                          F.count(F.lit(1)).alias("baskets"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- results stated in SQL
 # The same results in DuckDB SQL over the raw lines, for independent checks.
 
 COMMA_ITEMS_SQL = r"""

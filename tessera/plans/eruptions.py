@@ -104,7 +104,7 @@ def eruption_zscore_outliers(spark: SparkSession, data_dir: str, t: float = 3.0)
     return long.where((F.col("z") < -t) | (F.col("z") > t)).select("path", "line_no", "column", "value", "z")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- results stated in SQL
 # The same results in DuckDB SQL over the raw lines, for independent checks.
 
 _PARSED = f"""

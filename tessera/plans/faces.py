@@ -186,7 +186,7 @@ def face_pca_apply(spark: SparkSession, data_dir: str, model_path: str | None =
     return apply_face_model(vectors, model)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- results stated in SQL
 # File names, labels and label ids in DuckDB SQL, for independent checks.
 
 FILE_NAMES_SQL = r"""

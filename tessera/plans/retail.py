@@ -277,7 +277,7 @@ def retail_lines_country_total(spark: SparkSession, data_dir: str, country: str
     return spark.sql(COUNTRY_TOTAL_SQL.format(view=LINES_VIEW), args={"country": country})
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- results stated in SQL
 # The same results stated in DuckDB SQL over the raw tables, for tests that
 # check the jobs against an independent engine (default country).
 

@@ -36,18 +36,36 @@ PAIR_SCHEMA = StructType([StructField("specimen_id", LongType()),
                           StructField("Height", FloatType(), True)])
 
 
-def type_specimens(raw: DataFrame) -> DataFrame:
-    """Measurements to FLOAT (finite decimal text, trimmed), rings to INT."""
+def type_specimens(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Measurements to FLOAT (finite decimal text, trimmed), rings to INT.
+
+    Columns named in ``keep`` are carried along after the survey columns.
+    """
     casts = {c: parse_float(c) for c in MEASURES}
     casts["Rings"] = parse_digits("Rings")
-    typed = cast_columns(raw.select(*SURVEY_SCHEMA.names), casts)
-    return check_schema(typed, SURVEY_SCHEMA)
+    typed = cast_columns(raw.select(*SURVEY_SCHEMA.names, *keep), casts)
+    check_schema(typed.select(*SURVEY_SCHEMA.names), SURVEY_SCHEMA)
+    return typed
 
 
 def typed_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_specimens(read_table(spark, data_dir, "specimens"))
 
 
+CELL = "_cell"
+
+
+def typed_specimens_with_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed survey plus ``_cell``, a key of each stored row.
+
+    The key hashes the row's file and position in it, so repeated records
+    are separate cells and the key does not depend on partitioning.
+    """
+    raw = read_table(spark, data_dir, "specimens")
+    cell = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return type_specimens(raw.select("*", cell.alias(CELL)), keep=(CELL,))
+
+
 def specimens_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the survey export and write the typed table."""
     return write_table(typed_specimens(spark, data_dir), output_dir(spark, "specimens_typed"))
@@ -90,7 +108,7 @@ def mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specimen_sample_pools(spark: SparkSession, data_dir: str, seed: int = 0, n: int = 10) -> DataFrame:
     """A seeded uniform sample of n observed cells per numeric column."""
-    return sample_pools(typed_specimens(spark, data_dir), "specimen_id", NUMERIC, n, seed)
+    return sample_pools(typed_specimens_with_cells(spark, data_dir), CELL, NUMERIC, n, seed)
 
 
 def random_imputation(spark: SparkSession, data_dir: str, seed: int = 0, pool_size: int = 10) -> DataFrame:
@@ -98,8 +116,9 @@ def random_imputation(spark: SparkSession, data_dir: str, seed: int = 0, pool_si
 
     Writes the filled table and a before/after profile next to it.
     """
-    typed = typed_specimens(spark, data_dir)
-    pools = pools_as_dict(sample_pools(typed, "specimen_id", NUMERIC, pool_size, seed))
+    cells = typed_specimens_with_cells(spark, data_dir)
+    pools = pools_as_dict(sample_pools(cells, CELL, NUMERIC, pool_size, seed))
+    typed = cells.drop(CELL)
     filled = impute_random(typed, "specimen_id", NUMERIC, pools, seed)
     out = output_dir(spark, "specimens_random_filled")
     stored = write_table(filled, f"{out}/table")
@@ -193,7 +212,7 @@ def length_height_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- results stated in SQL
 # The same results in DuckDB SQL over the raw survey, for independent checks.
 
 _TYPED = ("SELECT specimen_id, Sex, " + ", ".join(f"{sql.as_float(c)} AS {c}" for c in MEASURES)

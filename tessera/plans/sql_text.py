@@ -1,4 +1,4 @@
-"""SQL text fragments for the reference queries kept beside each job.
+"""SQL text fragments for the SQL statements of results kept beside each job.
 
 The jobs state their results as DuckDB SQL over the input tables, so a
 test can compute the same answer with an independent engine.  These helpers

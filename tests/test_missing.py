@@ -35,14 +35,16 @@ def test_all_null_column_keeps_gaps(spark):
 
 def test_pools_are_partition_independent_and_observed(spark):
     rows = [(i, float(i % 37) if i % 5 else None) for i in range(1, 400)]
-    a = spark.createDataFrame(rows, "id long, v double").repartition(1)
-    b = spark.createDataFrame(rows, "id long, v double").repartition(13)
-    pa = sample_pools(a, "id", ["v"], 10, seed=42).orderBy("position").collect()
-    pb = sample_pools(b, "id", ["v"], 10, seed=42).orderBy("position").collect()
+    rows += rows[:30]   # repeated records: the cell key (position) still tells them apart
+    rows = [(pos, i, v) for pos, (i, v) in enumerate(rows)]
+    a = spark.createDataFrame(rows, "cell long, id long, v double").repartition(1)
+    b = spark.createDataFrame(rows, "cell long, id long, v double").repartition(13)
+    pa = sample_pools(a, "cell", ["v"], 10, seed=42).orderBy("position").collect()
+    pb = sample_pools(b, "cell", ["v"], 10, seed=42).orderBy("position").collect()
     assert pa == pb and len(pa) == 10
-    observed = {v for _, v in rows if v is not None}
+    observed = {v for _, _, v in rows if v is not None}
     assert all(r["value"] in observed for r in pa)
-    other = sample_pools(a, "id", ["v"], 10, seed=43).orderBy("position").collect()
+    other = sample_pools(a, "cell", ["v"], 10, seed=43).orderBy("position").collect()
     assert other != pa
 
 
