@@ -53,12 +53,6 @@ def parse_float(c: Column | str, trim: bool = True) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("float"))
 
 
-def parse_double(c: Column | str, trim: bool = True) -> Column:
-    """Decimal text as DOUBLE; null for anything else."""
-    text = trim_whitespace(c) if trim else _col(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-
-
 def parse_int_truncating(c: Column | str) -> Column:
     """Trimmed decimal text truncated toward zero to INT.
 

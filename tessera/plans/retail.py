@@ -24,7 +24,7 @@ from tessera.functions.text import (computed_once, csv_field, csv_field_count, c
                                     strip_trailing_cr)
 from tessera.operators.missing import missing_row_report
 from tessera.operators.ordering import top_k
-from tessera.operators.outliers import fences, zscores
+from tessera.operators.outliers import fences, outside, zscores
 from tessera.operators.quarantine import quarantine
 from tessera.operators.quantiles import approx_quantiles
 from tessera.operators.schema import cast_columns, check_schema
@@ -166,11 +166,7 @@ def retail_price_iqr_outliers(spark: SparkSession, data_dir: str, factor: float
     """Lines whose unit price lies strictly outside the interquartile fences."""
     typed = typed_rows(spark, data_dir).withColumn("UnitPrice", F.col("UnitPrice").cast("double"))
     _, _, lower, upper = fences(typed, ["UnitPrice"], factor)["UnitPrice"]
-    if lower is None:
-        return typed.where(F.lit(False)).select("InvoiceNo", "StockCode", "UnitPrice",
-                                                F.lit(None).cast("double").alias("lower"),
-                                                F.lit(None).cast("double").alias("upper"))
-    return (typed.where((F.col("UnitPrice") < lower) | (F.col("UnitPrice") > upper))
+    return (typed.where(outside(F.col("UnitPrice"), lower, upper))
             .select("InvoiceNo", "StockCode", "UnitPrice",
                     F.lit(lower).cast("double").alias("lower"), F.lit(upper).cast("double").alias("upper")))
 

@@ -15,7 +15,7 @@ from tessera.functions.text import parse_digits, parse_float
 from tessera.operators.missing import (drop_incomplete as keep_complete, impute_mean, impute_random,
                                        missing_row_report as row_report, pools_as_dict, sample_pools)
 from tessera.operators.ordering import with_global_position
-from tessera.operators.outliers import fences, long_outliers, zscores
+from tessera.operators.outliers import fences, long_outliers, outside, zscores
 from tessera.operators.quantiles import approx_quantiles, positional_quantiles
 from tessera.operators.schema import apply_schema, cast_columns, check_schema
 from tessera.operators.stats import column_profile, melt
@@ -162,11 +162,7 @@ def length_iqr_outliers(spark: SparkSession, data_dir: str, factor: float = 1.5)
     typed = typed_specimens(spark, data_dir)
     _, _, lower, upper = fences(typed, ["Length"], factor)["Length"]
     length = F.col("Length").cast("double")
-    if lower is None:
-        return typed.where(F.lit(False)).select("specimen_id", length.alias("Length"),
-                                                F.lit(None).cast("double").alias("lower"),
-                                                F.lit(None).cast("double").alias("upper"))
-    return (typed.where((length < lower) | (length > upper))
+    return (typed.where(outside(length, lower, upper))
             .select("specimen_id", length.alias("Length"),
                     F.lit(lower).cast("double").alias("lower"), F.lit(upper).cast("double").alias("upper")))
 
