@@ -115,7 +115,7 @@ def positional_quantiles(long_df: DataFrame, probs: Sequence[float] = (0.25, 0.7
     if targets:
         # Final pass: exact ranks of the distinct values inside each bracket.
         ids = F.array(*[F.when(_in_bracket(t, F.col("k"), F.col("v")), F.lit(i)) for i, t in enumerate(targets)])
-        tagged = (base.select(F.explode(ids).alias("t"), "v").where(F.col("t").isNotNull())
+        tagged = (base.select(F.explode(F.array_compact(ids)).alias("t"), "v")
                   .groupBy("t", "v").agg(F.count("*").alias("c")))
         w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         offsets = spark.createDataFrame([(i, t.below, t.rank) for i, t in enumerate(targets)],
