@@ -104,8 +104,14 @@ def top_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("count").desc(), F.col("author").asc()], k).select("rank", "author", "count")
 
 
-def distinct_authors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct named authors (HyperLogLog++), one row."""
+def distinct_authors_approx(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct named authors, one row.
+
+    A mergeable HyperLogLog sketch (``hll_sketch_agg`` with 2^lg_k buckets,
+    relative standard error about 1.04 / 2^(lg_k/2), 0.4% at the default) is
+    built in every task and merged once, so memory stays fixed whatever the
+    corpus size; small corpora are counted exactly by the sketch's list mode.
+    """
     pieces = author_pieces(with_authors(parsed_papers(spark, data_dir)))
-    return pieces.agg(F.approx_count_distinct(F.when(F.col("author") != NO_NAME, F.col("author")), rsd)
-                      .alias("distinct_authors"))
+    named = F.when(F.col("author") != NO_NAME, F.col("author"))
+    return pieces.agg(F.hll_sketch_estimate(F.hll_sketch_agg(named, lg_k)).alias("distinct_authors"))
