@@ -194,10 +194,15 @@ def specimen_outliers_all_columns(spark: SparkSession, data_dir: str, factor: fl
 
 
 def specimens_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record numbered in a global sort by Length (nulls first), then id."""
-    typed = typed_specimens(spark, data_dir).select("specimen_id", "Length")
-    numbered = with_global_position(typed, [F.col("Length").asc_nulls_first(), F.col("specimen_id").asc()])
-    return numbered.select("position", "specimen_id", "Length")
+    """Every record numbered in a global sort by Length (nulls first), then id.
+
+    Copies of one record are interchangeable in the output, but the stored
+    row key is the last sort key so that even a very large group of copies
+    is split across range partitions instead of landing in one task.
+    """
+    cells = typed_specimens_with_cells(spark, data_dir).select("specimen_id", "Length", CELL)
+    order = [F.col("Length").asc_nulls_first(), F.col("specimen_id").asc(), F.col(CELL).asc()]
+    return with_global_position(cells, order).select("position", "specimen_id", "Length")
 
 
 def length_height_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
