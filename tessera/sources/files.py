@@ -10,23 +10,35 @@ can start from a landing folder as well as from a table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every file under ``path``, with its 1-based number.
 
-    Line numbers come from reading each file whole and splitting it, which
-    keeps the numbering exact however Spark splits files; it suits landing
-    files of exports and logs, each far below a task's memory.  Carriage
-    returns stay on the line, as in the stored tables.
+    Files are read in splits, in parallel, however large they are.  Lines
+    break at ``\\n`` only, so a carriage return stays at the end of its line,
+    as in the stored tables.  Numbering: within a split, lines come in file
+    order, so a line's number is the count of lines in the file's earlier
+    splits plus its place in its own split.  Only one row per split (file,
+    block start, first row id, line count) is aggregated to compute those
+    offsets; the split table is joined back and the planner broadcasts it
+    when it is small.  Both sides read the same files with the same split
+    planning, so row ids agree.
     """
-    body = F.regexp_replace(F.col("content"), r"\n\z", "")
-    return (scan_whole_files(spark, path)
-            .where(F.col("content") != "")
-            .select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"))
-            .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"))
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_row"), "value"))
+    per_split = lines.groupBy("path", "_block").agg(F.min("_row").alias("_first"),
+                                                     F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_split.select("path", "_block", "_first",
+                              F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return (lines.join(starts, ["path", "_block"])
+            .select("path", (F.col("_start") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+                    "value"))
 
 
 def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:

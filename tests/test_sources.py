@@ -24,6 +24,31 @@ def test_text_lines_keep_carriage_returns_and_number_lines(spark, tmp_path):
     assert parsed.where(F.col("reason").isNull()).count() == 3
 
 
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    texts = {
+        "a.log": "".join(f"line {i},x\r\n" for i in range(1, 301)),
+        "b.log": "".join(f"row {i}\n" for i in range(1, 151)) + "\n" + "last",
+    }
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = {(os.path.basename(r["path"]), r["line_no"]): r["value"]
+               for r in scan_text_lines(spark, str(folder)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {}
+    for name, text in texts.items():
+        for i, line in enumerate(text.split("\n"), start=1):
+            if i == len(text.split("\n")) and line == "":
+                continue
+            want[(name, i)] = line
+    assert got == want
+
+
 def test_csv_with_header_types_like_the_table(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
