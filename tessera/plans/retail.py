@@ -22,6 +22,7 @@ from tessera.functions.dates import day_first_is_valid, day_first_lenient
 from tessera.functions.text import (computed_once, csv_field, csv_field_count, csv_tokens,
                                     parse_float, parse_int_strict, parse_int_truncating,
                                     strip_trailing_cr)
+from tessera.operators.duplicates import duplicate_rows
 from tessera.operators.missing import missing_row_report
 from tessera.operators.ordering import top_k
 from tessera.operators.outliers import fences, outside, zscores
@@ -130,10 +131,12 @@ def retail_rows_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows occurring more than once (nulls equal), with their copies."""
-    raw = read_table(spark, data_dir, "retail_rows")
-    return (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    """Raw rows occurring more than once (nulls equal), with their copies.
+
+    Candidates are found by row hash first, so only the few repeated rows
+    are grouped by their full text (see ``operators.duplicates``).
+    """
+    return duplicate_rows(read_table(spark, data_dir, "retail_rows"), RAW_COLUMNS)
 
 
 def country_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
