@@ -26,6 +26,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -69,7 +70,19 @@ def positional_quantiles(long_df: DataFrame, probs: Sequence[float] = (0.25, 0.7
     spark = long_df.sparkSession
     v = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
     base = long_df.select(F.col(key).alias("k"), v.alias("v")).where(F.col("v").isNotNull())
-
+    # Every pass reads the same two columns; keep them (in memory, spilling
+    # to disk) instead of re-reading and re-parsing the source each time.  A
+    # lost block is recomputed from the source.
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _positional_quantiles(spark, base, long_df, probs, names, key, keys,
+                                     max_exact_rows, accuracy, max_rounds)
+    finally:
+        base.unpersist()
+
+
+def _positional_quantiles(spark, base, long_df, probs, names, key, keys, max_exact_rows, accuracy,
+                          max_rounds) -> DataFrame:
     counts = {r["k"]: r["n"] for r in _key_counts(base)}
     all_keys = list(keys) if keys is not None else sorted(counts, key=str)
     targets: list[_Target] = []
