@@ -48,3 +48,10 @@ def day_first_is_valid(c: Column | str) -> Column:
     first = F.make_date(F.when(month_ok, year), F.when(month_ok, month), F.lit(1))
     return F.coalesce(matched & month_ok & day.between(F.lit(1), F.dayofmonth(F.last_day(first))),
                       F.lit(False))
+
+
+def day_first_strict(c: Column | str) -> Column:
+    """Day-first date only when it names a real calendar day, else null."""
+    text = F.col(c) if isinstance(c, str) else c
+    _, day, month, year = _parts(text, DAY_FIRST_PREFIX)
+    return F.when(day_first_is_valid(text), F.make_date(year, month, day))

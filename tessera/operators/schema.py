@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str | DataType | Column]) -> DataFrame:
+def cast_columns(df: DataFrame, types: Mapping[str, str | DataType | Column],
+                 strict: bool = False) -> DataFrame:
     """Replace each named column, in place, by its typed version.
 
-    A value can be a type name (a ``try_cast``: bad text becomes null) or a
-    ready column expression for parsing rules a plain cast cannot state.
-    All columns change in one projection, keeping the table's column order.
+    A value can be a type name or a ready column expression for parsing
+    rules a plain cast cannot state.  Type names use ``try_cast`` (bad text
+    becomes null) unless ``strict`` is set, in which case a value that does
+    not convert fails the job (under ANSI mode, Spark's default).  All columns change in one projection,
+    keeping the table's column order.
     """
     exprs = {}
     for name, how in types.items():
-        exprs[name] = how if isinstance(how, Column) else F.col(name).try_cast(how)
+        if isinstance(how, Column):
+            exprs[name] = how
+        else:
+            exprs[name] = F.col(name).cast(how) if strict else F.col(name).try_cast(how)
     return df.withColumns(exprs)
 
 

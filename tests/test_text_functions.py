@@ -2,7 +2,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import day_first_is_valid, day_first_lenient
+from tessera.functions.dates import day_first_is_valid, day_first_lenient, day_first_strict
 from tessera.functions.text import (csv_fields, parse_digits, parse_float, parse_int_strict,
                                     parse_int_truncating, strip_trailing_cr, trim_control)
 
@@ -79,3 +79,20 @@ def test_day_first_validity(spark):
     assert _one(spark, day_first_is_valid("v"), "29/02/2024") is True
     assert _one(spark, day_first_is_valid("v"), "1/13/2022") is False
     assert _one(spark, day_first_is_valid("v"), None) is False
+
+
+def test_strict_day_first_dates(spark):
+    assert _one(spark, day_first_strict("v"), "31/02/2010") is None
+    assert _one(spark, day_first_strict("v"), "1/2/2010 10:00") == datetime.date(2010, 2, 1)
+    assert _one(spark, day_first_strict("v"), "29/02/2023") is None
+
+
+def test_cast_columns_lenient_and_strict(spark):
+    import pytest
+
+    from tessera.operators.schema import cast_columns
+    df = spark.createDataFrame([("7", "x"), ("bad", "y")], "n string, tmp string")
+    lenient = cast_columns(df, {"n": "int"}).collect()
+    assert [r["n"] for r in lenient] == [7, None] and [r["tmp"] for r in lenient] == ["x", "y"]
+    with pytest.raises(Exception):   # ANSI mode (the default) rejects the bad text
+        cast_columns(df, {"n": "int"}, strict=True).collect()
