@@ -3,6 +3,7 @@
 from tessera.sources.files import (
     scan_csv_header,
     scan_file_listing,
+    scan_image_windows,
     scan_images,
     scan_text_lines,
     scan_whole_files,
@@ -14,6 +15,7 @@ __all__ = [
     "range_source",
     "scan_csv_header",
     "scan_file_listing",
+    "scan_image_windows",
     "scan_images",
     "scan_text_lines",
     "scan_whole_files",

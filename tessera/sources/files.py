@@ -70,3 +70,29 @@ def scan_images(spark: SparkSession, path: str) -> DataFrame:
     that undecodable files are reported rather than silently dropped.
     """
     return spark.read.format("binaryFile").load(path)
+
+
+def scan_image_windows(spark: SparkSession, path: str, crop: int = 50) -> DataFrame:
+    """Decode image files with Spark's image source (any format it reads).
+
+    Returns ``path, decodable, width, height, channels, window``: the shape
+    the face jobs build from file records, where ``window`` is the top-left
+    ``crop`` x ``crop`` grey levels, row by row, for single-channel images
+    at least that large.  Files the source cannot decode are kept with
+    ``decodable`` false.
+    """
+    img = F.col("image")
+    width, height, channels = img["width"], img["height"], img["nChannels"]
+    decodable = width > 0
+    fits = decodable & (channels == 1) & (width >= crop) & (height >= crop)
+    index = F.sequence(F.lit(0), F.lit(crop * crop - 1))
+    pixel = lambda i: F.conv(F.hex(F.substring(img["data"], (F.floor(i / crop) * width + i % crop + 1).cast("int"),
+                                                F.lit(1))), 16, 10).cast("double")
+    return (spark.read.format("image").option("dropInvalid", False).load(path)
+            .select(F.coalesce(F.try_url_decode(F.replace(img["origin"], F.lit("+"), F.lit("%2B"))),
+                               img["origin"]).alias("path"),
+                    decodable.alias("decodable"),
+                    F.when(decodable, width).alias("width"),
+                    F.when(decodable, height).alias("height"),
+                    F.when(decodable, channels).alias("channels"),
+                    F.when(fits, F.transform(index, pixel)).alias("window")))

@@ -68,3 +68,26 @@ def test_colour_small_and_broken_files():
     for broken in (whole[:-20], whole[:40], b"not an image", None):
         got = decode_record(broken, 50)
         assert got["decodable"] is False and got["width"] is None and got["error"]
+
+
+def test_spark_image_source_gives_the_same_windows(spark, tmp_path):
+    from tessera.sources.files import scan_image_windows
+    rng = np.random.default_rng(8)
+    images = {
+        "a_0001.png": rng.integers(0, 256, size=(55, 60), dtype=np.uint8),
+        "b_0001.png": rng.integers(0, 256, size=(50, 50), dtype=np.uint8),
+        "c_0001.png": rng.integers(0, 256, size=(40, 46), dtype=np.uint8),
+    }
+    for name, pixels in images.items():
+        (tmp_path / name).write_bytes(make_png(pixels, kinds=[i % 5 for i in range(pixels.shape[0])]))
+    (tmp_path / "d_0001.png").write_bytes(make_png(np.zeros((60, 60), dtype=np.uint8))[:60])
+    (tmp_path / "e_0001.png").write_bytes(make_png(np.zeros((60, 180), dtype=np.uint8), colour=2))
+    got = {r["path"].rsplit("/", 1)[1]: r for r in scan_image_windows(spark, str(tmp_path)).collect()}
+    assert got["d_0001.png"]["decodable"] is False and got["d_0001.png"]["window"] is None
+    assert got["e_0001.png"]["channels"] == 3 and got["e_0001.png"]["window"] is None
+    for name, pixels in images.items():
+        ours = decode_record(make_png(pixels), 50)
+        row = got[name]
+        assert row["decodable"] and (row["width"], row["height"], row["channels"]) == \
+            (ours["width"], ours["height"], ours["channels"])
+        assert row["window"] == ours["window"]
