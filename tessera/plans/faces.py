@@ -115,6 +115,21 @@ def labeled_vectors(images: DataFrame, crop: int = CROP) -> DataFrame:
     return _with_label_ids(usable(decoded(images, crop)), dictionary)
 
 
+def vectors_from_windows(windows: DataFrame, crop: int = CROP) -> tuple[DataFrame, DataFrame]:
+    """(vectors, rejects) from already decoded images.
+
+    ``windows`` has ``path, decodable, width, height, channels, window``, as
+    ``tessera.sources.scan_image_windows`` returns for image files of any
+    format Spark's image source reads.  Labels, ids and reject reasons follow
+    the same rules as for stored file records.
+    """
+    named = (windows.withColumn("file_name", file_name(F.col("path")))
+             .withColumn("label", label_of(F.col("file_name"))))
+    dictionary = label_dictionary(named.select("file_name", "label"))
+    rejects = named.select("path", reject_reason(crop).alias("reason")).where(F.col("reason").isNotNull())
+    return _with_label_ids(usable(named), dictionary), rejects
+
+
 def _stored_vectors(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
     """Decode every image once, writing usable and rejected images apart in
     one pass, and return the labelled vectors read from the stored copy."""

@@ -78,3 +78,18 @@ def test_covariance_sum_across_many_tasks(spark, monkeypatch):
     z = features.standardize(x, stats.mean, stats.std)
     assert np.allclose(gram, z.T @ z)
     assert np.all(gram[3] == 0)
+
+
+def test_vectors_from_image_files(spark, tmp_path):
+    from tessera.plans.faces import vectors_from_windows
+    from tessera.sources import scan_image_windows
+    rng = np.random.default_rng(3)
+    for name in ("Ann_0001.png", "Ann_0002.png", "Bo_0001.png"):
+        (tmp_path / name).write_bytes(make_png(rng.integers(0, 256, size=(50, 52), dtype=np.uint8)))
+    (tmp_path / "Cy-0001.png").write_bytes(make_png(np.zeros((50, 50), dtype=np.uint8)))
+    vectors, rejects = vectors_from_windows(scan_image_windows(spark, str(tmp_path)))
+    got = {r["path"].rsplit("/", 1)[1]: (r["label"], r["label_id"]) for r in vectors.collect()}
+    assert got == {"Ann_0001.png": ("Ann", 0.0), "Ann_0002.png": ("Ann", 0.0), "Bo_0001.png": ("Bo", 1.0)}
+    assert [(r["path"].rsplit("/", 1)[1], r["reason"]) for r in rejects.collect()] == [("Cy-0001.png", "no_label")]
+    model = fit_scaled_pca(vectors, "features", k=2)
+    assert model.components.shape == (2, 2500)
