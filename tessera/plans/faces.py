@@ -191,14 +191,16 @@ def face_pca_features(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -
 def face_pca_apply(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Project usable images with a saved model, without refitting it.
 
-    ``model_path`` names a model saved by ``fit_face_model``; when it is
-    absent, one is fitted and saved first, and then loaded like any other.
+    ``model_path`` names a model saved by ``fit_face_model``; the images of
+    ``data_dir`` are decoded and projected with it.  When it is absent, a
+    model is fitted and saved first, loaded back like any other, and applied
+    to the vectors stored by that fit (the same images, already decoded).
     """
     if model_path is None:
-        _, model_path = fit_face_model(spark, data_dir)
-    model = ScaledPCAModel.load(spark, model_path)
-    vectors = labeled_vectors(read_table(spark, data_dir, "face_images"))
-    return apply_face_model(vectors, model)
+        vectors, model_path = fit_face_model(spark, data_dir)
+    else:
+        vectors = labeled_vectors(read_table(spark, data_dir, "face_images"))
+    return apply_face_model(vectors, ScaledPCAModel.load(spark, model_path))
 
 
 # ------------------------------------------------------- results stated in SQL

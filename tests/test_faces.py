@@ -93,3 +93,12 @@ def test_vectors_from_image_files(spark, tmp_path):
     assert [(r["path"].rsplit("/", 1)[1], r["reason"]) for r in rejects.collect()] == [("Cy-0001.png", "no_label")]
     model = fit_scaled_pca(vectors, "features", k=2)
     assert model.components.shape == (2, 2500)
+
+
+def test_saved_model_reapplied_equals_fitted_projection(spark, face_dir):
+    fitted = {r["path"]: r["pca"] for r in faces.face_pca_features(spark, face_dir, k=3).collect()}
+    _, model_path = faces.fit_face_model(spark, face_dir, k=3)
+    applied = {r["path"]: r["pca"] for r in faces.face_pca_apply(spark, face_dir, model_path=model_path).collect()}
+    assert fitted.keys() == applied.keys()
+    for path, values in fitted.items():
+        assert np.allclose(values, applied[path], atol=1e-9)
