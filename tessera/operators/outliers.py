@@ -64,3 +64,15 @@ def long_outliers(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
     long = melt(df, columns, ids)
     return (long.withColumn("lower", pick(0)).withColumn("upper", pick(1))
             .where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))))
+
+
+def rows_outside_bounds(df: DataFrame, bounds: dict[str, tuple[float | None, float | None]]) -> DataFrame:
+    """Whole rows with a value strictly outside its column's bounds in any of
+    the named columns; a column without bounds never matches."""
+    conds = [outside(as_double(c), lo, hi) for c, (lo, hi) in bounds.items()]
+    if not conds:
+        return df.where(F.lit(False))
+    cond = conds[0]
+    for more in conds[1:]:
+        cond = cond | more
+    return df.where(cond)

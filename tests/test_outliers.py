@@ -23,3 +23,12 @@ def test_fences_of_one_to_eight(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 9)], "v double")
     q1, q3, lower, upper = fences(df, ["v"])["v"]
     assert (q1, q3, lower, upper) == (3.0, 7.0, -3.0, 13.0)
+
+
+def test_rows_outside_any_column(spark):
+    from tessera.operators.outliers import rows_outside_bounds
+    df = spark.createDataFrame([(1, 5.0, 0.0), (2, 50.0, 0.0), (3, 5.0, -9.0), (4, None, None)],
+                               "id long, a double, b double")
+    got = sorted(r["id"] for r in rows_outside_bounds(df, {"a": (0.0, 10.0), "b": (-1.0, 1.0)}).collect())
+    assert got == [2, 3]
+    assert rows_outside_bounds(df, {"a": (None, None)}).count() == 0
