@@ -19,9 +19,9 @@ from pyspark.sql.types import (DateType, FloatType, IntegerType, LongType, Strin
                                StructType)
 
 from tessera.functions.dates import day_first_is_valid, day_first_lenient
-from tessera.functions.text import (computed_once, csv_field, csv_field_count, csv_tokens,
-                                    parse_float, parse_int_strict, parse_int_truncating,
+from tessera.functions.text import (parse_float, parse_int_strict, parse_int_truncating,
                                     strip_trailing_cr)
+from tessera.operators.delimited import parse_delimited
 from tessera.operators.duplicates import duplicate_rows
 from tessera.operators.missing import missing_row_report
 from tessera.operators.ordering import top_k
@@ -208,35 +208,34 @@ def retail_price_quartiles_approx(spark: SparkSession, data_dir: str, rank_error
 
 # --------------------------------------------------------------- retail_lines
 
+LINE_FIELDS = [
+    ("InvoiceNum", "string"),
+    ("Skus", "string"),
+    ("Desc", "string"),
+    ("Qty", parse_int_strict),
+    ("Date", day_first_lenient),
+    ("uPrice", lambda c: parse_float(c, trim=False)),
+    ("cID", lambda c: F.nullif(c, F.lit(""))),
+    ("Country", "string"),
+]
+
+
 def parse_retail_lines(lines: DataFrame) -> DataFrame:
     """Parse headerless CSV lines by position; adds ``reason`` (null = accepted).
 
     Fields: invoice, stock code, description, quantity, day-first date, unit
     price, customer (empty = unknown), country; field 9 on is ignored.
     Checks, in order: blank, fields (fewer than 8), quantity, date, price.
-    The line is split once per row (see ``computed_once``); every field is
-    then a cheap array access.
+    The line is split once per row (see ``operators.delimited``); every
+    field is then a cheap array access.
     """
-    split = (lines.select("path", "line_no", "value", strip_trailing_cr("value").alias("_text"))
-             .select("*", computed_once(csv_tokens("_text")).alias("_tok")))
-    tok = F.col("_tok")
-    qty = parse_int_strict(csv_field(tok, 4))
-    day = day_first_lenient(csv_field(tok, 5))
-    price = parse_float(csv_field(tok, 6), trim=False)
-    typed = split.select(
-        "path", "line_no", "value", "_text", csv_field_count("_text", tok).alias("_n"),
-        csv_field(tok, 1).alias("InvoiceNum"),
-        csv_field(tok, 2).alias("Skus"),
-        csv_field(tok, 3).alias("Desc"),
-        qty.alias("Qty"), day.alias("Date"), price.alias("uPrice"),
-        F.nullif(csv_field(tok, 7), F.lit("")).alias("cID"),
-        csv_field(tok, 8).alias("Country"))
-    reason = (F.when(F.col("_text") == "", F.lit("blank"))
-              .when(F.col("_n") < 8, F.lit("fields"))
+    typed = parse_delimited(lines, LINE_FIELDS, keep=["path", "line_no", "value"])
+    reason = (F.when(strip_trailing_cr("value") == "", F.lit("blank"))
+              .when(F.col("_fields") < 8, F.lit("fields"))
               .when(F.col("Qty").isNull(), F.lit("quantity"))
               .when(F.col("Date").isNull(), F.lit("date"))
               .when(F.col("uPrice").isNull(), F.lit("price")))
-    return typed.withColumn("reason", reason).drop("_text", "_n")
+    return typed.withColumn("reason", reason).drop("_fields")
 
 
 def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:

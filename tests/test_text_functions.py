@@ -96,3 +96,24 @@ def test_cast_columns_lenient_and_strict(spark):
     assert [r["n"] for r in lenient] == [7, None] and [r["tmp"] for r in lenient] == ["x", "y"]
     with pytest.raises(Exception):   # ANSI mode (the default) rejects the bad text
         cast_columns(df, {"n": "int"}, strict=True).collect()
+
+
+def test_parse_delimited_by_position(spark):
+    from tessera.functions.dates import day_first_lenient as dates
+    from tessera.operators.delimited import parse_delimited
+    # Lines made up for the test.
+    lines = spark.createDataFrame([
+        (1, '536365,"WHITE HANGING HEART, T-LIGHT",6,01/12/2010 08:26,2.55\r'),
+        (2, "536366,HAND WARMER,x,2/12/2010,1.85,,"),
+        (3, "536367,SHORT"),
+    ], "line_no long, value string")
+    fields = [("InvoiceNum", "string"), ("Desc", "string"), ("Qty", "int"),
+              ("Date", dates), ("uPrice", "float")]
+    rows = {r["line_no"]: r for r in parse_delimited(lines, fields, keep=["line_no"]).collect()}
+    assert rows[1]["Desc"] == "WHITE HANGING HEART, T-LIGHT" and rows[1]["Qty"] == 6
+    assert str(rows[1]["Date"]) == "2010-12-01" and rows[1]["_fields"] == 5
+    assert rows[2]["Qty"] is None and rows[2]["_fields"] == 5
+    assert rows[3]["_fields"] == 2 and rows[3]["Qty"] is None
+    plain = parse_delimited(spark.createDataFrame([("a|b|c",)], "value string"),
+                            [("x", "string"), ("z", "string")], quoted=False, sep="|").collect()[0]
+    assert (plain["x"], plain["z"], plain["_fields"]) == ("a", "b", 3)
