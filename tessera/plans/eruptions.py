@@ -39,6 +39,7 @@ def parse_eruptions(lines: DataFrame) -> DataFrame:
 
 
 def accepted_eruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geyser lines that parse, as (path, line_no, duration, waiting)."""
     parsed = parse_eruptions(read_table(spark, data_dir, "eruption_lines"))
     return parsed.where(F.col("reason").isNull()).select("path", "line_no", *COLUMNS)
 

@@ -37,6 +37,7 @@ def label_of(name: Column, marker: str = LABEL_MARKER) -> Column:
 
 
 def file_names(images: DataFrame) -> DataFrame:
+    """``path, file_name, label`` for each file record."""
     named = images.select("path", file_name(F.col("path")).alias("file_name"))
     return named.withColumn("label", label_of(F.col("file_name")))
 
@@ -74,6 +75,7 @@ def face_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable(d: DataFrame) -> DataFrame:
+    """Decoded images that pass every check."""
     return d.where(reject_reason().isNull())
 
 
@@ -179,6 +181,7 @@ def fit_face_model(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> t
 
 
 def apply_face_model(vectors: DataFrame, model: ScaledPCAModel) -> DataFrame:
+    """``path, label_id, pca`` for labelled vectors."""
     return vectors.select("path", "label_id", model.transform_column(F.col("features")).alias("pca"))
 
 

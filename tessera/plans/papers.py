@@ -27,6 +27,7 @@ def parse_corpus(papers: DataFrame) -> DataFrame:
 
 
 def parsed_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus parsed once per paper (not written)."""
     return parse_corpus(read_table(spark, data_dir, "papers"))
 
 
@@ -41,6 +42,7 @@ def paper_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contribs(parsed: DataFrame) -> DataFrame:
+    """One row per contrib of the papers that parse."""
     return parsed.where(F.col("ok")).select("path", F.inline("contribs"))
 
 
@@ -61,6 +63,7 @@ def authors_column(contribs: F.Column) -> F.Column:
 
 
 def with_authors(parsed: DataFrame) -> DataFrame:
+    """``path, article_id, authors`` from a parsed corpus."""
     return parsed.select("path", "article_id", authors_column(F.col("contribs")).alias("authors"))
 
 

@@ -86,6 +86,7 @@ def type_retail_rows(raw: DataFrame) -> DataFrame:
 
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed retail export (not written)."""
     return type_retail_rows(read_table(spark, data_dir, "retail_rows"))
 
 
@@ -239,6 +240,7 @@ def parse_retail_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headerless lines that parse, typed (not written)."""
     parsed = parse_retail_lines(read_table(spark, data_dir, "retail_lines"))
     return parsed.where(F.col("reason").isNull()).select(*PARSED_LINES_SCHEMA.names)
 

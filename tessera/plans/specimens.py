@@ -49,6 +49,7 @@ def type_specimens(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def typed_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed survey (not written)."""
     return type_specimens(read_table(spark, data_dir, "specimens"))
 
 
