@@ -7,6 +7,7 @@ counted each time, as the rows of the table are.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
@@ -117,13 +118,18 @@ def random_imputation(spark: SparkSession, data_dir: str, seed: int = 0, pool_si
 
     Writes the filled table and a before/after profile next to it.
     """
-    cells = typed_specimens_with_cells(spark, data_dir)
-    pools = pools_as_dict(sample_pools(cells, CELL, NUMERIC, pool_size, seed))
-    typed = cells.drop(CELL)
-    filled = impute_random(typed, "specimen_id", NUMERIC, pools, seed)
-    out = output_dir(spark, "specimens_random_filled")
-    stored = write_table(filled, f"{out}/table")
-    write_table(_profile_stages(typed, stored), f"{out}/profile")
+    # Three passes (pools, filling, the profile before filling) read the
+    # typed survey: parse it once and keep it, spilling to disk if needed.
+    cells = typed_specimens_with_cells(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pools = pools_as_dict(sample_pools(cells, CELL, NUMERIC, pool_size, seed))
+        typed = cells.drop(CELL)
+        filled = impute_random(typed, "specimen_id", NUMERIC, pools, seed)
+        out = output_dir(spark, "specimens_random_filled")
+        stored = write_table(filled, f"{out}/table")
+        write_table(_profile_stages(typed, stored), f"{out}/profile")
+    finally:
+        cells.unpersist()
     return stored
 
 
