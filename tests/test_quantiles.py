@@ -66,3 +66,20 @@ def test_approx_quantiles_empty_column(spark):
     df = spark.createDataFrame([("x", None)], "column string, value double")
     row = approx_quantiles(df).where(F.col("column") == "x").collect()[0]
     assert row["n"] == 0 and row["q1"] is None and row["q3"] is None
+
+
+def test_property_positional_quantiles_equal_sorted_positions(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = st.lists(st.one_of(st.integers(-20, 20).map(float),
+                                st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=300)
+
+    @settings(max_examples=12, deadline=None)
+    @given(xs=values, parts=st.integers(1, 9), limit=st.sampled_from([5, 50, 1_000_000]))
+    def check(xs, parts, limit):
+        df = spark.createDataFrame([("k", v) for v in xs], "column string, value double").repartition(parts)
+        row = positional_quantiles(df, keys=["k"], max_exact_rows=limit, accuracy=100).collect()[0]
+        assert (row["q1"], row["q3"]) == (_brute(xs, 0.25), _brute(xs, 0.75))
+
+    check()
