@@ -24,8 +24,10 @@ INTEGER_PATTERN = r"^-?[0-9]+$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
 # One field of a comma-separated line: a quoted field (doubled quotes inside)
-# or a run of non-commas, each introduced by the start of the line or a comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# or a run of non-commas, each introduced by a comma.  Lines are matched with
+# one comma put in front, so the first field is introduced the same way and
+# no match is ever empty (an empty match would make the search skip a field).
+CSV_FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -84,7 +86,7 @@ def csv_fields(c: Column | str) -> Column:
     dropped, so ``'a,b,,'`` gives ``['a', 'b']`` and an empty line gives
     ``[]``.
     """
-    raw = F.regexp_extract_all(_col(c), F.lit(CSV_FIELD_PATTERN), 1)
+    raw = csv_tokens(c)
     unquoted = F.transform(
         raw,
         lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
@@ -95,7 +97,7 @@ def csv_fields(c: Column | str) -> Column:
 
 def csv_tokens(c: Column | str) -> Column:
     """Raw comma-separated tokens of a line, quotes still on quoted fields."""
-    return F.regexp_extract_all(_col(c), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 # Trailing empty fields of a line: commas each followed by nothing or by an

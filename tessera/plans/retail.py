@@ -353,7 +353,7 @@ _LINE_FIELDS = r"""
          list_transform(raw, lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                                       THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS uq
   FROM (SELECT path, line_no, value, t,
-               regexp_extract_all(t, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1) AS raw
+               regexp_extract_all(',' || t, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1) AS raw
         FROM (SELECT path, line_no, value, regexp_replace(value, '\r$', '') AS t FROM retail_lines))"""
 
 _PARSED_LINES = f"""

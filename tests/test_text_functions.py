@@ -117,3 +117,37 @@ def test_parse_delimited_by_position(spark):
     plain = parse_delimited(spark.createDataFrame([("a|b|c",)], "value string"),
                             [("x", "string"), ("z", "string")], quoted=False, sep="|").collect()[0]
     assert (plain["x"], plain["z"], plain["_fields"]) == ("a", "b", 3)
+
+
+def test_property_quoted_split_round_trips_csv_module(spark):
+    import csv
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tessera.operators.delimited import parse_delimited
+
+    field = st.text(alphabet='ab ,"x\t1', max_size=8)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows=st.lists(st.lists(field, min_size=1, max_size=6), min_size=1, max_size=40))
+    def check(rows):
+        lines = []
+        for fields in rows:
+            out = io.StringIO()
+            csv.writer(out, lineterminator="").writerow(fields)
+            lines.append(out.getvalue())
+        width = max(len(f) for f in rows)
+        df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i long, value string")
+        parsed = {r["i"]: r for r in parse_delimited(
+            df, [(f"f{j}", "string") for j in range(width)], keep=["i"]).collect()}
+        for i, fields in enumerate(rows):
+            got = [parsed[i][f"f{j}"] for j in range(len(fields))]
+            assert got == fields, (lines[i], got, fields)
+            kept = len(fields)
+            while kept and fields[kept - 1] == "":
+                kept -= 1
+            assert parsed[i]["_fields"] == kept, (lines[i], parsed[i]["_fields"], kept)
+
+    check()
