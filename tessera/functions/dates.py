@@ -4,7 +4,8 @@ Two readings are offered:
 
 * lenient: the date is January 1 of the year, plus month - 1 months, plus
   day - 1 days, so ``31/02/2022`` rolls over to 2022-03-03 and ``12/13/2010``
-  to 2011-01-12, the way a lenient calendar parser behaves;
+  to 2011-01-12, the way a lenient calendar parser behaves (results before
+  year 1 or after 9999 are null);
 * strict: only dates that exist in the calendar.
 
 Any text after the date (a time of day) is ignored by both.
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 DAY_FIRST_PREFIX = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 DAY_FIRST_EXACT = DAY_FIRST_PREFIX + r"$"
 
+# Dates outside this range (a roll-over before year 1 or past year 9999) are
+# treated as unreadable: few systems can store them.
+FIRST_DAY = "0001-01-01"
+LAST_DAY = "9999-12-31"
+
 
 def _parts(c: Column, pattern: str) -> tuple[Column, Column, Column, Column]:
     matched = c.rlike(pattern)
@@ -37,7 +43,8 @@ def day_first_lenient(c: Column | str, exact: bool = False) -> Column:
     matched, day, month, year = _parts(text, DAY_FIRST_EXACT if exact else DAY_FIRST_PREFIX)
     start = F.make_date(year, F.lit(1), F.lit(1))
     rolled = F.date_add(F.add_months(start, month - 1), day - 1)
-    return F.when(matched & (year >= 1), rolled)
+    in_range = rolled.between(F.lit(FIRST_DAY), F.lit(LAST_DAY))
+    return F.when(matched & (year >= 1), F.when(in_range, rolled))
 
 
 def day_first_is_valid(c: Column | str) -> Column:

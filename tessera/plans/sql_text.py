@@ -44,8 +44,9 @@ def _part(x: str, i: int, pattern: str) -> str:
 def day_first(x: str, exact: bool = False) -> str:
     pattern = DAY_FIRST_RE + ("$" if exact else "")
     d, m, y = (_part(x, i, pattern) for i in (1, 2, 3))
+    rolled = f"CAST(make_date({y}, 1, 1) + to_months({m} - 1) + to_days({d} - 1) AS DATE)"
     return (f"(CASE WHEN regexp_matches({x}, '{pattern}') AND {y} >= 1 "
-            f"THEN CAST(make_date({y}, 1, 1) + to_months({m} - 1) + to_days({d} - 1) AS DATE) END)")
+            f"AND {rolled} BETWEEN DATE '0001-01-01' AND DATE '9999-12-31' THEN {rolled} END)")
 
 
 def day_first_valid(x: str) -> str:

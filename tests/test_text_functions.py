@@ -151,3 +151,32 @@ def test_property_quoted_split_round_trips_csv_module(spark):
             assert parsed[i]["_fields"] == kept, (lines[i], parsed[i]["_fields"], kept)
 
     check()
+
+
+def test_property_lenient_dates_match_calendar_arithmetic(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    part = st.tuples(st.integers(0, 99), st.integers(0, 99), st.integers(1, 9000),
+                     st.booleans(), st.sampled_from(["", " 10:00", "x"]))
+
+    def expected(d, m, y):
+        year, month = y + (m - 1) // 12, (m - 1) % 12 + 1
+        return datetime.date(year, month, 1) + datetime.timedelta(days=d - 1)
+
+    @settings(max_examples=6, deadline=None)
+    @given(cases=st.lists(part, min_size=1, max_size=60))
+    def check(cases):
+        texts = [(f"{d:02d}" if pad else str(d)) + "/" + (f"{m:02d}" if pad else str(m)) + f"/{y:04d}{tail}"
+                 for d, m, y, pad, tail in cases]
+        got = [r["r"] for r in spark.createDataFrame([(t,) for t in texts], "v string")
+               .select(day_first_lenient("v").alias("r")).collect()]
+        for (d, m, y, _, _), text, value in zip(cases, texts, got):
+            try:
+                want = expected(d, m, y)
+            except (ValueError, OverflowError):
+                want = None
+            if want is not None and want.year >= 1:
+                assert value == want, (text, value, want)
+
+    check()
