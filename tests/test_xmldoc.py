@@ -52,3 +52,44 @@ def test_author_counting_rules(spark):
     counts = {r["author"]: r["count"] for r in count_authors(authors).collect()}
     assert counts == {"Kara Vorstad": 2, "Jr.": 2, "Elra\n Ulamu": 1, "": 1, "Solo": 1}
     assert sum(counts.values()) == author_pieces(authors).count()
+
+
+def test_property_generated_papers_parse_back():
+    from xml.sax.saxutils import escape
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Papers generated for the test from known parts.
+    word = st.text(alphabet="abcé &<>'\"-. \n", min_size=0, max_size=6)
+    contrib = st.tuples(st.one_of(st.none(), word), st.one_of(st.none(), word), st.booleans(),
+                        st.sampled_from([None, "author", "editor"]))
+
+    def render(given_name, surname, markup, role):
+        attr = f' contrib-type="{role}"' if role else ""
+        parts = []
+        if surname is not None:
+            body = f"<sc>{escape(surname)}</sc>" if markup else escape(surname)
+            parts.append(f"<surname>{body}</surname>")
+        if given_name is not None:
+            parts.append(f"<given-names>{escape(given_name)}</given-names>")
+        name = f"<name>{''.join(parts)}</name>" if parts else "<collab>Group</collab>"
+        return f"<contrib{attr}>{name}</contrib>"
+
+    @settings(max_examples=40, deadline=None)
+    @given(ids=st.lists(word, max_size=3), contribs=st.lists(contrib, max_size=6), nested=st.booleans())
+    def check(ids, contribs, nested):
+        id_xml = "".join(f"<article-id>{escape(i)}</article-id>" for i in ids)
+        items = [render(*c) for c in contribs]
+        inner = items[-1:] if nested and items else []
+        outer = items[:-1] if nested and items else items
+        sub = f"<sub-article><contrib-group>{''.join(inner)}</contrib-group></sub-article>" if inner else ""
+        doc = f"<article><front>{id_xml}<contrib-group>{''.join(outer)}</contrib-group></front>{sub}</article>"
+        got = parse_paper(doc)
+        assert got["ok"], got["error"]
+        assert got["article_id"] == "".join(ids)
+        want = [(g or "") + " " + (s or "") for g, s, _, _ in contribs]
+        assert [c["name"] for c in got["contribs"]] == want
+        assert [c["contrib_type"] for c in got["contribs"]] == [r for _, _, _, r in contribs]
+
+    check()
