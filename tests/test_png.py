@@ -91,3 +91,26 @@ def test_spark_image_source_gives_the_same_windows(spark, tmp_path):
         assert row["decodable"] and (row["width"], row["height"], row["channels"]) == \
             (ours["width"], ours["height"], ours["channels"])
         assert row["window"] == ours["window"]
+
+
+def test_property_random_images_decode_exactly():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tessera.functions.png import decode_png
+
+    @settings(max_examples=30, deadline=None)
+    @given(h=st.integers(1, 12), w=st.integers(1, 12), colour=st.sampled_from([0, 2]),
+           seed=st.integers(0, 10_000), data=st.data())
+    def check(h, w, colour, seed, data):
+        samples = 1 if colour == 0 else 3
+        pixels = np.random.default_rng(seed).integers(0, 256, size=(h, w * samples), dtype=np.uint8)
+        kinds = data.draw(st.lists(st.integers(0, 4), min_size=h, max_size=h))
+        width, height, channels, grey = decode_png(make_png(pixels, colour=colour, kinds=kinds))
+        assert (width, height, channels) == (w, h, samples)
+        if colour == 0:
+            assert np.array_equal(grey, pixels)
+        else:
+            assert grey is None
+
+    check()
