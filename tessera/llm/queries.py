@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tessera.llm import byte_bpe, language_id, line_dedup, ngram_join, packing, substring_dedup, toxicity
+from tessera.llm import (
+    byte_bpe, language_id, line_dedup, ngram_join, packing, substring_dedup, suffix_dedup, toxicity, vector_dedup,
+    vector_search,
+)
+from tessera.llm.shipping import share_package
 from tessera.sources import read_table
 
 
+def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    share_package(spark)
+    return read_table(spark, sf_dir, name)
+
+
 def _held_out() -> Column:
     """A third of the documents, by checksum of their id, that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -19,21 +28,21 @@ def _held_out() -> Column:
 
 def repeated_word_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words left in every document once 20-word repeats of earlier text are gone."""
-    kept = substring_dedup.remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+    kept = substring_dedup.remove_repeated_passages(_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, learned from the labels of documents not held out."""
-    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", _held_out())
+    documents = _table(spark, sf_dir, "documents").withColumn("held_out", _held_out())
     model = language_id.fit_language_model(documents.where("not held_out"))
     return language_id.with_language(documents.select("doc_id", "held_out", "text"), model).drop("text")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of documents not held out."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", _held_out().alias("held_out"), "text")
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    documents = _table(spark, sf_dir, "documents").select("doc_id", _held_out().alias("held_out"), "text")
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic")
     lexicon = toxicity.fit_lexicon(documents.where("not held_out").join(labels, "doc_id"))
     return toxicity.with_toxicity(documents, lexicon).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
@@ -42,7 +51,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
     encoder = byte_bpe.BytePairEncoder.from_file(byte_bpe.rank_file())
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    documents = _table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     tokens = byte_bpe.with_token_ids(documents, encoder).drop("text")
     return byte_bpe.with_decoded_bytes(tokens, encoder).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -52,15 +61,31 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred earlier, with line counts."""
-    return line_dedup.delete_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return line_dedup.delete_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens."""
     encoder = byte_bpe.BytePairEncoder.from_file(byte_bpe.rank_file(), packing.END_OF_TEXT)
-    return packing.pack_documents(read_table(spark, sf_dir, "documents"), encoder, keep_ids=False).drop("ids")
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), encoder, keep_ids=False).drop("ids")
 
 
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.8 of their five-word sequences."""
-    return ngram_join.similar_documents(read_table(spark, sf_dir, "documents"))
+    return ngram_join.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth embedding."""
+    return vector_search.nearest_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def repeated_string_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes left in every document once strings of 200 bytes that occur twice are gone."""
+    kept = suffix_dedup.remove_repeated_strings(_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

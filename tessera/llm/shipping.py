@@ -1,0 +1,23 @@
+"""Making this package importable in Python workers that do not have it installed."""
+
+from __future__ import annotations
+
+import os
+import shutil
+import tempfile
+
+from pyspark.sql import SparkSession
+
+import tessera
+
+_shipped: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send the package to all workers as a Python file, once per application."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        source = os.path.dirname(os.path.dirname(os.path.abspath(tessera.__file__)))
+        archive = os.path.join(tempfile.mkdtemp(prefix="tessera-code-"), "tessera-code")
+        context.addPyFile(shutil.make_archive(archive, "zip", source, "tessera"))
+        _shipped.add(context.applicationId)

@@ -35,7 +35,7 @@ PATH_SCHEMA = "node long, path long, doc_id long, start int, windows int"
 WINDOW_SCHEMA = "hash long, doc_id long, start int"
 
 
-def _paths(values: np.ndarray, first: np.ndarray, window: int, node: int):
+def compacted_paths(values: np.ndarray, first: np.ndarray, window: int, node: int):
     """Compacted paths: (text number, start in the text, windows, node hash, path hash)."""
     n = len(values) - window + 1
     if n <= 0:
@@ -63,7 +63,7 @@ def _path_batches(window: int, node: int):
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
                 begin, end, first = word_bounds(data, offsets)
-                found = _paths(word_hashes(data, begin, end), first, window, node)
+                found = compacted_paths(word_hashes(data, begin, end), first, window, node)
                 if found is None:
                     continue
                 text, start, windows, nodes, paths = found
@@ -129,7 +129,7 @@ def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["doc_id", "n_words", "n_removed", "kept_text", *rows.schema.names[3:]])
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 20, node_words: int = 6,
+def remove_repeated_passages(documents: DataFrame, window: int = 20, node_words: int = 5,
                              keep: tuple[str, ...] = ()) -> DataFrame:
     """Per document: ``doc_id, n_words, n_removed, kept_text``.
 
@@ -147,7 +147,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, node_words:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     paths = texts.where("doc_id is not null").mapInArrow(_path_batches(window, node_words), PATH_SCHEMA)
-    repeated = paths.groupBy("node").count().where("count > 1").select("node")
+    # Counts are stored first: joins between two plain exchanges can be split where a node is frequent.
+    repeated = write_table(paths.groupBy("node").count().where("count > 1").select("node"),
+                           output_dir(spark, "repeated-nodes"))
     paths = write_table(paths.join(repeated, "node"), output_dir(spark, "repeated-paths"))
     place = F.struct("doc_id", "start")
     firsts = write_table(
@@ -161,7 +163,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, node_words:
              .where(place > F.struct(F.col("first_doc").alias("doc_id"), F.col("first_start").alias("start")))
              .select("doc_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end")))
 
-    branching = firsts.groupBy("node").count().where("count > 1").select("node")
+    branching = write_table(firsts.groupBy("node").count().where("count > 1").select("node"),
+                            output_dir(spark, "branching-nodes"))
     unclear = (firsts.join(branching, "node").select("first.*").groupBy("doc_id")
                .agg(F.collect_list(F.struct("start", "windows")).alias("paths")))
     windows = texts.join(unclear, "doc_id").mapInArrow(_window_batches(window), WINDOW_SCHEMA)
