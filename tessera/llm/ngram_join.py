@@ -8,10 +8,14 @@ prefixes are made of rare ones.
    so copies and close copies are looked up once.
 2. Groups meet at the n-grams of their prefixes.  N-grams of one group only,
    and group rows whose size and position rule out every partner, are dropped.
-3. Groups are expanded to their distinct sets, and pairs of sets are verified
-   exactly.  The most typical set of each n-gram is compared with all others
-   first.  Sets that this already connects need no further comparison; only
-   pairs that are still in different components are verified after that.
+3. Groups are expanded to their distinct sets.  The most typical set of each
+   n-gram is compared with all others first.  Sets that this already connects
+   need no further comparison; only pairs that are still in different
+   components are compared after that.
+
+This is done twice: with outlines of the sets, a count per hash bucket that can
+only overrate what two sets share, and then, inside the components this gives,
+with the full sets.  So full sets are read for few documents.
 
 No pair is lost for the components: each is either verified or already
 connected through verified links.
@@ -87,11 +91,34 @@ def _described(n: int, percent: int, frequent, rows_of: Callable):
     return run
 
 
+def outline(grams: np.ndarray) -> bytes:
+    """How many n-grams of a set fall in each of about one eighth as many hash buckets."""
+    buckets = 1 << max(4, len(grams).bit_length() - 3)
+    return np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype("<u4").tobytes()
+
+
+def _possible(percent: int):
+    """Drop pairs whose outlines prove that the sets have too little in common."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+                size = int(a.sum()) + int(b.sum())
+                while len(a) != len(b):                     # halve the finer outline
+                    a, b = (a, b) if len(a) > len(b) else (b, a)
+                    a = a.reshape(2, -1).sum(axis=0)
+                keep.append(int(np.minimum(a, b).sum()) * (100 + percent) >= size * percent)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def _document_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray) -> pa.RecordBatch:
     keys = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
     return pa.RecordBatch.from_arrays(
         [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(keys.view(np.int64)),
-         pa.array(groups.view(np.int64))], ["doc_id", "n_shingles", "set", "group"])
+         pa.array(groups.view(np.int64)), pa.array([outline(s) for s in sets], pa.binary())],
+        ["doc_id", "n_shingles", "set", "group", "outline"])
 
 
 def _prefix_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray) -> pa.RecordBatch:
@@ -137,9 +164,10 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     known = (table[0][by_gram], table[1][by_gram]) if len(by_gram) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
     frequent = spark.sparkContext.broadcast(known)
 
-    described = write_table(texts.mapInArrow(_described(n, percent, frequent, _document_rows),
-                                             "doc_id long, n_shingles long, set long, group long"),
+    every = write_table(texts.mapInArrow(_described(n, percent, frequent, _document_rows),
+                                             "doc_id long, n_shingles long, set long, group long, outline binary"),
                             output_dir(spark, "ngram-sets"))
+    described = every.drop("outline")
     prefixes = texts.mapInArrow(_described(n, percent, frequent, _prefix_rows),
                                 "gram long, group long, size int, place int")
     members = described.where("n_shingles > 0").select("group", "set").distinct()
@@ -153,43 +181,54 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
         return (left * (100 + percent) >= (size + other) * percent)
 
     smallest = F.greatest("least", F.ceil(F.col("size") * percent / 100))
-    typical = rows.groupBy("gram").agg(
-        F.min(F.struct("place", "size", "set")).alias("hub"), F.min("size").alias("least"),
-        F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high").drop("low", "high")
-    rows = write_table(rows.join(typical, "gram").where(reachable(F.col("size"), F.col("place"), smallest)),
+    bounds = rows.groupBy("gram").agg(F.min("size").alias("least"), F.min("set").alias("low"),
+                                      F.max("set").alias("high")).where("low <> high").drop("low", "high")
+    rows = write_table(rows.join(bounds, "gram").where(reachable(F.col("size"), F.col("place"), smallest)).drop("least"),
                        output_dir(spark, "ngram-candidates"))
 
-    needed = (described.join(rows.select("set").distinct(), "set")
-              .groupBy("set").agg(F.min("doc_id").alias("doc_id")))
+    def pair(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    def connected(rows: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Components of the sets that meet at an n-gram and are ``similar``."""
+        typical = rows.groupBy("gram").agg(F.min(F.struct("place", "size", "set")).alias("hub"))
+        tried = write_table(rows.join(typical, "gram").where(F.col("set") != F.col("hub.set")).where(
+            reachable(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")))
+            .select(*pair("set", "hub.set")).distinct(), output_dir(spark, "ngram-hub-pairs"))
+        links = write_table(similar(tried), output_dir(spark, "ngram-links"))
+        found = components(links)
+        labelled = (rows.join(found.withColumnRenamed("node", "set"), "set", "left")
+                    .withColumn("component", F.coalesce("component", "set")))
+        mixed = (labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low <> high").select("gram"))
+        still_open = write_table(labelled.join(mixed, "gram"), output_dir(spark, "ngram-open"))
+        left, right = (still_open.select("gram", *[F.col(c).alias(f"{c}_{side}")
+                                                   for c in ("set", "size", "place", "component")]) for side in "ab")
+        rest = (left.join(right, "gram").where("component_a < component_b")
+                .where(reachable(F.col("size_a"), F.col("place_a"), F.col("size_b"), F.col("place_b")))
+                .select(*pair("set_a", "set_b")).distinct().join(tried, ["a", "b"], "left_anti"))
+        return components(links.union(similar(rest)))
+
+    outlines = write_table(every.join(rows.select("set").distinct(), "set").select("set", "outline")
+                           .dropDuplicates(["set"]), output_dir(spark, "ngram-outlines"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(outlines.toDF("a", "outline_a"), "a").join(outlines.toDF("b", "outline_b"), "b")
+                .select("a", "b", "outline_a", "outline_b").mapInArrow(_possible(percent), "a long, b long"))
+
+    possible = write_table(connected(rows, alike).toDF("set", "possible"), output_dir(spark, "ngram-possible"))
+    needed = described.join(possible, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     sets = write_table(texts.join(needed, "doc_id").select("set", "text")
                        .mapInArrow(_set_batches(n), "set long, grams array<long>"), output_dir(spark, "ngram-texts"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b"))
+        both = (alike(pairs).join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b"))
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         union = F.size("grams_a") + F.size("grams_b") - common
         return both.where(common * 100 >= union * percent).select("a", "b")
 
-    def pair(a: str, b: str) -> list[Column]:
-        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-    tried = write_table(rows.where(F.col("set") != F.col("hub.set")).where(
-        reachable(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")))
-        .select(*pair("set", "hub.set")).distinct(), output_dir(spark, "ngram-hub-pairs"))
-    links = write_table(verified(tried), output_dir(spark, "ngram-links"))
-    found = components(links)
-
-    labelled = (rows.select("gram", "set", "size", "place").join(found.withColumnRenamed("node", "set"), "set", "left")
-                .withColumn("component", F.coalesce("component", "set")))
-    mixed = (labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("gram"))
-    open_rows = write_table(labelled.join(mixed, "gram"), output_dir(spark, "ngram-open"))
-    left, right = (open_rows.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "size", "place", "component")])
-                   for side in "ab")
-    rest = (left.join(right, "gram").where("component_a < component_b")
-            .where(reachable(F.col("size_a"), F.col("place_a"), F.col("size_b"), F.col("place_b")))
-            .select(*pair("set_a", "set_b")).distinct().join(tried, ["a", "b"], "left_anti"))
-    found = components(links.union(verified(rest)))
+    inside = rows.join(possible, "set").withColumn("gram", F.xxhash64("gram", "possible")).drop("possible")
+    found = connected(inside, verified)
 
     labels = (described.join(found.withColumnRenamed("node", "set"), "set", "left")
               .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set"))))
