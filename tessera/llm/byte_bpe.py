@@ -28,7 +28,7 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: Encoded pieces kept by a process before it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 _classes: list[np.ndarray] = []
 
 

@@ -19,6 +19,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tessera.llm.hashing import text_chunks
+
 #: Discount taken from every positive count.
 DISCOUNT = 0.75
 ORDER = 4
@@ -58,18 +60,6 @@ def character_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return codes, text
 
 
-def _groups(texts: list, limit: int = 1 << 20) -> Iterator[slice]:
-    """Runs of texts of about ``limit`` characters."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= limit:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sequence counts per language, added up over about a million entries at a time."""
     held: dict[str, list] = {}
@@ -85,16 +75,16 @@ def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.clear()
 
     for batch in batches:
-        frame = batch.to_pandas()
-        for lang, rows in frame.groupby("lang"):
-            texts = rows["text"].tolist()
-            for part in _groups(texts):
-                codes, counts = np.unique(character_codes(texts[part])[0], return_counts=True)
+        for rows, _, _ in text_chunks(batch):
+            langs, texts = rows.column(0).to_pylist(), rows.column(1).to_pylist()
+            for lang in set(langs):
+                own = [text for text, known in zip(texts, langs) if known == lang]
+                codes, counts = np.unique(character_codes(own)[0], return_counts=True)
                 held.setdefault(lang, []).append((codes, counts))
                 entries += len(codes)
-        if entries > 1_000_000:
-            yield from flush()
-            entries = 0
+            if entries > 1_000_000:
+                yield from flush()
+                entries = 0
     yield from flush()
 
 
@@ -206,8 +196,8 @@ def fit_language_model(documents: DataFrame, least_share: float = 1e-6,
               .groupBy("known").agg(F.avg("cross_entropy").alias("mean"),
                                     F.coalesce(F.stddev_pop("cross_entropy"), F.lit(0.0)).alias("sd")).collect())
     for row in spread:
-        # Six deviations, and never tighter than half a nat above the usual text.
-        model.limits[model.languages.index(row["known"])] = row["mean"] + max(6 * row["sd"], 0.5)
+        # Six deviations, and never tighter than one nat above the usual text.
+        model.limits[model.languages.index(row["known"])] = row["mean"] + max(6 * row["sd"], 1.0)
     return model
 
 
@@ -222,25 +212,27 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kind = "struct<lang_pred:string,score:double,cross_entropy:double,accepted:boolean>"
 
-    @F.pandas_udf(kind)
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        m, values, out = shared.value, texts.tolist(), []
-        for part in _groups(values):
-            entropy, size = m.entropies(values[part])
-            if not m.languages:
-                out.append(pd.DataFrame({"lang_pred": "und", "score": 0.0, "cross_entropy": np.nan, "accepted": size > 0}))
-                continue
+    def identified(m: LanguageModel, texts: list[str | None]) -> pa.Array:
+        entropy, size = m.entropies(texts)
+        known = size > 0
+        if m.languages:
             best = entropy.argmin(axis=1)
             low = entropy[np.arange(len(best)), best]
             odds = np.exp(-(entropy - low[:, None]) * np.minimum(size, 20)[:, None])
-            known = size > 0
-            out.append(pd.DataFrame({
-                "lang_pred": np.where(known, np.array(m.languages, object)[best], "und"),
-                "score": np.where(known, 1 / odds.sum(axis=1), 0.0),
-                "cross_entropy": np.where(known, low, np.nan),
-                "accepted": known & (low <= m.limits[best])}))
-        return pd.concat(out) if out else pd.DataFrame(
-            columns=["lang_pred", "score", "cross_entropy", "accepted"])
+            found = (np.where(known, np.array(m.languages, object)[best], "und"),
+                     np.where(known, 1 / odds.sum(axis=1), 0.0), known & (low <= m.limits[best]))
+        else:
+            low, found = np.zeros(len(texts)), (np.array(["und"] * len(texts), object), np.zeros(len(texts)), known)
+            known = np.zeros(len(texts), bool)
+        return pa.StructArray.from_arrays(
+            [pa.array(found[0], pa.string()), pa.array(found[1]), pa.array(low, mask=~known), pa.array(found[2])],
+            ["lang_pred", "score", "cross_entropy", "accepted"])
+
+    @F.arrow_udf(kind)
+    def identify(texts: pa.Array) -> pa.Array:
+        parts = [identified(shared.value, rows.column(0).to_pylist())
+                 for rows, _, _ in text_chunks(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        return pa.concat_arrays(parts) if parts else identified(shared.value, [])
 
     names = ["lang_pred", "score", "cross_entropy", "accepted"]
     kept = [c for c in documents.columns if c not in [*names, "_language"]]

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Cyrillic and Greek letters that look like Latin ones, and the letters they imitate.
@@ -80,8 +81,8 @@ class ToxicLexicon:
         total = sum(weight for _, weight in self._automaton.iter(folded))
         return total / max(folded.count(" ") - 1, 1) ** 0.5 if total > 0 else 0.0
 
-    def scores(self, texts: pd.Series) -> np.ndarray:
-        evidence = np.array([self.evidence(t or "") for t in texts.tolist()], float)
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        evidence = np.fromiter((self.evidence(t or "") for t in texts), float)
         return 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * np.log1p(10 * evidence))))
 
 
@@ -160,8 +161,8 @@ def with_toxicity(documents: DataFrame, lexicon: ToxicLexicon) -> DataFrame:
     """Add ``toxicity`` (0 to 1) to every row; null and empty texts score like texts without a match."""
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.scores(texts))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(text.as_py() for text in texts))
 
     return documents.withColumn("toxicity", score(F.col("text")))
