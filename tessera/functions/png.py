@@ -163,3 +163,8 @@ def decode_images_udf(content: pd.Series, crop: pd.Series) -> pd.DataFrame:
     """Arrow-batched ``decode_record`` over a column of image bytes."""
     size = int(crop.iloc[0]) if len(crop) else 0
     return pd.DataFrame([decode_record(c, size) for c in content], columns=DECODED.names)
+
+
+# The optimizer copies a deterministic function into every filter on its result,
+# and would parse each file once per copy.
+decode_images_udf = decode_images_udf.asNondeterministic()

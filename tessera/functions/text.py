@@ -27,7 +27,9 @@ DIGITS_PATTERN = r"^[0-9]+$"
 # or a run of non-commas, each introduced by a comma.  Lines are matched with
 # one comma put in front, so the first field is introduced the same way and
 # no match is ever empty (an empty match would make the search skip a field).
-CSV_FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# The quantifiers never give back what they took, so a line of any length needs
+# no stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -62,8 +64,9 @@ def parse_int_truncating(c: Column | str) -> Column:
     so ``'12.0'`` gives 12 and ``'NaN'`` gives null.
     """
     text = trim_whitespace(c)
-    return F.when(text.rlike(DECIMAL_PATTERN),
-                  text.try_cast("decimal(38,10)").try_cast("int"))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    whole = F.concat(sign, F.lit("0"), F.regexp_extract(text, r"^[+-]?([0-9]*)", 1))
+    return F.when(text.rlike(DECIMAL_PATTERN), whole.try_cast("int"))
 
 
 def parse_int_strict(c: Column | str) -> Column:
@@ -100,18 +103,11 @@ def csv_tokens(c: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(CSV_FIELD_PATTERN), 1)
 
 
-# Trailing empty fields of a line: commas each followed by nothing or by an
-# empty quoted field, up to the end of the text.
-TRAILING_EMPTY_PATTERN = r'((?:,(?:"")?)*)$'
-
-
-def csv_field_count(text: Column | str, tokens: Column) -> Column:
-    """Number of fields once trailing empty fields are dropped."""
-    trail = F.regexp_extract(_col(text), TRAILING_EMPTY_PATTERN, 1)
-    dropped = F.length(trail) - F.length(F.replace(trail, F.lit(","), F.lit("")))
-    first_empty = F.get(tokens, 0).isin("", '""')
-    n = F.size(tokens) - dropped
-    return F.when((n == 1) & first_empty, F.lit(0)).otherwise(n)
+def csv_field_count(tokens: Column) -> Column:
+    """Number of fields of a token array once trailing empty fields are dropped."""
+    filled = F.transform(F.reverse(tokens), lambda t: ~t.isin("", '""'))
+    last = F.array_position(filled, True)
+    return F.when(last == 0, F.lit(0)).otherwise(F.size(tokens) - last + 1).cast("int")
 
 
 def unquote(f: Column) -> Column:

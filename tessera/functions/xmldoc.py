@@ -76,3 +76,8 @@ def parse_paper(content: str | None) -> dict:
 def parse_papers_udf(content: pd.Series) -> pd.DataFrame:
     """Arrow-batched ``parse_paper`` over a column of XML documents."""
     return pd.DataFrame([parse_paper(c) for c in content], columns=PAPER.names)
+
+
+# The optimizer copies a deterministic function into every filter on its result,
+# and would parse each file once per copy.
+parse_papers_udf = parse_papers_udf.asNondeterministic()

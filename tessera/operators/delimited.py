@@ -30,7 +30,7 @@ def parse_delimited(lines: DataFrame, fields: Sequence[tuple[str, Callable[[Colu
             raise ValueError("quoted splitting reads comma-separated lines")
         staged = (lines.select(*keep, text.alias("_text"))
                   .select("*", computed_once(csv_tokens("_text")).alias("_tok")))
-        count = csv_field_count("_text", F.col("_tok"))
+        count = csv_field_count(F.col("_tok"))
 
         def raw(i: int) -> Column:
             return csv_field(F.col("_tok"), i)

@@ -52,6 +52,12 @@ def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns(fills)
 
 
+def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Replace nulls in each named column by its value, cast to the column's type."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(types[c])) for c, v in values.items()}) if values else df
+
+
 def sample_pools(df: DataFrame, cell_key: str, columns: Sequence[str], size: int = 10,
                  seed: int = 0) -> DataFrame:
     """A uniform sample without replacement of each column's observed cells.

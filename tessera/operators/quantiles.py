@@ -149,19 +149,21 @@ def _positional_quantiles(spark, base, long_df, probs, names, key, keys, max_exa
     return spark.createDataFrame(out, schema)
 
 
-def approx_quantiles(long_df: DataFrame, probs: Sequence[float] = (0.25, 0.75),
-                     names: Sequence[str] = ("q1", "q3"), key: str = "column",
-                     value: str = "value", rank_error: float = 0.01) -> DataFrame:
-    """Approximate positional quantiles of ``value`` per ``key`` in one pass.
-
-    The sketch's rank error is at most n / accuracy; the accuracy is chosen
-    ten times finer than ``rank_error`` so the returned values (which always
-    occur in the data) lie well within ``rank_error * n`` positions of the
-    exact ones.  ``n`` is the exact count.
+def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.75),
+                     names: Sequence[str] = ("q1", "q3"), rank_error: float = 0.01) -> DataFrame:
+    """Approximate positional quantiles: one row ``column, n, <names>`` per column.
+
+    All columns share one global aggregate, so an empty table gives its rows
+    too, with ``n`` 0.  The sketch's rank error is at most n / accuracy; the
+    accuracy is ten times finer than ``rank_error``, so the returned values
+    (which always occur in the data) lie well within ``rank_error * n``
+    positions of the exact ones.
     """
     accuracy = int(math.ceil(10.0 / rank_error))
-    v = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
-    agg = (long_df.select(F.col(key), v.alias("_v"))
-           .groupBy(key)
-           .agg(F.count("_v").alias("n"), F.percentile_approx("_v", list(probs), accuracy).alias("_q")))
-    return agg.select(key, "n", *[F.get(F.col("_q"), i).alias(nm) for i, nm in enumerate(names)])
+    stats = []
+    for c in columns:
+        v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        stats.append(F.struct(F.lit(c).alias("column"), F.count(v).alias("n"),
+                              F.percentile_approx(v, list(probs), accuracy).alias("q")))
+    rows = df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+    return rows.select("column", "n", *[F.get(F.col("q"), i).alias(nm) for i, nm in enumerate(names)])

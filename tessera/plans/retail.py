@@ -29,7 +29,7 @@ from tessera.operators.outliers import fences, outside, zscores
 from tessera.operators.quarantine import quarantine
 from tessera.operators.quantiles import approx_quantiles
 from tessera.operators.schema import cast_columns, check_schema
-from tessera.operators.stats import column_profile, melt
+from tessera.operators.stats import column_profile
 from tessera.plans import sql_text as sql
 from tessera.session import output_dir, write_table
 from tessera.sources.tables import read_table
@@ -203,8 +203,7 @@ def retail_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_price_quartiles_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
     """Approximate first and third quartiles of unit price, in one pass."""
-    long = melt(typed_rows(spark, data_dir), ["UnitPrice"], drop_nulls=False)
-    return approx_quantiles(long, rank_error=rank_error).select("n", "q1", "q3")
+    return approx_quantiles(typed_rows(spark, data_dir), ["UnitPrice"], rank_error=rank_error).select("n", "q1", "q3")
 
 
 # --------------------------------------------------------------- retail_lines

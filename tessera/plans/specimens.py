@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from tessera.functions.text import parse_digits, parse_float
-from tessera.operators.missing import (drop_incomplete as keep_complete, impute_mean, impute_random,
+from tessera.operators.missing import (fill_constant, drop_incomplete as keep_complete, impute_mean, impute_random,
                                        missing_row_report as row_report, pools_as_dict, sample_pools)
 from tessera.operators.ordering import with_global_position
 from tessera.operators.outliers import fences, long_outliers, outside, zscores
@@ -58,14 +58,22 @@ CELL = "_cell"
 
 
 def typed_specimens_with_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed survey plus ``_cell``, a key of each stored row.
+    """The typed survey plus ``_cell``, a key of each row.
 
-    The key hashes the row's file and position in it, so repeated records
-    are separate cells and the key does not depend on partitioning.
+    The key hashes the row's values and the number of the copy among equal
+    rows.  Repeated records are separate cells, and the key is the same
+    however the table is stored or partitioned.
     """
     raw = read_table(spark, data_dir, "specimens")
-    cell = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    return type_specimens(raw.select("*", cell.alias(CELL)), keep=(CELL,))
+    columns = raw.columns
+    # Copies are numbered in steps of a thousand, so no array grows with them.
+    step = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / 1000)))
+    copies = (raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*columns, "_n", step.alias("_step"))
+              .select(*columns, F.explode(F.sequence(
+                  F.col("_step") * 1000, F.least(F.col("_n"), (F.col("_step") + 1) * 1000) - 1)).alias("_copy")))
+    cell = F.xxhash64(*columns, "_copy")
+    return type_specimens(copies.select(*columns, cell.alias(CELL)), keep=(CELL,))
 
 
 def specimens_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +100,14 @@ def specimen_sex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("Sex").agg(F.count(F.lit(1)).alias("records")))
 
 
+def specimen_length_stats_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length statistics per raw Sex code; null is a group of its own."""
+    v = F.col("Length").cast("double")
+    return typed_specimens(spark, data_dir).groupBy("Sex").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("stdev"),
+        F.var_pop(v).alias("variance"), F.min(v).alias("min"), F.max(v).alias("max"))
+
+
 def missing_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records before and after dropping those with any gap."""
     return row_report(typed_specimens(spark, data_dir))
@@ -108,6 +124,17 @@ def mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(filled, output_dir(spark, "specimens_mean_filled"))
 
 
+def constant_imputation(spark: SparkSession, data_dir: str,
+                        values: dict[str, object] | None = None) -> DataFrame:
+    """Fill the gaps of named columns with given values and write the filled table.
+
+    By default every numeric column is filled with 0.
+    """
+    filled = fill_constant(typed_specimens(spark, data_dir),
+                           dict.fromkeys(NUMERIC, 0) if values is None else values)
+    return write_table(filled, output_dir(spark, "specimens_constant_filled"))
+
+
 def specimen_sample_pools(spark: SparkSession, data_dir: str, seed: int = 0, n: int = 10) -> DataFrame:
     """A seeded uniform sample of n observed cells per numeric column."""
     return sample_pools(typed_specimens_with_cells(spark, data_dir), CELL, NUMERIC, n, seed)
@@ -181,8 +208,7 @@ def specimen_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specimen_quartiles_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
     """Approximate quartiles of every numeric column, one pass."""
-    long = melt(typed_specimens(spark, data_dir), NUMERIC, drop_nulls=False)
-    return approx_quantiles(long, rank_error=rank_error)
+    return approx_quantiles(typed_specimens(spark, data_dir), NUMERIC, rank_error=rank_error)
 
 
 def specimen_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def test_approx_quantiles_within_rank_bound(spark):
     rng = random.Random(3)
     values = [float(rng.randint(0, 10_000)) for _ in range(20_000)]
     df = _long(spark, [("x", v) for v in values], 6)
-    row = approx_quantiles(df, rank_error=0.01).collect()[0]
+    row = approx_quantiles(df, ["value"], rank_error=0.01).collect()[0]
     xs = sorted(values)
     n = len(xs)
     for p, q in ((0.25, row["q1"]), (0.75, row["q3"])):
@@ -62,10 +62,10 @@ def test_approx_quantiles_within_rank_bound(spark):
     assert row["n"] == n
 
 
-def test_approx_quantiles_empty_column(spark):
-    df = spark.createDataFrame([("x", None)], "column string, value double")
-    row = approx_quantiles(df).where(F.col("column") == "x").collect()[0]
-    assert row["n"] == 0 and row["q1"] is None and row["q3"] is None
+def test_approx_quantiles_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "x double, y int")
+    rows = approx_quantiles(df, ["x", "y"]).collect()
+    assert [tuple(r) for r in rows] == [("x", 0, None, None), ("y", 0, None, None)]
 
 
 def test_property_positional_quantiles_equal_sorted_positions(spark):

@@ -2,6 +2,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from tessera.functions import text
 from tessera.functions.dates import day_first_is_valid, day_first_lenient, day_first_strict
 from tessera.functions.text import (csv_fields, parse_digits, parse_float, parse_int_strict,
                                     parse_int_truncating, strip_trailing_cr, trim_control)
@@ -180,3 +181,16 @@ def test_property_lenient_dates_match_calendar_arithmetic(spark):
                 assert value == want, (text, value, want)
 
     check()
+
+
+def test_very_long_lines_do_not_overflow(spark):
+    lines = ["x" + "," * 100_000, 'a,"' + '""' * 100_000 + '",b']
+    rows = spark.createDataFrame([(x,) for x in lines], "v string").select(
+        F.size(text.csv_tokens("v")).alias("n"), text.csv_field_count(text.csv_tokens("v")).alias("k")).collect()
+    assert [tuple(r) for r in rows] == [(100_001, 1), (3, 3)]
+
+
+def test_integers_truncate_without_rounding(spark):
+    cases = {"0.99999999999": 0, "-2.9999999999999": -2, ".5": 0, "+12.0": 12, "-0": 0, "007": 7, "2147483648": None}
+    df = spark.createDataFrame(list(cases.items()), "v string, want int")
+    assert df.where(~text.parse_int_truncating("v").eqNullSafe(F.col("want"))).collect() == []
