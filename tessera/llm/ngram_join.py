@@ -51,18 +51,23 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray
     return sets
 
 
-def _frequent(n: int, share: float):
-    """N-grams that are in at least ``share`` of a batch's texts, with their count there."""
+def _frequent(n: int, share: float, texts: int = 8192):
+    """N-grams that are in at least ``share`` of some ``texts`` neighbouring texts, with their count there."""
+    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+        grams, count = np.unique(np.concatenate(sets), return_counts=True)
+        kept = count >= max(10, share * len(sets))
+        return pa.RecordBatch.from_arrays([pa.array(grams[kept].view(np.int64)), pa.array(count[kept])], ["gram", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: list[np.ndarray] = []
         for batch in batches:
-            sets = [s for _, data, offsets in text_chunks(batch) for s in ngram_sets(data, offsets, n)]
-            grams = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
-            first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else grams
-            count = np.diff(np.append(first, len(grams))).astype(np.int64)
-            often = count >= max(10, share * len(batch))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[first[often]].view(np.int64)) if len(grams) else pa.array([], pa.int64()),
-                 pa.array(count[often])], ["gram", "n"])
+            for _, data, offsets in text_chunks(batch):
+                sets += ngram_sets(data, offsets, n)
+                if len(sets) >= texts:
+                    yield often(sets)
+                    sets = []
+        if sets:
+            yield often(sets)
     return run
 
 

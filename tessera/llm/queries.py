@@ -12,12 +12,12 @@ from tessera.llm import (
     byte_bpe, language_id, line_dedup, ngram_join, packing, substring_dedup, suffix_dedup, toxicity, vector_dedup,
     vector_search,
 )
-from tessera.llm.shipping import share_package
+from tessera.llm.workers import prepare_workers
 from tessera.sources import read_table
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    share_package(spark)
+    prepare_workers(spark)
     return read_table(spark, sf_dir, name)
 
 

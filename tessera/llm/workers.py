@@ -1,4 +1,4 @@
-"""Making this package importable in Python workers that do not have it installed."""
+"""Preparing Python workers: the package's code, and batches that suit long texts."""
 
 from __future__ import annotations
 
@@ -13,8 +13,15 @@ import tessera
 _shipped: set[str] = set()
 
 
-def share_package(spark: SparkSession) -> None:
-    """Send the package to all workers as a Python file, once per application."""
+#: Rows that go to a worker at once.  Documents are long, so the usual 10,000 take much memory.
+ROWS_PER_BATCH = 1000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to all workers, once per application, and keep the session's batches small."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_PER_BATCH:
+        spark.conf.set(setting, str(ROWS_PER_BATCH))
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         source = os.path.dirname(os.path.dirname(os.path.abspath(tessera.__file__)))
