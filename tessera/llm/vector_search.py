@@ -4,7 +4,7 @@ Every vector is turned by one random rotation and stored as the signs of its
 components, with two correction scalars: its length, and how well the signs
 represent it.  The inner product of a query with the signs, corrected, is an
 unbiased estimate of the true one, with a known spread.  Only vectors whose
-upper bound reaches the lower bound of the k-th best are compared exactly.
+upper bound reaches the k-th best product known so far are compared exactly.
 
 Vectors and queries are packed into blocks of bounded size; every block of
 queries meets every block of codes once, and leaves k rows per query.
@@ -52,10 +52,13 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         estimate = (part @ signs.T) * scale
         bound = np.linalg.norm(part, axis=1)[:, None] * error
         own = query_ids[at:at + 256, None] == ids
-        low = np.where(own, -np.inf, estimate - bound)
-        best = min(k, len(ids)) - 1
-        limit = -np.partition(-low, best, axis=1)[:, best]
-        q, v = np.nonzero((estimate + bound >= limit[:, None]) & ~own)
+        # The exact products of the k best estimates bound the k-th best from below.
+        best = np.argpartition(np.where(own, np.inf, -estimate), min(k, len(ids)) - 1, axis=1)[:, :k]
+        exact = np.einsum("qd,qkd->qk", queries[at:at + 256], vectors[best], optimize=True)
+        limit = np.where(np.take_along_axis(own, best, axis=1), -np.inf, exact).min(axis=1) - 1e-5 * np.abs(exact).max(axis=1)
+        chosen = (estimate + bound >= limit[:, None]) & ~own
+        # Rerank in single precision first, with room for its rounding, and what is left in double.
+        q, v = np.nonzero(chosen & (queries[at:at + 256] @ vectors.T >= limit[:, None]))
         for start in range(0, len(q), 1 << 16):
             a, b = q[start:start + (1 << 16)], v[start:start + (1 << 16)]
             found.append((a + at, b, np.einsum("ij,ij->i", queries[a + at].astype(np.float64), vectors[b].astype(np.float64))))
