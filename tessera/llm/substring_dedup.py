@@ -103,10 +103,10 @@ def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             begin, end, first = word_bounds(data, offsets)
             lists = rows.column(2).fill_null([])
             text = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy(zero_copy_only=False))
-            spans = lists.flatten()
+            spans = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             edge = np.zeros(len(begin) + 1, np.int64)
-            for field, step in ((0, 1), (1, -1)):
-                np.add.at(edge, first[text] + spans.field(field).to_numpy(zero_copy_only=False), step)
+            np.add.at(edge, first[text] + (spans >> 32), 1)
+            np.add.at(edge, first[text] + (spans & 0xFFFFFFFF), -1)
             kept = np.cumsum(edge[:-1]) == 0
             # Copy the kept words, each followed by one space, and cut the last space of a text.
             size = np.where(kept, end - begin + 1, 0)
@@ -134,10 +134,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, node_words:
     """Per document: ``doc_id, n_words, n_removed, kept_text``.
 
     ``documents`` needs ``doc_id`` (long) and ``text``.  The columns named in
-    ``keep`` are returned as well, as ``input_<name>``; others are ignored.  Words are runs of characters other than space and tab to
-    carriage return.  A word is removed when a window of ``window`` words over
-    it also starts earlier: in a document with a smaller ``doc_id``, or
-    earlier in the same one.  ``kept_text`` joins the other words with single
+    ``keep`` are returned as well, as ``input_<name>``; others are ignored.
+    Words are runs of characters other than space and tab to carriage return.
+    A word is removed when a window of ``window`` words over it also starts
+    earlier: in a document with a smaller ``doc_id``, or earlier in the same one.  ``kept_text`` joins the other words with single
     spaces.
 
     A null or empty text has no words.  Rows without ``doc_id`` are returned
@@ -145,8 +145,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, node_words:
     so none of them is a repeat of the other.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    paths = texts.where("doc_id is not null").mapInArrow(_path_batches(window, node_words), PATH_SCHEMA)
+    extra = [F.col(name).alias(f"input_{name}") for name in keep]
+    everything = documents.select("doc_id", "text", *extra)
+    # Without extra columns, the joins with the texts below share one shuffle of them.
+    named = everything.where("doc_id is not null")
+    texts = named.select("doc_id", "text")
+    paths = texts.mapInArrow(_path_batches(window, node_words), PATH_SCHEMA)
     # Counts are stored first: joins between two plain exchanges can be split where a node is frequent.
     repeated = write_table(paths.groupBy("node").count().where("count > 1").select("node"),
                            output_dir(spark, "repeated-nodes"))
@@ -173,11 +177,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, node_words:
     later_windows = (windows.join(earliest, "hash").where(place > F.col("first"))
                      .select("doc_id", "start", (F.col("start") + window).alias("end")))
 
-    spans = (later.union(later_windows).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    extra = [F.col(name).alias(f"input_{name}") for name in keep]
-    result = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra).join(
-        spans, "doc_id", "left").select("doc_id", "text", "spans", *[f"input_{name}" for name in keep])
+    # A span is one number, its start above its end, which takes a quarter of a struct's room in a list.
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    spans = later.union(later_windows).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    unnamed = everything.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<bigint>"))
+    result = named.join(spans, "doc_id", "left").unionByName(unnamed).select(
+        "doc_id", "text", "spans", *[f"input_{name}" for name in keep])
     types = "".join(f", input_{name} {documents.schema[name].dataType.simpleString()}" for name in keep)
     return result.mapInArrow(
         _kept_batches, f"doc_id long, n_words long, n_removed long, kept_text string{types}")
