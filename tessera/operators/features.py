@@ -17,12 +17,11 @@ deviations and the leading eigenvectors of the standardised covariance.
 
 The fitted ``ScaledPCAModel`` projects rows in Arrow batches (NumPy on
 zero-copy views of the batch) and is saved as
-a one-row Parquet table, so a later job can apply it without refitting.
+a row of a Parquet table, so a later job can apply it without refitting.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from dataclasses import dataclass
 
@@ -39,8 +38,6 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 # are all the workers need).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_PER_GRAM_TASK = 50_000
-
 MODEL_SCHEMA = StructType([
     StructField("mean", ArrayType(DoubleType())),
     StructField("std", ArrayType(DoubleType())),
@@ -112,12 +109,12 @@ def _gram(df: DataFrame, column: str, stats: ScalerStats) -> np.ndarray:
     """Sum over rows of z z^T, z the standardised features, across tasks.
 
     Each task standardises its rows and multiplies them into one d x d
-    partial product with NumPy; the partial products are summed by row index
-    and the d x d total is fetched as Arrow data.
+    partial product with NumPy.  The product is symmetric, so only its upper
+    triangle is summed by row index and fetched as Arrow data.
     """
     width = len(stats.mean)
     mean, std = stats.mean, stats.std
-    tasks = max(1, min(df.rdd.getNumPartitions(), math.ceil(stats.rows / ROWS_PER_GRAM_TASK)))
+    upper = np.triu_indices(width)
     schema = StructType([StructField("i", IntegerType()), StructField("row", ArrayType(DoubleType()))])
 
     def partial(batches):
@@ -129,23 +126,18 @@ def _gram(df: DataFrame, column: str, stats: ScalerStats) -> np.ndarray:
                 acc += z.T @ z
                 seen = True
         if seen:
+            ends = np.concatenate([[0], np.cumsum(np.arange(width, 0, -1))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(width, dtype=np.int32)), from_matrix(acc)], names=["i", "row"])
-
-    partials = df.select(column).coalesce(tasks).mapInArrow(partial, schema)
-    if tasks == 1:
-        # One task already produced the whole sum.
-        summed = partials.select("i", F.col("row").alias("s"))
-    else:
-        summed = (partials.groupBy("i")
-                  .agg(Summarizer.sum(array_to_vector(F.col("row"))).alias("s"))
-                  .select("i", vector_to_array("s").alias("s")))
-    table = summed.toArrow()
+                [pa.array(np.arange(width, dtype=np.int32)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(acc[np.triu_indices(width)]))], names=["i", "row"])
+
+    summed = (df.select(column).mapInArrow(partial, schema).groupBy("i")
+              .agg(Summarizer.sum(array_to_vector(F.col("row"))).alias("s"))
+              .select("i", vector_to_array("s").alias("s")))
+    rows = summed.toArrow().sort_by("i").column("s").combine_chunks()
     out = np.zeros((width, width))
-    rows_sum = table.column("s").combine_chunks()
-    flat = rows_sum.flatten().to_numpy(zero_copy_only=False)
-    out[table.column("i").to_numpy()] = flat.reshape(len(rows_sum), width)
-    return out
+    out[upper] = rows.flatten().to_numpy(zero_copy_only=False)
+    return out + np.triu(out, 1).T
 
 
 def top_eigenpairs(cov: np.ndarray, k: int, tol: float = 1e-10, max_iter: int = 500,
@@ -162,10 +154,6 @@ def top_eigenpairs(cov: np.ndarray, k: int, tol: float = 1e-10, max_iter: int =
     width = cov.shape[0]
     k = min(k, width)
     block = min(width, 4 * k + 20)
-    if block >= width // 2:
-        values, vectors = np.linalg.eigh(cov)
-        order = np.argsort(values)[::-1][:k]
-        return values[order], vectors[:, order]
     rng = np.random.default_rng(seed)
     basis, _ = np.linalg.qr(cov @ rng.standard_normal((width, block)))
     for _ in range(max_iter):
@@ -217,13 +205,16 @@ class ScaledPCAModel:
         return _project(features)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Add the model to the table at ``path``; earlier ones stay."""
         row = (self.mean.tolist(), self.std.tolist(), self.variance.tolist(),
                [c.tolist() for c in self.components], int(self.rows))
-        spark.createDataFrame([row], MODEL_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
+        spark.createDataFrame([row], MODEL_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ScaledPCAModel":
-        r = spark.read.schema(MODEL_SCHEMA).parquet(path).collect()[0]
+        """The model saved last at ``path``."""
+        saved = spark.read.schema(MODEL_SCHEMA).parquet(path)
+        r = saved.orderBy(F.col("_metadata.file_modification_time").desc()).first()
         return cls(np.asarray(r["mean"]), np.asarray(r["std"]), np.asarray(r["variance"]),
                    np.asarray(r["components"]).reshape(len(r["variance"]), len(r["mean"])), r["rows"])
 

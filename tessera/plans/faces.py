@@ -10,6 +10,9 @@ window, row by row: a crop, not a resize.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from tessera.functions.png import decode_images_udf
 from tessera.operators.features import ScaledPCAModel, fit_scaled_pca, fit_scaler, scale_column
 from tessera.operators.ordering import with_global_position
 from tessera.operators.quarantine import quarantine
-from tessera.session import output_dir
+from tessera.session import checkpoint_root, output_dir, write_table
 from tessera.sources.tables import read_table
 
 CROP = 50
@@ -98,13 +101,21 @@ def face_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_dictionary(file_names(read_table(spark, data_dir, "face_images")))
 
 
-def _with_label_ids(usable_images: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Attach label ids.  The join is left to the planner: adaptive execution
-    broadcasts the dictionary when its measured size is small and shuffles
-    otherwise."""
-    return (usable_images.join(dictionary, "label")
-            .select("path", "label", F.col("label_id").cast("double").alias("label_id"),
-                    F.col("window").alias("features")))
+def _with_label_ids(vectors: DataFrame, names: DataFrame) -> DataFrame:
+    """Attach the ids of the labels in ``names``.
+
+    The dictionary is stored first, so the planner knows its size and
+    broadcasts it, not the vectors, as long as it is small.
+    """
+    spark = vectors.sparkSession
+    dictionary = write_table(label_dictionary(names), output_dir(spark, "face_labels"))
+    return (vectors.join(dictionary, "label")
+            .select("path", "label", F.col("label_id").cast("double").alias("label_id"), "features"))
+
+
+def pixel_vectors(d: DataFrame) -> DataFrame:
+    """``path, label, features`` of the decoded images that pass every check."""
+    return usable(d).select("path", "label", F.col("window").alias("features"))
 
 
 def labeled_vectors(images: DataFrame, crop: int = CROP) -> DataFrame:
@@ -113,8 +124,7 @@ def labeled_vectors(images: DataFrame, crop: int = CROP) -> DataFrame:
     The dictionary is built from file names alone, so it never reads image
     bytes.
     """
-    dictionary = label_dictionary(file_names(images))
-    return _with_label_ids(usable(decoded(images, crop)), dictionary)
+    return _with_label_ids(pixel_vectors(decoded(images, crop)), file_names(images))
 
 
 def vectors_from_windows(windows: DataFrame, crop: int = CROP) -> tuple[DataFrame, DataFrame]:
@@ -127,57 +137,61 @@ def vectors_from_windows(windows: DataFrame, crop: int = CROP) -> tuple[DataFram
     """
     named = (windows.withColumn("file_name", file_name(F.col("path")))
              .withColumn("label", label_of(F.col("file_name"))))
-    dictionary = label_dictionary(named.select("file_name", "label"))
     rejects = named.select("path", reject_reason(crop).alias("reason")).where(F.col("reason").isNotNull())
-    return _with_label_ids(usable(named), dictionary), rejects
+    return _with_label_ids(pixel_vectors(named), named.select("file_name", "label")), rejects
 
 
-def _stored_vectors(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
+def _stored_vectors(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Decode every image once, writing usable and rejected images apart in
-    one pass, and return the labelled vectors read from the stored copy."""
-    out = output_dir(spark, job)
+    one pass; returns ``path, label, features`` read from the stored copy."""
     images = read_table(spark, data_dir, "face_images")
-    dictionary = label_dictionary(file_names(images))
-    accepted, _ = quarantine(decoded(images), reject_reason(), f"{out}/decoded")
-    return _with_label_ids(accepted, dictionary), out
+    accepted, _ = quarantine(decoded(images), reject_reason(), output_dir(spark, job))
+    return accepted.select("path", "label", F.col("window").alias("features"))
 
 
 def face_labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable images as labelled 2,500-value pixel vectors; rejects written apart."""
-    stored, _ = _stored_vectors(spark, data_dir, "face_vectors")
-    return stored
+    return _with_label_ids(_stored_vectors(spark, data_dir, "face_vectors"),
+                           file_names(read_table(spark, data_dir, "face_images")))
 
 
 def face_vector_head(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """The first n values of each pixel vector."""
-    vectors = labeled_vectors(read_table(spark, data_dir, "face_images"))
+    vectors = pixel_vectors(decoded(read_table(spark, data_dir, "face_images")))
     return vectors.select("path", F.slice("features", 1, n).alias("head"))
 
 
 def face_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pixel feature centred and divided by its sample deviation."""
-    vectors, _ = _stored_vectors(spark, data_dir, "face_scale")
+    vectors = _stored_vectors(spark, data_dir, "face_scale")
     stats = fit_scaler(vectors, "features")
     return vectors.select("path", scale_column(F.col("features"), stats).alias("std_features"))
 
 
 def face_principal_components(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> DataFrame:
     """The leading components of the standardised vectors, with variances."""
-    vectors, _ = _stored_vectors(spark, data_dir, "face_components")
+    vectors = _stored_vectors(spark, data_dir, "face_components")
     model = fit_scaled_pca(vectors, "features", k)
     rows = [(i, float(v), c.tolist()) for i, (v, c) in enumerate(zip(model.variance, model.components))]
     return spark.createDataFrame(rows, "component int, variance double, loadings array<double>")
 
 
+def face_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the models fitted on the images of ``data_dir`` are kept."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tessera/face_models/{name}"
+
+
 def fit_face_model(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> tuple[DataFrame, str]:
     """Fit scaling plus PCA on the face vectors and save the model.
 
-    Returns the stored vectors and the model's path.
+    Returns the stored, labelled vectors and the model's path.  A later fit
+    on the same folder is saved beside the earlier ones and takes their place.
     """
-    vectors, out = _stored_vectors(spark, data_dir, "face_pca")
-    model = fit_scaled_pca(vectors, "features", k)
-    model.save(spark, f"{out}/model")
-    return vectors, f"{out}/model"
+    vectors = face_labeled_vectors(spark, data_dir)
+    path = face_model_path(spark, data_dir)
+    fit_scaled_pca(vectors, "features", k).save(spark, path)
+    return vectors, path
 
 
 def apply_face_model(vectors: DataFrame, model: ScaledPCAModel) -> DataFrame:
@@ -194,16 +208,17 @@ def face_pca_features(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -
 def face_pca_apply(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Project usable images with a saved model, without refitting it.
 
-    ``model_path`` names a model saved by ``fit_face_model``; the images of
-    ``data_dir`` are decoded and projected with it.  When it is absent, a
-    model is fitted and saved first, loaded back like any other, and applied
-    to the vectors stored by that fit (the same images, already decoded).
+    ``model_path`` names a saved model; without it, the newest one fitted on
+    ``data_dir`` is taken.  Only if none was ever saved there, ``face_pca_features``
+    runs first.
     """
-    if model_path is None:
-        vectors, model_path = fit_face_model(spark, data_dir)
-    else:
-        vectors = labeled_vectors(read_table(spark, data_dir, "face_images"))
-    return apply_face_model(vectors, ScaledPCAModel.load(spark, model_path))
+    try:
+        model = ScaledPCAModel.load(spark, model_path or face_model_path(spark, data_dir))
+    except AnalysisException as error:
+        if model_path or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return face_pca_features(spark, data_dir)
+    return apply_face_model(labeled_vectors(read_table(spark, data_dir, "face_images")), model)
 
 
 # ------------------------------------------------------- results stated in SQL

@@ -12,9 +12,8 @@ def _expected():
     return {row: n for row, n in counts.items() if n > 1}
 
 
-def test_duplicates_with_and_without_broadcast(spark):
+def test_duplicates_equal_a_plain_count(spark):
     df = spark.createDataFrame(ROWS, "x string, y string, z string").repartition(4)
-    for limit in (10, 0):   # 0 forces the direct grouping
-        got = {(r["x"], r["y"], r["z"]): r["copies"]
-               for r in duplicate_rows(df, ["x", "y", "z"], max_broadcast=limit).collect()}
-        assert got == _expected()
+    got = {(r["x"], r["y"], r["z"]): r["copies"] for r in duplicate_rows(df, ["x", "y", "z"]).collect()}
+    assert got == _expected()
+    assert duplicate_rows(df.limit(0), ["x", "y", "z"]).count() == 0

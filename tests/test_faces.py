@@ -64,9 +64,8 @@ def test_pca_matches_numpy_and_reloads(spark, face_dir, tmp_path):
     assert np.allclose(projected.var(axis=0, ddof=1), model.variance, rtol=1e-6)
 
 
-def test_covariance_sum_across_many_tasks(spark, monkeypatch):
+def test_covariance_sum_across_many_tasks(spark):
     from tessera.operators import features
-    monkeypatch.setattr(features, "ROWS_PER_GRAM_TASK", 3)
     rng = np.random.default_rng(2)
     x = rng.normal(size=(20, 7))
     x[:, 3] = 1.5   # a constant feature standardises to 0
@@ -102,3 +101,28 @@ def test_saved_model_reapplied_equals_fitted_projection(spark, face_dir):
     assert fitted.keys() == applied.keys()
     for path, values in fitted.items():
         assert np.allclose(values, applied[path], atol=1e-9)
+
+
+def test_second_application_fits_nothing(spark, face_dir, monkeypatch):
+    fitted = {r["path"]: (r["label_id"], r["pca"]) for r in faces.face_pca_features(spark, face_dir, k=4).collect()}
+
+    def refuse(*_):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(faces, "fit_scaled_pca", refuse)
+    applied = {r["path"]: (r["label_id"], r["pca"]) for r in faces.face_pca_apply(spark, face_dir).collect()}
+    assert fitted.keys() == applied.keys()
+    for path, (label_id, values) in fitted.items():
+        assert applied[path][0] == label_id and np.allclose(values, applied[path][1], atol=1e-9)
+
+
+def test_scaled_features_and_components_match_numpy(spark, face_dir):
+    x = {r["path"]: r["features"] for r in faces.face_labeled_vectors(spark, face_dir).collect()}
+    scaled = {r["path"]: r["std_features"] for r in faces.face_standard_scale(spark, face_dir).collect()}
+    raw, got = np.array([x[p] for p in sorted(x)]), np.array([scaled[p] for p in sorted(scaled)])
+    std = raw.std(axis=0, ddof=1)
+    want = np.where(std > 0, (raw - raw.mean(axis=0)) / np.where(std > 0, std, 1), 0)
+    assert np.allclose(got, want)
+    for row in faces.face_principal_components(spark, face_dir, k=2).collect():
+        loading = np.array(row["loadings"])
+        assert np.allclose(np.cov(want, rowvar=False) @ loading, row["variance"] * loading, atol=1e-6 * row["variance"])
