@@ -16,8 +16,8 @@ deviations and the leading eigenvectors of the standardised covariance.
 * Component signs are fixed: the loading of largest magnitude is positive.
 
 The fitted ``ScaledPCAModel`` projects rows in Arrow batches (NumPy on
-zero-copy views of the batch) and is saved as
-a row of a Parquet table, so a later job can apply it without refitting.
+zero-copy views of the batch) and is saved as a row of a Parquet table, so a
+later job can apply it without refitting.
 """
 
 from __future__ import annotations

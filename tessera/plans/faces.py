@@ -188,10 +188,10 @@ def fit_face_model(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> t
     Returns the stored, labelled vectors and the model's path.  A later fit
     on the same folder is saved beside the earlier ones and takes their place.
     """
-    vectors = face_labeled_vectors(spark, data_dir)
+    vectors = _stored_vectors(spark, data_dir, "face_pca")
     path = face_model_path(spark, data_dir)
     fit_scaled_pca(vectors, "features", k).save(spark, path)
-    return vectors, path
+    return _with_label_ids(vectors, file_names(read_table(spark, data_dir, "face_images"))), path
 
 
 def apply_face_model(vectors: DataFrame, model: ScaledPCAModel) -> DataFrame:
