@@ -1,16 +1,18 @@
-"""Link near-duplicate embeddings through navigable neighbour graphs.
-
-Vectors are dealt to overlapping shards, those of their nearest pivots.  In a
-shard, a flat graph is built: every vector keeps a few neighbours, chosen by
-robust pruning so that they point in different directions.  Each vector then
-walks greedily from the shard's medoids towards itself, and once it meets
-vectors within range, it expands all of them until no new one turns up.  Every
-link is verified in double precision.
-
-Large shards are cut into blocks and each pair of blocks is a task of its own,
-so no task grows with a hot cluster.  A task returns a count and one spanning
-link per vector, never all pairs.  ``link_recall`` audits a result against an
-exhaustive comparison for a sample of vectors.
+"""Link near-duplicate embeddings by comparing all vectors that can be within range.
+
+Vectors are grouped by their nearest pivot.  Pivots lie far apart, so a dense
+cluster stays with one of them.  Groups are cut into shards of bounded size,
+and each pair of shards is a task of its own, so no task grows with a hot
+cluster.
+
+A pair of shards is left out only if the angles to their pivots rule out every
+link between them.  All other pairs are compared in full as matrix products, so
+no link is lost.  Vectors without close neighbours can't be ruled out in this
+way: for them the work grows with the square of their number.
+
+A task returns a count and one spanning link per vector, never all pairs.
+``link_recall`` audits a result against an exhaustive comparison for a sample of
+vectors.
 """
 
 from __future__ import annotations
@@ -25,114 +27,28 @@ from tessera.llm.components import components
 from tessera.llm.vectors import matrix, usable_vectors
 from tessera.session import output_dir, write_table
 
-#: Places in a graph from which every search starts.
-MEDOIDS = 32
+#: Vectors from which pivots are chosen.
+PIVOT_SAMPLE = 4096
 
 
-def flat_graph(vectors: np.ndarray, least: float, degree: int = 12, slack: float = 1.2) -> np.ndarray:
-    """Neighbour positions of every unit vector, ``degree`` columns, padded with its own position.
+def _unit(column: pa.Array, size: int) -> np.ndarray:
+    """The vectors of a list column in double precision, scaled to length 1."""
+    vectors = matrix(column, size).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)   # squares of extreme values stay finite
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    From its nearest candidates a vector takes the closest, then drops those
-    that are nearer to it, by ``slack``, than to the vector itself.
-    A third of the places go to random vectors with a cosine of ``least`` or
-    more, which keeps dense groups in one piece.
-    """
-    n, chance, spread = len(vectors), np.random.default_rng(11), degree // 3
-    graph = np.repeat(np.arange(n)[:, None], degree, axis=1)
-    wide = min(4 * degree, n - 1)
-    for at in range(0, n, 512):
-        rows = np.arange(at, min(at + 512, n))
-        near = vectors[rows] @ vectors.T
-        near[np.arange(len(rows)), rows] = -np.inf
-        draw = np.where(near >= least, chance.random(near.shape, np.float32), 0)
-        some = np.argpartition(-draw, min(spread, n) - 1, axis=1)[:, :spread]
-        graph[rows, degree - some.shape[1]:] = np.where(
-            np.take_along_axis(draw, some, axis=1) > 0, some, rows[:, None])
-        pool = np.argpartition(-near, wide - 1, axis=1)[:, :wide] if wide else np.zeros((len(rows), 0), int)
-        away = 1 - np.take_along_axis(near, pool, axis=1)
-        order = np.argsort(away, axis=1, kind="stable")
-        pool, away = np.take_along_axis(pool, order, axis=1), np.take_along_axis(away, order, axis=1)
-        between = 1 - np.einsum("rid,rjd->rij", vectors[pool], vectors[pool], optimize=True)
-        alive = np.ones(pool.shape, bool)
-        for slot in range(min(degree - spread, wide)):
-            some = np.flatnonzero(alive.any(axis=1))
-            pick = alive[some].argmax(axis=1)
-            graph[rows[some], slot] = pool[some, pick]
-            alive[some, pick] = False
-            alive[some] &= slack * between[some, pick] > away[some]
-    return graph
-
-
-def medoids(vectors: np.ndarray) -> np.ndarray:
-    """Up to ``MEDOIDS`` positions: the vector nearest the middle, then always the one farthest from those chosen."""
+
+def far_apart(vectors: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` positions: the unit vector nearest the middle, then always the one farthest from those chosen."""
     chosen = [int((vectors @ vectors.mean(axis=0)).argmax())]
     nearest = vectors @ vectors[chosen[0]]
-    while len(chosen) < min(MEDOIDS, len(vectors)):
+    while len(chosen) < min(most, len(vectors)):
+        nearest[chosen] = np.inf
         chosen.append(int(nearest.argmin()))
         nearest = np.maximum(nearest, vectors @ vectors[chosen[-1]])
-        nearest[chosen] = np.inf
     return np.array(chosen)
 
 
-def range_search(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, least: float,
-                 own: np.ndarray | None = None, beam: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query position, vector position) with a cosine of about ``least`` or more.
-
-    ``own`` gives the queries' positions among the vectors, if they are there.
-    """
-    n, total = len(vectors), len(queries)
-    back = [[] for _ in range(n)]                       # links are walked both ways
-    for a, b in zip(np.repeat(np.arange(n), graph.shape[1]).tolist(), graph.ravel().tolist()):
-        if a != b:
-            back[b].append(a)
-    width = graph.shape[1]
-    graph = np.hstack([graph, np.array([(x[:width] + [i] * width)[:width] for i, x in enumerate(back)])])
-    starts = np.broadcast_to(medoids(vectors), (total, min(n, MEDOIDS)))
-    if own is not None:                                 # a member of the graph also starts at its neighbours
-        starts = np.hstack([starts, graph[own]])
-    starts = np.sort(starts, axis=1)
-    near = np.einsum("qd,qsd->qs", queries, vectors[starts], optimize=True)
-    near[:, 1:][starts[:, 1:] == starts[:, :-1]] = -np.inf
-    seen = np.zeros((total, n), bool)
-    np.put_along_axis(seen, starts, True, axis=1)
-    q, slot = np.nonzero(near >= least)
-    hits = [np.column_stack([q, starts[q, slot]])]
-    if starts.shape[1] < beam:
-        more = beam - starts.shape[1]
-        starts, near = np.pad(starts, ((0, 0), (0, more))), np.pad(near, ((0, 0), (0, more)), constant_values=-np.inf)
-    top = np.argpartition(-near, beam - 1, axis=1)[:, :beam]
-    pool, near = np.take_along_axis(starts, top, axis=1), np.take_along_axis(near, top, axis=1)
-    fresh = near > -np.inf
-    active = np.arange(total)
-    while len(active):
-        best = np.where(fresh[active], near[active], -np.inf).argmax(axis=1)
-        fresh[active, best] = False
-        step = graph[pool[active, best]]
-        value = np.einsum("qd,qrd->qr", queries[active], vectors[step], optimize=True)
-        value[seen[active[:, None], step]] = -np.inf
-        seen[active[:, None], step] = True
-        q, r = np.nonzero(value >= least)
-        hits.append(np.column_stack([active[q], step[q, r]]))
-        joined = np.hstack([near[active], value])
-        top = np.argpartition(-joined, beam - 1, axis=1)[:, :beam]
-        pool[active] = np.take_along_axis(np.hstack([pool[active], step]), top, axis=1)
-        near[active] = np.take_along_axis(joined, top, axis=1)
-        fresh[active] = np.take_along_axis(np.hstack([fresh[active], value > -np.inf]), top, axis=1)
-        active = active[fresh[active].any(axis=1)]
-    front = found = np.unique(np.concatenate(hits), axis=0)
-    while len(front):                                   # expand everything in range
-        q, v = np.repeat(front[:, 0], graph.shape[1]), graph[front[:, 1]].ravel()
-        new = ~seen[q, v] if len(found) else np.zeros(0, bool)
-        codes = np.unique(q[new] * n + v[new])
-        q, v = codes // n, codes % n
-        seen[q, v] = True
-        close = np.concatenate([np.einsum("ij,ij->i", queries[q[i:i + 65536]], vectors[v[i:i + 65536]])
-                                for i in range(0, len(q), 65536)] or [np.zeros(0)]) >= least
-        front = np.column_stack([q[close], v[close]])
-        found = np.concatenate([found, front])
-    return found[:, 0], found[:, 1]
-
-
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest position connected to every position over the links a-b."""
     root = np.arange(n)
@@ -149,8 +65,38 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, overlap: int = 3, shard_rows: int = 1500,
-                           most_pivots: int = 4096) -> DataFrame:
+def linked(exact: np.ndarray, copies: np.ndarray, split: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every unit vector, counted in ``copies``, and the smallest position connected to it.
+
+    The first ``split`` vectors are compared with the others, or with each
+    other if there are no others.
+    """
+    n, single = len(exact), exact.astype(np.float32)
+    start = split if split < n else 0
+    # Single precision is off by less than this; what lies closer to the bound is computed again.
+    doubt = (exact.shape[1] + 4) * 2.0 ** -23
+    links, root = np.zeros(n), np.arange(n)
+    for at in range(0, split, 256):
+        near = single[at:min(at + 256, split)] @ single[start:].T
+        a, b = np.divmod(np.flatnonzero(near >= least - doubt), near.shape[1])
+        unsure = np.flatnonzero(near[a, b] < least + doubt)
+        a, b = a + at, b + start
+        true = a != b
+        for i in range(0, len(unsure), 65536):
+            some = unsure[i:i + 65536]
+            true[some] &= np.einsum("ij,ij->i", exact[a[some]], exact[b[some]]) >= least
+        a, b = a[true], b[true]
+        links += np.bincount(a, copies[b], n)
+        if start:
+            links += np.bincount(b, copies[a], n)
+        apart = root[a] != root[b]
+        if apart.any():
+            root = _roots(n, root[a[apart]], root[b[apart]])[root]
+    return links.astype(np.int64), root
+
+
+def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, shard_rows: int = 4096,
+                           most_pivots: int = 256) -> DataFrame:
     """Per row: ``vec_id, n_links, component_id, kept``.
 
     Two vectors are linked when their cosine, in double precision, is at least
@@ -160,8 +106,8 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, overlap: i
     ``usable_vectors``) are linked with nothing.  Rows without ``vec_id`` are
     left out.
 
-    Pivots are a sample of at most ``most_pivots`` vectors; beyond that, shards
-    are cut into blocks of about ``shard_rows``.
+    Shards hold about ``shard_rows`` vectors at most.  Their number and that of
+    the pivots, at most ``most_pivots``, change the time taken, not the result.
     """
     spark = embeddings.sparkSession
     everything = embeddings.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"))
@@ -173,63 +119,56 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, overlap: i
     if not rows:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                  F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    n_pivots = int(min(most_pivots, max(1, overlap * rows // shard_rows)))
-    pivots = matrix(pa.array([r["embedding"] for r in usable.orderBy(F.xxhash64("node"), "node").limit(n_pivots).collect()]),
-                    size).astype(np.float64)
-    pivots = (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).astype(np.float32)
+    sample = _unit(pa.array([r["embedding"] for r in usable.orderBy(F.xxhash64("node"), "node").limit(PIVOT_SAMPLE).collect()]), size)
+    pivots = sample[far_apart(sample, min(most_pivots, 1 + rows // shard_rows))]
+    kind = usable.schema["embedding"].dataType.elementType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = matrix(batch.column(1), size).astype(np.float32)
-            take = min(overlap, len(pivots))
-            near = np.sort(np.argpartition(-(vectors @ pivots.T), take - 1, axis=1)[:, :take], axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(1), pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))],
-                ["node", "copies", "embedding", "shards"])
-
-    dealt = write_table(usable.select("node", "embedding", "copies").mapInArrow(
-        deal, "node long, copies long, embedding array<float>, shards array<int>"), output_dir(spark, "vector-shards"))
-    sizes = dealt.select(F.explode("shards").alias("shard")).groupBy("shard").agg(
-        F.ceil(F.count("*") / (2 * shard_rows)).cast("int").alias("blocks"))
-    placed = (dealt.withColumn("shard", F.explode("shards")).join(F.broadcast(sizes), "shard")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
+            nearest = (_unit(batch.column(2), size) @ pivots.T).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest.astype(np.int32))],
+                                             ["node", "copies", "embedding", "pivot"])
+
+    dealt = write_table(usable.select("node", "copies", "embedding").mapInArrow(
+        deal, f"node long, copies long, embedding array<{kind}>, pivot int"), output_dir(spark, "vector-groups"))
+    sizes = dealt.groupBy("pivot").agg(F.ceil(F.count("*") / shard_rows).alias("parts"))
+    dealt = dealt.join(F.broadcast(sizes), "pivot").select(
+        "node", "copies", "embedding", "pivot", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+
+    def gather(table: pa.Table) -> pa.Table:
+        """One row per shard, with the largest cosine of its vectors to every pivot.
+
+        Another shard can be linked with it only if it has a cosine of
+        ``reach`` or more to this shard's pivot.
+        """
+        column = lambda name: table.column(name).combine_chunks()
+        cosines, pivot = _unit(column("embedding"), size) @ pivots.T, table.column("pivot")[0].as_py()
+        widest = np.arccos(np.clip(cosines[:, pivot].min(), -1, 1)) + np.arccos(np.clip(least, -1, 1))
+        return pa.table({
+            "shard": pa.array([pivot << 32 | table.column("part")[0].as_py()]), "pivot": pa.array([pivot], pa.int32()),
+            "reach": [float(np.cos(min(widest, np.pi)) - 1e-6)], "nearest": [cosines.max(axis=0)],
+            "nodes": [column("node").to_numpy()], "copies": [column("copies").to_numpy()],
+            "vectors": [column("embedding").flatten().to_numpy(zero_copy_only=False)]})
+
+    shards = write_table(dealt.groupBy("pivot", "part").applyInArrow(
+        gather, "shard long, pivot int, reach double, nearest array<double>, nodes array<long>, copies array<long>, "
+                f"vectors array<{kind}>"), output_dir(spark, "vector-shards"))
+    one, two = (shards.select(F.struct("shard", "pivot", "reach", "nearest").alias(name)) for name in ("one", "two"))
+    pairs = one.join(two, (F.col("one.shard") <= F.col("two.shard"))
+                     & (F.get("two.nearest", F.col("one.pivot")) >= F.col("one.reach"))
+                     & (F.get("one.nearest", F.col("two.pivot")) >= F.col("two.reach")))
+    pairs = pairs.select(F.col("one.shard").alias("first"), F.col("two.shard").alias("second"))
+    placed = pairs.withColumn("shard", F.explode(F.array_distinct(F.array("first", "second")))).join(
+        shards.select("shard", "nodes", "copies", "vectors"), "shard")
 
     def link(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        column = lambda name: table.column(name).combine_chunks()
-        ids, copies, block = (column(c).to_numpy() for c in ("node", "copies", "block"))
-        exact = matrix(column("embedding"), size).astype(np.float64)
-        exact /= np.linalg.norm(exact, axis=1, keepdims=True)
-        shards = matrix(column("shards"), min(overlap, len(pivots)))
-        shard, first, second = (table.column(c)[0].as_py() for c in ("shard", "first", "second"))
-        base, asking = np.flatnonzero(block == first), np.flatnonzero(block == second)
-        if not len(base) or not len(asking):
-            return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
-        unit = exact.astype(np.float32)
-        q, v = range_search(unit[asking], unit[base], flat_graph(unit[base], least), least - 1e-5,
-                            np.arange(len(base)) if first == second else None)
-        a, b = asking[q], base[v]
-        if first == second:                             # a pair is found from either end
-            pair = np.unique(np.minimum(a, b) * len(ids) + np.maximum(a, b))
-            a, b = pair // len(ids), pair % len(ids)
-        a, b = a[a != b], b[a != b]
-        true = np.concatenate([np.einsum("ij,ij->i", exact[a[i:i + 65536]], exact[b[i:i + 65536]])
-                               for i in range(0, len(a), 65536)] or [np.zeros(0)]) >= least
-        a, b = a[true], b[true]
-        root = _roots(len(ids), a, b)
-        # Vectors that share several shards are counted in the first of them only.
-        shared = np.full(len(a), np.iinfo(np.int32).max)
-        for i in range(shards.shape[1]):
-            both = (shards[a, i][:, None] == shards[b]).any(axis=1)
-            shared = np.where(both, np.minimum(shared, shards[a, i]), shared)
-        a, b = a[shared == shard], b[shared == shard]
-        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+        ids, copies = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("nodes", "copies"))
+        split = len(table.column("nodes")[0])
+        links, root = linked(_unit(table.column("vectors").combine_chunks(), size), copies, split, least)
         some = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
-        return pa.table({"node": ids[some], "links": links[some].astype(np.int64), "root": ids[root[some]]})
+        return pa.table({"node": ids[some], "links": links[some], "root": ids[root[some]]})
 
-    found = write_table(placed.groupBy("shard", "first", "second").applyInArrow(link, "node long, links long, root long"),
+    found = write_table(placed.groupBy("first", "second").applyInArrow(link, "node long, links long, root long"),
                         output_dir(spark, "vector-links"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.select("node", "root"))

@@ -45,6 +45,23 @@ def test_near_duplicates_match_exhaustive_links(table, vectors, shard_rows):
     assert link_recall(table, result) >= 0.9
 
 
+def test_a_dense_cluster_with_a_third_of_all_rows_keeps_every_link(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((3000, 32))
+    vectors[:1000] = rng.standard_normal(32) + vectors[:1000] * 0.3
+    vectors[1000:1300] = vectors[-300:] + rng.standard_normal((300, 32)) * 0.4
+    vectors = vectors.astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = near_duplicate_vectors(frame, shard_rows=200).toPandas().sort_values("vec_id")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    assert got["n_links"].tolist() == (near.sum(axis=1) - 1).tolist()
+    group = np.arange(len(vectors))
+    while (group != (group := np.where(near, group, len(group)).min(axis=1))).any():
+        pass
+    assert got["component_id"].tolist() == group.tolist()
+
+
 def test_components_follow_chains(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(7, 7), (100, 90), (90, 100)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
