@@ -71,6 +71,18 @@ def _frequent(n: int, share: float, texts: int = 8192):
     return run
 
 
+def frequent_ngrams(texts: DataFrame, n: int, share: float) -> DataFrame:
+    """``gram, n`` of the n-grams in at least ``share`` of all texts, and 10 at least.
+
+    There are at most 1 / share of them per n-gram of an average text, however
+    many texts there are.  Counts leave out stretches of texts where an n-gram
+    is rarer, so one close to the bound may be missing.
+    """
+    least = max(10, share * texts.count())
+    return (texts.select("text").mapInArrow(_frequent(n, share), "gram long, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+
 def _described(n: int, percent: int, frequent, rows_of: Callable):
     """Run ``rows_of(ids, sets, prefixes, groups)`` over chunks of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +173,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     """
     spark = documents.sparkSession
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # At most 1 / share n-grams per n-gram of an average text can be this frequent.
-    often = (texts.select("text").mapInArrow(_frequent(n, frequent_share), "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram").toPandas())
+    often = frequent_ngrams(texts, n, frequent_share).orderBy("gram").toPandas()
     table = (often["gram"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64))
     by_gram = np.argsort(table[0])
     known = (table[0][by_gram], table[1][by_gram]) if len(by_gram) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
