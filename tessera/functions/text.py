@@ -46,6 +46,11 @@ def trim_control(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
+def single_spaced(c: Column | str) -> Column:
+    """Each run of characters with code point <= U+0020 as one space, none at the ends."""
+    return F.trim(F.regexp_replace(_col(c), r"[\x00-\x20]+", " "))
+
+
 def trim_whitespace(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

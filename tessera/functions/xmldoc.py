@@ -40,12 +40,22 @@ PAPER = StructType([
     StructField("contribs", ArrayType(CONTRIB)),
 ])
 
+NAMES = StructType([
+    StructField("authors", ArrayType(StringType())),
+    StructField("cited", ArrayType(StringType())),
+])
+
 
 def text_content(element: ET.Element) -> str:
     """All descendant text of an element, inline markup dropped."""
     return "".join(element.itertext())
 
 
+def display_name(element: ET.Element, given: str, surname: str) -> str:
+    """The given names and the surname found at two paths, with a space between; missing parts are ''."""
+    return " ".join("".join(text_content(e) for e in element.findall(path)) for path in (given, surname))
+
+
 def parse_paper(content: str | None) -> dict:
     """Identifier text and contributors of one paper, or the parse error.
 
@@ -65,10 +75,8 @@ def parse_paper(content: str | None) -> dict:
     article_id = "".join(text_content(e) for e in root.iter("article-id"))
     contribs = []
     for position, contrib in enumerate(root.iter("contrib")):
-        given = "".join(text_content(e) for e in contrib.findall("name/given-names"))
-        surname = "".join(text_content(e) for e in contrib.findall("name/surname"))
         contribs.append({"position": position, "contrib_type": contrib.get("contrib-type"),
-                         "name": given + " " + surname})
+                         "name": display_name(contrib, "name/given-names", "name/surname")})
     return {"ok": True, "error": None, "article_id": article_id, "contribs": contribs}
 
 
@@ -78,6 +86,28 @@ def parse_papers_udf(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([parse_paper(c) for c in content], columns=PAPER.names)
 
 
+def parse_names(content: str | None) -> dict:
+    """The names of a paper's contributors and of the people in its reference list.
+
+    Both are null for a paper that fails to parse.  A cited name is any
+    ``name`` element inside a ``ref`` element, at any depth.  Names are as
+    written, in document order, repeats included.
+    """
+    try:
+        root = ET.fromstring((content or "").encode("utf-8"))
+    except ET.ParseError:
+        return {"authors": None, "cited": None}
+    return {"authors": [display_name(c, "name/given-names", "name/surname") for c in root.iter("contrib")],
+            "cited": [display_name(n, "given-names", "surname") for r in root.iter("ref") for n in r.iter("name")]}
+
+
+@F.pandas_udf(NAMES)
+def parse_names_udf(content: pd.Series) -> pd.DataFrame:
+    """Arrow-batched ``parse_names`` over a column of XML documents."""
+    return pd.DataFrame([parse_names(c) for c in content], columns=NAMES.names)
+
+
 # The optimizer copies a deterministic function into every filter on its result,
 # and would parse each file once per copy.
 parse_papers_udf = parse_papers_udf.asNondeterministic()
+parse_names_udf = parse_names_udf.asNondeterministic()

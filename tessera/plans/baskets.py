@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_trailing_cr
+from tessera.operators.itemsets import association_rules
+from tessera.session import output_dir, write_table
 from tessera.sources.tables import read_table
 
 ITEM_COLUMNS = ["path", "line_no", "invoice", "position", "sku"]
@@ -84,6 +86,22 @@ def basket_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                          F.count(F.lit(1)).alias("baskets"))
 
 
+def basket_sets(items: DataFrame) -> DataFrame:
+    """``items``: the distinct items of each basket line that has any."""
+    return items.groupBy("path", "line_no").agg(F.collect_set("sku").alias("items")).select("items")
+
+
+def basket_association_rules(spark: SparkSession, data_dir: str, support: float = 0.02,
+                             confidence: float = 0.5) -> DataFrame:
+    """Which items are bought together: rules between items, over both layouts.
+
+    The baskets are parsed once and stored, as mining reads them several times.
+    """
+    baskets = write_table(basket_sets(basket_items(read_table(spark, data_dir, "basket_lines"))),
+                          output_dir(spark, "baskets"))
+    return association_rules(baskets, support, confidence)
+
+
 # ------------------------------------------------------- results stated in SQL
 # The same results in DuckDB SQL over the raw lines, for independent checks.
 

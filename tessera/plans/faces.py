@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.png import decode_images_udf
 from tessera.operators.features import ScaledPCAModel, fit_scaled_pca, fit_scaler, scale_column
+from tessera.operators.nearest import nearest_label
 from tessera.operators.ordering import with_global_position
 from tessera.operators.quarantine import quarantine
 from tessera.session import checkpoint_root, output_dir, write_table
@@ -221,6 +222,16 @@ def face_pca_apply(spark: SparkSession, data_dir: str, model_path: str | None =
     return apply_face_model(labeled_vectors(read_table(spark, data_dir, "face_images")), model)
 
 
+def face_recognition(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> DataFrame:
+    """The person whose mean projected face is nearest to each usable image, the image itself left out."""
+    vectors, model_path = fit_face_model(spark, data_dir, k)
+    model = ScaledPCAModel.load(spark, model_path)
+    projected = vectors.select(F.col("path").alias("id"), "label", model.transform_column(F.col("features")).alias("vector"))
+    return nearest_label(projected, len(model.components)).select(
+        F.col("id").alias("path"), "label", "matched_label", "distance",
+        F.coalesce(F.col("matched_label") == F.col("label"), F.lit(False)).alias("correct"))
+
+
 # ------------------------------------------------------- results stated in SQL
 # File names, labels and label ids in DuckDB SQL, for independent checks.
 

@@ -8,6 +8,8 @@ counted each time, as the rows of the table are.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
@@ -245,6 +247,30 @@ def length_height_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return bound.where(F.col("Length").isNotNull() & F.col("Height").isNotNull())
 
 
+def fit_rings_model(measured: DataFrame, path: str) -> LinearRegressionModel | None:
+    """Fit rings on the seven measurements by least squares, save the model at ``path`` and load it again.
+
+    ``measured`` has no gaps in the measurements; rows without rings are left
+    out.  The fit needs one pass that sums products of the columns, eight by
+    eight numbers.  Where measurements depend on each other, one of the best
+    models is found by descent instead.  Without any rings there is no model.
+    """
+    known = measured.where("Rings is not null").select(F.col("Rings").cast("double").alias("label"), "features")
+    if known.isEmpty():
+        return None
+    LinearRegression(solver="normal", maxIter=1000, tol=1e-12).fit(known).save(path)
+    return LinearRegressionModel.load(path)
+
+
+def specimen_rings_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age rings that a linear model expects of every fully measured specimen."""
+    typed = typed_specimens(spark, data_dir).dropna(subset=MEASURES)
+    measured = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(typed)
+    model = fit_rings_model(measured, output_dir(spark, "specimen_rings_model"))
+    if model is None:
+        return measured.select("specimen_id", "Rings", F.lit(None).cast("double").alias("predicted"))
+    return model.transform(measured).select("specimen_id", "Rings", F.col("prediction").alias("predicted"))
+
 
 # ------------------------------------------------------- results stated in SQL
 # The same results in DuckDB SQL over the raw survey, for independent checks.
