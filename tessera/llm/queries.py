@@ -12,6 +12,7 @@ from tessera.llm import (
     byte_bpe, language_id, line_dedup, ngram_join, packing, substring_dedup, suffix_dedup, toxicity, vector_dedup,
     vector_search,
 )
+from tessera.llm import personal_data as personal_data_spans
 from tessera.llm.workers import prepare_workers
 from tessera.sources import read_table
 
@@ -89,3 +90,23 @@ def repeated_string_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes left in every document once strings of 200 bytes that occur twice are gone."""
     kept = suffix_dedup.remove_repeated_strings(_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of the fixed patterns' matches.
+
+    A span is written kind:start:end; spans are sorted by kind, as counted, and start.
+    """
+    documents = _table(spark, sf_dir, "documents")
+    spans = personal_data_spans.find_personal_data(documents)
+    order = F.array_position(F.array(*map(F.lit, personal_data_spans.KINDS)), F.col("kind"))
+    span = F.struct(order.alias("order"), "start", F.concat_ws(":", "kind", "start", "end").alias("span"))
+    listed = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda s: s["span"]), ",")
+    # Every document once, whether it has spans or not.
+    rows = spans.select("doc_id", "kind", span.alias("span"), F.col("trust").isNull().alias("base")).unionByName(
+        documents.select("doc_id"), allowMissingColumns=True)
+    count = lambda kind: F.count_if(F.col("base") & (F.col("kind") == kind)).alias(f"n_{kind}")
+    return rows.groupBy("doc_id").agg(
+        *map(count, personal_data_spans.KINDS),
+        F.sha2(listed(F.collect_list(F.when(F.col("base"), F.col("span")))), 256).alias("base_sha256"),
+        listed(F.collect_list("span")).alias("spans"))
