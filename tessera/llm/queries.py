@@ -6,10 +6,14 @@ Every function takes the session and a folder with ``documents.parquet``,
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm import (
-    byte_bpe, language_id, line_dedup, ngram_join, packing, substring_dedup, suffix_dedup, toxicity, vector_dedup,
+    byte_bpe, conversation_repair, language_id, line_dedup, ngram_join, packing, substring_dedup, suffix_dedup, toxicity, vector_dedup,
     vector_search,
 )
 from tessera.llm import personal_data as personal_data_spans
@@ -110,3 +114,42 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         *map(count, personal_data_spans.KINDS),
         F.sha2(listed(F.collect_list(F.when(F.col("base"), F.col("span")))), 256).alias("base_sha256"),
         listed(F.collect_list("span")).alias("spans"))
+
+
+def _digests_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``conv_id, repaired_sha256`` of texts whose pieces arrive in order, one after the other."""
+    current, digest, empty = None, None, True
+    row = lambda: pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([digest.hexdigest()])],
+                                             ["conv_id", "repaired_sha256"])
+    for batch in batches:
+        for conv_id, text in zip(batch.column("conv_id").to_pylist(), batch.column("text").to_pylist()):
+            if digest is None or conv_id != current:
+                if digest is not None:
+                    yield row()
+                current, digest, empty = conv_id, hashlib.sha256(), True
+            if text:
+                digest.update(("" if empty else "\n").encode() + text.encode())
+                empty = False
+    if digest is not None:
+        yield row()
+
+
+def conversation_report(turns: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired turns of every conversation in ``turns``.
+
+    ``gaps`` counts the turn numbers missing between the first and the last.
+    """
+    number = F.col("turn")
+    gaps = turns.groupBy("conv_id").agg(F.coalesce(
+        F.max(number) - F.min(number) + 1 - F.count_distinct(number), F.lit(0)).alias("gaps"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    repaired = conversation_repair.repair_conversations(turns).withColumn("text", F.array_join(lines, "\n"))
+    counts = ["blank", "duplicate", "truncated", "illegal", "cost"]
+    whole = repaired.where("pieces = 1").select("conv_id", *counts, "audit", F.sha2("text", 256).alias("repaired_sha256"))
+    # The text of a long conversation passes through one task piece by piece and is never held there.
+    pieces = repaired.where("pieces > 1")
+    digests = (pieces.select("conv_id", "piece", "text").repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+               .mapInArrow(_digests_of_pieces, "conv_id long, repaired_sha256 string"))
+    edits = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("piece", "audit"))), lambda p: p["audit"]), "")
+    long_ones = pieces.groupBy("conv_id").agg(*[F.sum(c).alias(c) for c in counts], edits.alias("audit")).join(digests, "conv_id")
+    return gaps.join(whole.unionByName(long_ones), "conv_id")
