@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm import (
-    byte_bpe, conversation_repair, language_id, line_dedup, ngram_join, packing, substring_dedup, suffix_dedup, toxicity, vector_dedup,
-    vector_search,
+    byte_bpe, conversation_repair, language_id, line_dedup, ngram_join, packing, ranked_search, substring_dedup, suffix_dedup, toxicity,
+    vector_dedup, vector_search,
 )
 from tessera.llm import personal_data as personal_data_spans
 from tessera.llm.workers import prepare_workers
@@ -116,6 +116,11 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed(F.collect_list("span")).alias("spans"))
 
 
+def documents_like_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.best_documents(_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
 def _digests_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``conv_id, repaired_sha256`` of texts whose pieces arrive in order, one after the other."""
     current, digest, empty = None, None, True
