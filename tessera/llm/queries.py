@@ -48,7 +48,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of documents not held out."""
     documents = _table(spark, sf_dir, "documents").select("doc_id", _held_out().alias("held_out"), "text")
     labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    lexicon = toxicity.fit_lexicon(documents.where("not held_out").join(labels, "doc_id"))
+    lexicon = toxicity.fit_lexicon(toxicity.labelled_texts(documents.where("not held_out"), labels))
     return toxicity.with_toxicity(documents, lexicon).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -22,6 +22,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tessera.session import output_dir, write_table
+
 #: Cyrillic and Greek letters that look like Latin ones, and the letters they imitate.
 HOMOGLYPHS = dict(zip("аеорсухіјѕԁԛԝαοτνικρυ", "aeopcyxijsdqwaotvikpu"))
 #: Digits and signs that stand for letters.
@@ -81,17 +83,44 @@ class ToxicLexicon:
         total = sum(weight for _, weight in self._automaton.iter(folded))
         return total / max(folded.count(" ") - 1, 1) ** 0.5 if total > 0 else 0.0
 
+    def phrases(self, folded: str) -> set[str]:
+        """Every two words in a row with a listed word among them."""
+        if not self.evidence(folded):
+            return set()
+        words = folded.split()
+        listed = {w for w in set(words) if self.evidence(w)}
+        return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in listed or b in listed}
+
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         evidence = np.fromiter((self.evidence(t or "") for t in texts), float)
         return 1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * np.log1p(10 * evidence))))
 
 
-def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in batches:
+def labelled_texts(documents: DataFrame, labels: DataFrame, rows: int = 30_000) -> DataFrame:
+    """A stored table of about ``rows`` labelled texts, or all if fewer, to fit a lexicon on.
+
+    ``labels`` has ``doc_id, toxic``.  Rows are chosen by a hash of ``doc_id`` before
+    the texts are read, so the texts are never shuffled.
+    """
+    spark = documents.sparkSession
+    usable = labels.where("toxic is not null").select("doc_id", "toxic")
+    share = min(1.0, rows / max(usable.count(), 1))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    texts = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return write_table(texts.select("text", "toxic"), output_dir(spark, "labelled-texts"))
+
+
+def _count(rows: DataFrame, found_in: Callable[[str], Iterable[str]]) -> DataFrame:
+    """``found, n``: the number of texts in which ``found_in`` finds each string."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
-        for text in frame["text"]:
-            counts.update(stems(fold(text)))
-        yield pd.DataFrame({"stem": list(counts), "n": list(counts.values())})
+        for frame in batches:
+            for text in frame["text"]:
+                counts.update(found_in(fold(text)))
+        if counts:  # an empty frame has no text column to convert
+            yield pd.DataFrame({"found": list(counts), "n": list(counts.values())})
+
+    return rows.select("text").mapInPandas(count, "found string, n long").groupBy("found").agg(F.sum("n").alias("n"))
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -105,36 +134,27 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fit_lexicon(labelled: DataFrame, least_share: float = 0.005, least_odds: float = 20.0,
+def fit_lexicon(labelled: DataFrame, least_texts: int = 3, least_odds: float = 20.0,
                 curve_rows: int = 20_000, exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicLexicon:
-    """Learn a lexicon from rows with ``text`` and ``toxic`` (0 or 1).
-
-    Every labelled row is counted.  Candidates are word beginnings in at least
-    ``least_share`` of the toxic texts, so their number does not grow with the
-    corpus; those at least ``least_odds`` times as frequent there as in other
-    texts are kept, unless a shorter beginning says as much.  The curve is fitted to about
-    ``curve_rows`` rows.  Without toxic rows the lexicon is empty.
+    """Learn a lexicon from rows with ``text`` and ``toxic`` (0 or 1), which are read several times.
+
+    Every row is counted, equal texts once.  Word beginnings in at least
+    ``least_texts`` toxic texts that are ``least_odds`` times as frequent there as in other
+    texts are kept, unless a shorter beginning says as much.  Two words in a row, one
+    of them listed, are a harmless phrase when they are as typical of the other
+    texts.  The curve is fitted to about ``curve_rows`` rows.  Without toxic rows the
+    lexicon is empty.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("text", "toxic")
+    rows = labelled.where("text is not null and toxic is not null").select("text", "toxic").distinct()
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     n_toxic, n_clean = size.get(1, 0), size.get(0, 0)
     if not n_toxic:
         return ToxicLexicon({}, exceptions)
-    count = lambda part: part.select("text").mapInPandas(_count_stems, "stem string, n long").groupBy(
-        "stem").agg(F.sum("n").alias("n"))
-    toxic = {r["stem"]: r["n"] for r in count(rows.where("toxic = 1"))
-             .where(F.col("n") >= max(2, n_toxic * least_share)).collect()}
-    candidates = rows.sparkSession.sparkContext.broadcast(frozenset(toxic))
-
-    def count_known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for frame in batches:
-            for text in frame["text"]:
-                counts.update(stems(fold(text)) & candidates.value)
-        yield pd.DataFrame({"stem": list(counts), "n": list(counts.values())})
-
-    clean = {r["stem"]: r["n"] for r in rows.where("toxic = 0").select("text")
-             .mapInPandas(count_known, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n")).collect()}
+    broadcast = rows.sparkSession.sparkContext.broadcast
+    toxic_rows, clean_rows = rows.where("toxic = 1"), rows.where("toxic = 0")
+    toxic = dict(_count(toxic_rows, stems).where(F.col("n") >= least_texts).collect())
+    candidates = broadcast(frozenset(toxic))
+    clean = dict(_count(clean_rows, lambda text: stems(text) & candidates.value).collect())
     weights: dict[str, float] = {}
     for stem in sorted(toxic, key=lambda s: (len(s), s)):
         odds = ((toxic[stem] + 0.5) / (n_toxic + 1)) / ((clean.get(stem, 0) + 0.5) / (n_clean + 1))
@@ -142,6 +162,13 @@ def fit_lexicon(labelled: DataFrame, least_share: float = 0.005, least_odds: flo
         weight = float(np.log(odds)) * toxic[stem] / (toxic[stem] + 10)
         if odds >= least_odds and all(weights.get(stem[:n], 0) < weight - 0.5 for n in range(3, len(stem))):
             weights[stem] = weight
+    listed = broadcast(ToxicLexicon(weights, ()))
+    phrases = lambda text: listed.value.phrases(text)
+    harmless = dict(_count(clean_rows, phrases).where(F.col("n") >= least_texts).collect())
+    if harmless:
+        harmful = dict(_count(toxic_rows, phrases).collect())
+        exceptions += tuple(sorted(p for p, n in harmless.items()
+                                   if (n + 0.5) / (n_clean + 1) >= least_odds * (harmful.get(p, 0) + 0.5) / (n_toxic + 1)))
     lexicon = ToxicLexicon(weights, exceptions)
     share = min(1.0, curve_rows / (n_toxic + n_clean))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
