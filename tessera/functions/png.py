@@ -6,9 +6,9 @@ than drop them.  This small decoder (chunks, CRC, zlib, the five row
 filters) runs inside tasks on Arrow batches and returns the header fields and
 the top-left crop of a greyscale image; every later step is Spark.
 
-Supported: 8- and 16-bit greyscale, RGB, grey+alpha, RGBA and 8-bit palette
-images without interlacing.  Anything else, or a damaged file, is reported
-as undecodable with a reason.
+All PNG forms are supported, interlaced ones included.  Anything else, or a
+damaged file, is reported as undecodable with a reason.  The whole file is
+checked, but rows are only reconstructed as far as the crop needs them.
 """
 
 from __future__ import annotations
@@ -30,10 +30,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Colour type -> samples per pixel in the stored data, and channels reported.
+# Colour type -> bits per sample it may have, samples per pixel in the stored
+# data, and channels reported.
+DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 CHANNELS = {0: 1, 2: 3, 3: 3, 4: 2, 6: 4}
 
+# Passes of an image: first column and row, and the steps between columns and rows.
+WHOLE = [(0, 0, 1, 1)]
+INTERLACED = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+
 DECODED = StructType([
     StructField("decodable", BooleanType()),
     StructField("width", IntegerType()),
@@ -77,41 +83,45 @@ def _paeth(a: int, b: int, c: int) -> int:
     return b if pb <= pc else c
 
 
-def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
-    if len(raw) != height * (stride + 1):
-        raise PngError("image data has the wrong length")
-    rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for r in range(height):
-        kind, line = rows[r, 0], rows[r, 1:].astype(np.int64)
+def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo the filter named by each row's first byte; ``bpp`` is the distance to the byte on the left."""
+    stride = rows.shape[1] - 1
+    out = np.zeros((len(rows) + 1, stride), dtype=np.uint8)
+    for r, row in enumerate(rows):
+        kind, line, up = row[0], row[1:], out[r]
         if kind == 0:
-            cur = line
+            out[r + 1] = line
         elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) if stride % bpp == 0 else None
-            if cur is None:
-                raise PngError("bad row length")
+            for start in range(min(bpp, stride)):
+                out[r + 1, start::bpp] = np.cumsum(line[start::bpp], dtype=np.uint8)
         elif kind == 2:
-            cur = line + prev
-        elif kind in (3, 4):
-            cur = line.copy()
-            up = prev.astype(np.int64)
-            for i in range(stride):
-                left = cur[i - bpp] & 0xFF if i >= bpp else 0
-                if kind == 3:
-                    cur[i] += (left + up[i]) >> 1
-                else:
-                    corner = up[i - bpp] if i >= bpp else 0
-                    cur[i] += _paeth(int(left), int(up[i]), int(corner))
+            out[r + 1] = line + up
         else:
-            raise PngError(f"unknown row filter {kind}")
-        out[r] = (cur & 0xFF).astype(np.uint8)
-        prev = out[r]
-    return out
-
-
-def decode_png(data: bytes) -> tuple[int, int, int, np.ndarray]:
-    """``(width, height, channels, grey)``; grey is None for colour images."""
+            # Each byte needs the finished one on its left.
+            above, cur = [0] * bpp + up.tolist(), [0] * bpp
+            for i, value in enumerate(line.tolist()):
+                left = cur[i]
+                guess = (left + above[i + bpp]) >> 1 if kind == 3 else _paeth(left, above[i + bpp], above[i])
+                cur.append((value + guess) & 0xFF)
+            out[r + 1] = cur[bpp:]
+    return out[1:]
+
+
+def _levels(pixels: np.ndarray, depth: int, width: int) -> np.ndarray:
+    """Grey levels from 0 to 255 of rows of packed samples."""
+    if depth == 16:
+        return pixels[:, ::2]
+    if depth == 8:
+        return pixels
+    bits = np.unpackbits(pixels, axis=1).reshape(len(pixels), -1, depth)
+    return (bits @ (1 << np.arange(depth)[::-1]) * (255 // ((1 << depth) - 1))).astype(np.uint8)[:, :width]
+
+
+def decode_png(data: bytes, crop: int | None = None) -> tuple[int, int, int, np.ndarray | None]:
+    """``(width, height, channels, grey)`` with the top-left ``crop`` x ``crop`` grey levels, or all.
+
+    ``grey`` is None for colour images and for those smaller than the crop.
+    """
     header, palette, idat = None, None, []
     for kind, body in _chunks(data):
         if kind == b"IHDR":
@@ -123,21 +133,35 @@ def decode_png(data: bytes) -> tuple[int, int, int, np.ndarray]:
     if header is None:
         raise PngError("no IHDR chunk")
     width, height, depth, colour, _, _, interlace = header
-    if colour not in SAMPLES or depth not in (8, 16) or (colour == 3 and depth != 8):
-        raise PngError(f"unsupported bit depth {depth} / colour type {colour}")
-    if interlace:
-        raise PngError("interlaced images are not supported")
+    if depth not in DEPTHS.get(colour, ()) or interlace > 1 or not width or not height:
+        raise PngError(f"no PNG form has size {width} x {height}, bit depth {depth}, colour type {colour}")
     if colour == 3 and palette is None:
         raise PngError("palette image without PLTE")
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as exc:
         raise PngError(f"bad image data: {exc}") from exc
-    bpp = SAMPLES[colour] * depth // 8
-    pixels = _unfilter(raw, height, width * bpp, bpp)
-    grey = None
-    if colour == 0:
-        grey = pixels[:, ::2] if depth == 16 else pixels
+    bits = SAMPLES[colour] * depth
+    grey, at = None, 0
+    if colour == 0 and (crop is None or min(width, height) >= crop):
+        grey = np.zeros((height, width) if crop is None else (crop, crop), dtype=np.uint8)
+    for x, y, dx, dy in INTERLACED if interlace else WHOLE:
+        columns, lines = -((x - width) // dx), -((y - height) // dy)
+        if columns <= 0 or lines <= 0:
+            continue
+        size = lines * (1 + (columns * bits + 7) // 8)
+        if at + size > len(raw):
+            raise PngError("image data has the wrong length")
+        rows = np.frombuffer(raw, np.uint8, size, at).reshape(lines, -1)
+        at += size
+        if rows[:, 0].max() > 4:
+            raise PngError(f"unknown row filter {rows[:, 0].max()}")
+        if grey is not None:
+            part = grey[y::dy, x::dx]
+            needed = rows[:part.shape[0], :1 + (part.shape[1] * bits + 7) // 8]
+            part[:] = _levels(_unfilter(needed, max(bits // 8, 1)), depth, part.shape[1])
+    if at != len(raw):
+        raise PngError("image data has the wrong length")
     return width, height, CHANNELS[colour], grey
 
 
@@ -147,13 +171,11 @@ def decode_record(data: bytes | None, crop: int) -> dict:
     try:
         if data is None:
             raise PngError("no content")
-        width, height, channels, grey = decode_png(bytes(data))
+        width, height, channels, grey = decode_png(bytes(data), crop)
     except (PngError, struct.error) as exc:
         return {"decodable": False, "width": None, "height": None, "channels": None,
                 "error": str(exc), "window": None}
-    window = None
-    if grey is not None and width >= crop and height >= crop:
-        window = grey[:crop, :crop].astype(np.float64).reshape(-1).tolist()
+    window = None if grey is None else grey.astype(np.float64).reshape(-1)
     return {"decodable": True, "width": width, "height": height, "channels": channels,
             "error": None, "window": window}
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import seeded_hash, seeded_index
-from tessera.operators.stats import as_double, scalar_row
+from tessera.operators.stats import as_double, melt, scalar_row
 
 
 def complete(columns: Sequence[str]) -> Column:
@@ -66,22 +66,16 @@ def sample_pools(df: DataFrame, cell_key: str, columns: Sequence[str], size: int
     example a hash of the source file and row position.  Every cell gets a
     seeded hash of (column, cell key); the ``size`` cells with the smallest
     hashes form the pool.  The choice depends only on the seed and the data,
-    never on partitioning.  Each column is a separate top-k over its own
-    pruned scan (partial top-k in every task), so no task ever holds more
-    than ``size`` rows per column.
+    never on partitioning.  One pass ranks the cells of all columns, and every
+    task passes on at most ``size`` of each column.
 
     Returns ``column, position, value`` with value as DOUBLE.
     """
-    parts = []
-    for c in columns:
-        h = seeded_hash(seed, "pool", F.lit(c), F.col(cell_key))
-        parts.append(df.where(F.col(c).isNotNull())
-                     .select(F.lit(c).alias("column"), h.alias("h"), F.col(cell_key).alias("id"),
-                             as_double(c).alias("value"))
-                     .orderBy("h", "id").limit(size))
-    drawn = reduce(DataFrame.unionByName, parts)
-    w = Window.partitionBy("column").orderBy("h", "id")
-    return drawn.select("column", F.row_number().over(w).cast("int").alias("position"), "value")
+    cells = melt(df, columns, ids=[cell_key])
+    drawn = cells.withColumn("_h", seeded_hash(seed, "pool", F.col("column"), F.col(cell_key)))
+    w = Window.partitionBy("column").orderBy("_h", cell_key)
+    return (drawn.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= size)
+            .select("column", "position", "value"))
 
 
 def impute_random(df: DataFrame, id_col: str, columns: Sequence[str], pools: dict[str, list],

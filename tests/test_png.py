@@ -1,9 +1,10 @@
+import itertools
 import struct
 import zlib
 
 import numpy as np
 
-from tessera.functions.png import decode_record
+from tessera.functions.png import decode_png, decode_record
 
 
 def _chunk(kind: bytes, body: bytes) -> bytes:
@@ -55,7 +56,7 @@ def test_grey_image_every_filter_type():
     png = make_png(pixels, kinds=[i % 5 for i in range(60)])
     got = decode_record(png, 50)
     assert got["decodable"] and (got["width"], got["height"], got["channels"]) == (55, 60, 1)
-    assert got["window"] == pixels[:50, :50].astype(float).reshape(-1).tolist()
+    assert got["window"].tolist() == pixels[:50, :50].astype(float).reshape(-1).tolist()
 
 
 def test_colour_small_and_broken_files():
@@ -70,6 +71,31 @@ def test_colour_small_and_broken_files():
         assert got["decodable"] is False and got["width"] is None and got["error"]
 
 
+def _packed(samples: np.ndarray, depth: int) -> np.ndarray:
+    """Rows of samples as bytes, several samples to a byte."""
+    bits = (samples[:, :, None] >> np.arange(depth)[::-1]) & 1
+    return np.packbits(bits.reshape(len(samples), -1).astype(np.uint8), axis=1)
+
+
+def test_packed_and_interlaced_images():
+    rng = np.random.default_rng(3)
+    passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+    for depth, interlace, (height, width) in itertools.product((1, 2, 4, 8), (0, 1), ((9, 13), (1, 2), (21, 8))):
+        samples = rng.integers(0, 1 << depth, size=(height, width))
+        data = b""
+        for x, y, dx, dy in passes if interlace else [(0, 0, 1, 1)]:
+            part = samples[y::dy, x::dx]
+            if part.size:
+                data += _filter_rows(_packed(part, depth), 1, [(i + 1) % 5 for i in range(len(part))])
+        file = b"\x89PNG\r\n\x1a\n" + b"".join(_chunk(*c) for c in (
+            (b"IHDR", struct.pack(">IIBBBBB", width, height, depth, 0, 0, 0, interlace)),
+            (b"IDAT", zlib.compress(data)), (b"IEND", b"")))
+        grey = (samples * 255 // ((1 << depth) - 1)).astype(np.uint8)
+        assert np.array_equal(decode_png(file)[3], grey)
+        crop = min(height, width, 7)
+        assert np.array_equal(decode_png(file, crop)[3], grey[:crop, :crop])
+
+
 def test_spark_image_source_gives_the_same_windows(spark, tmp_path):
     from tessera.sources.files import scan_image_windows
     rng = np.random.default_rng(8)
@@ -90,15 +116,14 @@ def test_spark_image_source_gives_the_same_windows(spark, tmp_path):
         row = got[name]
         assert row["decodable"] and (row["width"], row["height"], row["channels"]) == \
             (ours["width"], ours["height"], ours["channels"])
-        assert row["window"] == ours["window"]
+        assert (row["window"] is None) == (ours["window"] is None)
+        assert row["window"] is None or np.array_equal(row["window"], ours["window"])
 
 
 def test_property_random_images_decode_exactly():
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
-    from tessera.functions.png import decode_png
-
     @settings(max_examples=30, deadline=None)
     @given(h=st.integers(1, 12), w=st.integers(1, 12), colour=st.sampled_from([0, 2]),
            seed=st.integers(0, 10_000), data=st.data())
