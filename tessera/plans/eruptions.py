@@ -7,14 +7,14 @@ duration FLOAT, waiting FLOAT)``; the rest are written apart with their text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import parse_float, strip_trailing_cr
 from tessera.operators.ordering import top_k
 from tessera.operators.outliers import fences, long_outliers
 from tessera.operators.quarantine import quarantine
-from tessera.operators.stats import melt, moments, summary_stats
+from tessera.operators.stats import melt, moments, scalar_row, summary_stats
 from tessera.plans import sql_text as sql
 from tessera.session import output_dir
 from tessera.sources.tables import read_table
@@ -105,6 +105,37 @@ def eruption_zscore_outliers(spark: SparkSession, data_dir: str, t: float = 3.0)
     return long.where((F.col("z") < -t) | (F.col("z") > t)).select("path", "line_no", "column", "value", "z")
 
 
+def best_split(values: DataFrame, column: str) -> float | None:
+    """The limit that splits a column into two kinds with the smallest squared distances to their means.
+
+    Values up to the limit are of the lower kind; the smallest limit wins a tie.
+    Null when there are no two different values.  Only one row per different
+    value is sorted, with the values counted from their mean to keep the sums exact.
+    """
+    stats = scalar_row(values.agg(F.avg(column), F.count(column)))
+    if not stats[1]:
+        return None
+    distinct = values.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = distinct.select(column, F.sum("n").over(upto).alias("below"),
+                           F.sum(F.col("n") * (F.col(column) - F.lit(stats[0]))).over(upto).alias("sum"))
+    # The squared distances shrink by this much when the kinds get means of their own.
+    gain = F.col("sum") * F.col("sum") * (1 / F.col("below") + 1 / (stats[1] - F.col("below")))
+    best = sums.where(F.col("below") < stats[1]).orderBy(gain.desc(), column).select(column).first()
+    return best and best[0]
+
+
+def eruption_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short and long eruptions, split where the durations divide best, with their waiting times."""
+    accepted = accepted_eruptions(spark, data_dir).select(*[F.col(c).cast("double").alias(c) for c in COLUMNS])
+    limit = best_split(accepted, "duration")
+    mode = F.lit("short") if limit is None else F.when(F.col("duration") <= limit, "short").otherwise("long")
+    return accepted.groupBy(mode.alias("mode")).agg(
+        F.count(F.lit(1)).alias("eruptions"), F.min("duration").alias("min_duration"), F.max("duration").alias("max_duration"),
+        F.avg("duration").alias("mean_duration"), F.avg("waiting").alias("mean_waiting"),
+        F.stddev_pop("waiting").alias("stdev_waiting"))
+
+
 # ------------------------------------------------------- results stated in SQL
 # The same results in DuckDB SQL over the raw lines, for independent checks.
 
@@ -154,3 +185,14 @@ z AS (SELECT path, line_no, 'duration' AS "column", CAST(duration AS DOUBLE) AS
       SELECT path, line_no, 'waiting', CAST(waiting AS DOUBLE),
              CASE WHEN sw > 0 THEN (waiting - mw) / sw END FROM a, s)
 SELECT * FROM z WHERE z < -3 OR z > 3"""
+
+MODES_SQL = f"""
+WITH a AS (SELECT CAST(duration AS DOUBLE) AS d, CAST(waiting AS DOUBLE) AS w FROM ({ACCEPTED_ERUPTIONS_SQL})),
+c AS (SELECT DISTINCT d FROM a WHERE d < (SELECT max(d) FROM a)),
+e AS (SELECT c.d, var_pop(a.d) FILTER (WHERE a.d <= c.d) * count(*) FILTER (WHERE a.d <= c.d)
+                + var_pop(a.d) FILTER (WHERE a.d > c.d) * count(*) FILTER (WHERE a.d > c.d) AS squares
+      FROM c, a GROUP BY c.d),
+l AS (SELECT d FROM e ORDER BY squares, d LIMIT 1)
+SELECT CASE WHEN d > (SELECT d FROM l) THEN 'long' ELSE 'short' END AS mode, count(*) AS eruptions, min(d) AS min_duration,
+       max(d) AS max_duration, avg(d) AS mean_duration, avg(w) AS mean_waiting, stddev_pop(w) AS stdev_waiting
+FROM a GROUP BY ALL"""

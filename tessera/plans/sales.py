@@ -8,7 +8,7 @@ rounded, half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import day_first_strict
@@ -66,11 +66,75 @@ def retail_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("customer").alias("CustomerID"), F.datediff(latest, "_bought").alias("recency_days"), "invoices", "revenue")
 
 
+def retail_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every returned line with the latest earlier sale of the product to the same customer.
+
+    Sales shrink to one row per customer, product and day first.  Each return
+    then takes the last sale before it in one sort, without a join.
+    """
+    rows = accepted_rows(spark, data_dir).where("customer is not null")
+    sale = (rows.where("Quantity > 0 and not cancelled").groupBy("customer", "StockCode", "day")
+            .agg(F.max("InvoiceNo").alias("_sale")))
+    returned = rows.where("Quantity < 0 and cancelled").select("customer", "StockCode", "day", "InvoiceNo", "Quantity")
+    so_far = (Window.partitionBy("customer", "StockCode").orderBy("day", F.col("_sale").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = F.last(F.when(F.col("_sale").isNotNull(), F.struct("day", "_sale")), ignorenulls=True).over(so_far)
+    return (returned.unionByName(sale, allowMissingColumns=True).withColumn("_last", last).where(F.col("_sale").isNull())
+            .select("InvoiceNo", F.col("customer").alias("CustomerID"), "StockCode", "Quantity",
+                    F.col("day").alias("return_date"), F.col("_last._sale").alias("sale_invoice"),
+                    F.datediff("day", "_last.day").alias("days_kept")))
+
+
+def smoothed(weeks: Column, n: Column, weight: float) -> Column:
+    """``forecast, error`` after ``n`` weeks of exponential smoothing.
+
+    ``weeks`` lists the weeks with sales as ``(t, x)`` in order, from week 1.
+    Weeks without sales between them shrink the forecast by the same factor
+    each, so their errors are a geometric sum and need no rows.
+    """
+    first = F.get(weeks, F.lit(0))["x"].cast("double")
+    state = lambda t, forecast, error: F.struct(t.cast("int").alias("t"), forecast.alias("forecast"), error.alias("error"))
+
+    def skip(s: Column, t: Column) -> tuple[Column, Column]:
+        kept = F.pow(F.lit(1 - weight), t - s["t"] - 1)
+        return s["forecast"] * kept, s["error"] + F.abs(s["forecast"]) * (1 - kept) / weight
+
+    def sell(s: Column, week: Column) -> Column:
+        forecast, error = skip(s, week["t"])
+        return state(week["t"], weight * week["x"] + (1 - weight) * forecast, error + F.abs(week["x"] - forecast))
+
+    def finish(s: Column) -> Column:
+        forecast, error = skip(s, n + 1)
+        return F.struct(forecast.alias("forecast"), error.alias("error"))
+
+    return F.aggregate(F.slice(weeks, F.lit(2), F.size(weeks)), state(F.lit(1), first, F.lit(0.0)), sell, finish)
+
+
+def retail_demand_forecast(spark: SparkSession, data_dir: str, weight: float = 0.3) -> DataFrame:
+    """Next week's demand for every product by exponential smoothing, and how far off such forecasts were.
+
+    Weeks run from Monday to Sunday, and only whole weeks count.
+    """
+    rows = accepted_rows(spark, data_dir).select("StockCode", "Quantity", "day", "cancelled")
+    # The Monday after the last Sunday that the data reaches.
+    after = F.date_trunc("week", F.date_add(rows.agg(F.max("day")).scalar(), 1)).cast("date")
+    monday = F.date_trunc("week", "day").cast("date")
+    weekly = (rows.where(~F.col("cancelled")).withColumn("_after", after).where(F.col("day") < F.col("_after"))
+              .groupBy("StockCode", "_after", monday.alias("_week")).agg(F.sum("Quantity").alias("x")))
+    sold = weekly.groupBy("StockCode", "_after").agg(F.array_sort(F.collect_list(F.struct("_week", "x"))).alias("_sold"))
+    week_number = lambda day: (F.datediff(day, F.get("_sold", F.lit(0))["_week"]) / 7).cast("int")
+    numbered = F.transform("_sold", lambda w: F.struct((week_number(w["_week"]) + 1).alias("t"), w["x"].alias("x")))
+    return (sold.select("StockCode", F.col("_after").alias("week"), week_number(F.col("_after")).alias("weeks"), numbered.alias("_weeks"))
+            .withColumn("_end", smoothed(F.col("_weeks"), F.col("weeks"), weight))
+            .select("StockCode", "week", "weeks", F.col("_end.forecast").alias("forecast"),
+                    F.when(F.col("weeks") > 1, F.col("_end.error") / (F.col("weeks") - 1)).alias("mean_error")))
+
+
 # ------------------------------------------------------- results stated in SQL
 # The same results in DuckDB SQL over the raw export, for independent checks.
 
 _ACCEPTED = f"""
-SELECT InvoiceNo, Country, starts_with(InvoiceNo, 'C') AS cancelled, {sql.day_first('InvoiceDate')} AS day,
+SELECT InvoiceNo, StockCode, {sql.as_int_truncating('Quantity')} AS Quantity, Country, starts_with(InvoiceNo, 'C') AS cancelled, {sql.day_first('InvoiceDate')} AS day,
        nullif(regexp_replace(CustomerID, '\\.0$', ''), '') AS customer,
        {sql.as_int_truncating('Quantity')} * CAST({sql.ws_trim('UnitPrice')} AS DECIMAL(18,6)) AS value
 FROM retail_rows
@@ -89,3 +153,12 @@ SELECT customer AS CustomerID,
        CAST((SELECT max(day) FROM r) - max(day) FILTER (WHERE NOT cancelled) AS INTEGER) AS recency_days,
        count(DISTINCT InvoiceNo) FILTER (WHERE NOT cancelled) AS invoices, CAST(sum(value) AS DECIMAL(38,2)) AS revenue
 FROM r WHERE customer IS NOT NULL GROUP BY customer"""
+
+RETURN_MATCHES_SQL = f"""
+WITH r AS ({_ACCEPTED}),
+s AS (SELECT customer, StockCode, day, max(InvoiceNo) AS sale_invoice FROM r
+      WHERE Quantity > 0 AND NOT cancelled GROUP BY ALL)
+SELECT r.InvoiceNo, r.customer AS CustomerID, r.StockCode, r.Quantity, r.day AS return_date, s.sale_invoice,
+       CAST(r.day - s.day AS INTEGER) AS days_kept
+FROM r ASOF LEFT JOIN s ON r.customer = s.customer AND r.StockCode = s.StockCode AND r.day >= s.day
+WHERE r.customer IS NOT NULL AND r.Quantity < 0 AND r.cancelled"""

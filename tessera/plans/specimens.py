@@ -7,6 +7,8 @@ counted each time, as the rows of the table are.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -247,6 +249,24 @@ def length_height_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return bound.where(F.col("Length").isNotNull() & F.col("Height").isNotNull())
 
 
+def specimen_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's correlation of every two numeric columns over the rows that have both.
+
+    One pass gives each row to all 28 pairs, which are summed up in every task.
+    The result is null where a column has only one value or fewer than two rows count.
+    """
+    pairs = list(itertools.combinations(NUMERIC, 2))
+    each = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(a).cast("double").alias("x"),
+                              F.col(b).cast("double").alias("y")) for a, b in pairs])
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    found = (typed_specimens(spark, data_dir).select(F.inline(each)).where("x is not null and y is not null")
+             .groupBy("column_a", "column_b").agg(F.count(F.lit(1)).alias("count"), F.when(
+                 varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))).alias("correlation")))
+    every = spark.createDataFrame(pairs, "column_a string, column_b string")
+    return every.join(found, ["column_a", "column_b"], "left").select(
+        "column_a", "column_b", F.coalesce("count", F.lit(0)).alias("count"), "correlation")
+
+
 def fit_rings_model(measured: DataFrame, path: str) -> LinearRegressionModel | None:
     """Fit rings on the seven measurements by least squares, save the model at ``path`` and load it again.
 
@@ -359,3 +379,8 @@ FROM ({_TYPED})"""
 
 LENGTH_HEIGHT_PAIRS_SQL = (f"SELECT specimen_id, Length, Height FROM ({_TYPED}) "
                            f"WHERE Length IS NOT NULL AND Height IS NOT NULL")
+
+CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS count, CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) "
+    f"THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END AS correlation "
+    f"FROM ({_TYPED}) WHERE {a} IS NOT NULL AND {b} IS NOT NULL" for a, b in itertools.combinations(NUMERIC, 2))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tessera.plans.sales import retail_customer_value, retail_monthly_sales
+from tessera.plans.sales import accepted_rows, retail_customer_value, retail_demand_forecast, retail_monthly_sales
 
 COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 
@@ -37,3 +37,29 @@ def test_customer_value(spark, folder):
     got = {r["CustomerID"]: tuple(r)[1:] for r in retail_customer_value(spark, folder).collect()}
     days = (datetime.date(2022, 2, 9) - datetime.date(2022, 1, 3)).days
     assert got == {"7": (days, 1, Decimal("0.00")), "8": (None, 0, Decimal("-2.20"))}
+
+
+def test_demand_forecast_matches_a_week_by_week_reading(spark, sf):
+    rows = [(r["StockCode"], r["Quantity"], r["day"], r["cancelled"]) for r in accepted_rows(spark, sf).collect()]
+    latest = max(r[2] for r in rows)
+    after = latest - datetime.timedelta(days=latest.isoweekday() % 7)  # the last Sunday
+    after += datetime.timedelta(days=1)
+    sold = {}
+    for code, quantity, day, cancelled in rows:
+        if not cancelled and day < after:
+            ago = (after - day).days + 6
+            weeks = sold.setdefault(code, {})
+            weeks[ago // 7] = weeks.get(ago // 7, 0) + quantity
+    got = {r["StockCode"]: r for r in retail_demand_forecast(spark, sf).collect()}
+    assert got.keys() == sold.keys()
+    for code, weeks in sold.items():
+        n = max(weeks)
+        values = [weeks.get(n - t, 0) for t in range(n)]
+        forecast, errors = values[0], []
+        for t, x in enumerate(values):
+            errors += [abs(x - forecast)] if t else []
+            forecast = 0.3 * x + 0.7 * forecast
+        r = got[code]
+        assert (r["week"], r["weeks"]) == (after, n)
+        assert r["forecast"] == pytest.approx(forecast, abs=1e-9)
+        assert r["mean_error"] == (pytest.approx(sum(errors) / (n - 1), abs=1e-9) if n > 1 else None)
