@@ -107,7 +107,30 @@ def parse_names_udf(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([parse_names(c) for c in content], columns=NAMES.names)
 
 
+def body_text(content: str | None) -> str | None:
+    """The text inside a paper's ``body`` elements, a space at every tag; null when the paper fails to parse."""
+    try:
+        root = ET.fromstring((content or "").encode("utf-8"))
+    except ET.ParseError:
+        return None
+    pieces, waiting = [], [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag == "body":  # a body inside this one is part of its text
+            pieces.append(" ".join(element.itertext()))
+        else:
+            waiting.extend(reversed(element))
+    return " ".join(pieces)
+
+
+@F.pandas_udf(StringType())
+def body_text_udf(content: pd.Series) -> pd.Series:
+    """Arrow-batched ``body_text`` over a column of XML documents."""
+    return content.map(body_text)
+
+
 # The optimizer copies a deterministic function into every filter on its result,
 # and would parse each file once per copy.
 parse_papers_udf = parse_papers_udf.asNondeterministic()
 parse_names_udf = parse_names_udf.asNondeterministic()
+body_text_udf = body_text_udf.asNondeterministic()

@@ -8,11 +8,11 @@ to parse are kept and reported, never dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_control
-from tessera.functions.xmldoc import parse_papers_udf
+from tessera.functions.xmldoc import body_text_udf, parse_papers_udf
 from tessera.operators.ordering import top_k
 from tessera.session import output_dir, write_table
 from tessera.sources.tables import read_table
@@ -118,3 +118,29 @@ def distinct_authors_approx(spark: SparkSession, data_dir: str, lg_k: int = 16)
     pieces = author_pieces(with_authors(parsed_papers(spark, data_dir)))
     named = F.when(F.col("author") != NO_NAME, F.col("author"))
     return pieces.agg(F.hll_sketch_estimate(F.hll_sketch_agg(named, lg_k)).alias("distinct_authors"))
+
+
+def keywords(texts: DataFrame, k: int = 10) -> DataFrame:
+    """``path, rank, word, occurrences, score``: the words that set each text apart from the others.
+
+    ``texts`` has ``path, text``.  A word weighs its occurrences times the
+    logarithm of how rare the texts holding it are; equal weights rank by word.
+    Words are counted per text in every task, and each task passes on the k best.
+    """
+    spark = texts.sparkSession
+    words = texts.select("path", F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), F.lit(0))).alias("_word"))
+    counts = write_table(words.groupBy("path", F.lower("_word").alias("word")).agg(F.count(F.lit(1)).alias("occurrences")),
+                         output_dir(spark, "paper_words"))
+    n = counts.select("path").distinct().count()
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_papers"))
+    score = F.round(F.col("occurrences") * F.log(F.lit(n) / F.col("_papers")), 9)
+    order = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (counts.join(holding, "word").withColumn("score", score).where(F.col("score") > 0)
+            .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("path", "rank", "word", "occurrences", "score"))
+
+
+def paper_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most telling words of every paper that parses, from the text of its body."""
+    papers = read_table(spark, data_dir, "papers")
+    return keywords(papers.select("path", body_text_udf("content").alias("text")), k)
