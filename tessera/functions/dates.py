@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# d/M/yyyy at the start of the text: day and month of one or two digits.
-DAY_FIRST_PREFIX = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+# d/M/yyyy at the start of the text: day and month of one or two digits, and
+# any year but 0000.
+DAY_FIRST_PREFIX = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 DAY_FIRST_EXACT = DAY_FIRST_PREFIX + r"$"
 
 # Dates outside this range (a roll-over before year 1 or past year 9999) are
@@ -26,39 +27,35 @@ FIRST_DAY = "0001-01-01"
 LAST_DAY = "9999-12-31"
 
 
-def _parts(c: Column, pattern: str) -> tuple[Column, Column, Column, Column]:
-    matched = c.rlike(pattern)
-    day = F.regexp_extract(c, pattern, 1).try_cast("int")
-    month = F.regexp_extract(c, pattern, 2).try_cast("int")
-    year = F.regexp_extract(c, pattern, 3).try_cast("int")
-    return matched, day, month, year
+def _real_day(c: Column, pattern: str) -> Column:
+    """The calendar day that the text names, null when there is none; one match and one parse."""
+    return F.try_to_date(F.regexp_extract(c, pattern, 0), "d/M/yyyy")
+
+
+def _rolled_over(c: Column, pattern: str) -> Column:
+    """A day or month beyond the calendar counted on from the start of the year."""
+    day, month, year = (F.regexp_extract(c, pattern, i).try_cast("int") for i in (1, 2, 3))
+    start = F.make_date(year, F.lit(1), F.lit(1))
+    return F.date_add(F.add_months(start, month - 1), day - 1)
 
 
 def day_first_lenient(c: Column | str, exact: bool = False) -> Column:
     """Lenient day-first date; null when the text does not start with d/M/yyyy.
 
-    With ``exact=True`` the whole text must be the date.
+    With ``exact=True`` the whole text must be the date.  Only texts that name
+    no real day are taken apart.
     """
     text = F.col(c) if isinstance(c, str) else c
-    matched, day, month, year = _parts(text, DAY_FIRST_EXACT if exact else DAY_FIRST_PREFIX)
-    start = F.make_date(year, F.lit(1), F.lit(1))
-    rolled = F.date_add(F.add_months(start, month - 1), day - 1)
-    in_range = rolled.between(F.lit(FIRST_DAY), F.lit(LAST_DAY))
-    return F.when(matched & (year >= 1), F.when(in_range, rolled))
-
-
-def day_first_is_valid(c: Column | str) -> Column:
-    """True when the text starts with d/M/yyyy naming a real calendar day."""
-    text = F.col(c) if isinstance(c, str) else c
-    matched, day, month, year = _parts(text, DAY_FIRST_PREFIX)
-    month_ok = month.between(1, 12) & (year >= 1)
-    first = F.make_date(F.when(month_ok, year), F.when(month_ok, month), F.lit(1))
-    return F.coalesce(matched & month_ok & day.between(F.lit(1), F.dayofmonth(F.last_day(first))),
-                      F.lit(False))
+    pattern = DAY_FIRST_EXACT if exact else DAY_FIRST_PREFIX
+    kept = F.filter(F.array(_rolled_over(text, pattern)), lambda d: d.between(F.lit(FIRST_DAY), F.lit(LAST_DAY)))
+    return F.coalesce(_real_day(text, pattern), F.get(kept, F.lit(0)))
 
 
 def day_first_strict(c: Column | str) -> Column:
     """Day-first date only when it names a real calendar day, else null."""
-    text = F.col(c) if isinstance(c, str) else c
-    _, day, month, year = _parts(text, DAY_FIRST_PREFIX)
-    return F.when(day_first_is_valid(text), F.make_date(year, month, day))
+    return _real_day(F.col(c) if isinstance(c, str) else c, DAY_FIRST_PREFIX)
+
+
+def day_first_is_valid(c: Column | str) -> Column:
+    """True when the text starts with d/M/yyyy naming a real calendar day."""
+    return day_first_strict(c).isNotNull()

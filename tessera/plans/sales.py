@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import day_first_strict
 from tessera.functions.text import parse_float, parse_int_truncating, trim_whitespace
 from tessera.plans import sql_text as sql
+from tessera.session import output_dir, write_table
 from tessera.sources.tables import read_table
 
 
@@ -25,13 +26,15 @@ def accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "retail_rows")
     price = F.when(parse_float("UnitPrice").isNotNull(), trim_whitespace("UnitPrice").cast("decimal(27,10)"))
-    typed = raw.select(
-        "InvoiceNo", "StockCode", "Country", parse_int_truncating("Quantity").alias("Quantity"),
-        price.alias("_price"), day_first_strict("InvoiceDate").alias("day"),
-        F.col("InvoiceNo").startswith("C").alias("cancelled"),
-        F.nullif(F.regexp_replace("CustomerID", r"\.0\z", ""), F.lit("")).alias("customer"))
-    return (typed.where("Quantity is not null and _price is not null and day is not null")
-            .withColumn("value", F.col("Quantity").cast("decimal(10,0)") * F.col("_price")).drop("_price"))
+    # A generator keeps the filter below from parsing every field a second time.
+    parsed = F.inline(F.array(F.struct(parse_int_truncating("Quantity").alias("Quantity"), price.alias("_price"),
+                                       day_first_strict("InvoiceDate").alias("day"))))
+    customer = F.nullif(F.regexp_replace("CustomerID", r"\.0\z", ""), F.lit(""))
+    return (raw.select("InvoiceNo", "StockCode", "Country", "CustomerID", parsed)
+            .where("Quantity is not null and _price is not null and day is not null")
+            .select("InvoiceNo", "StockCode", "Country", "Quantity", "day",
+                    (F.col("Quantity").cast("decimal(10,0)") * F.col("_price")).alias("value"),
+                    F.col("InvoiceNo").startswith("C").alias("cancelled"), customer.alias("customer")))
 
 
 def money(total: Column) -> Column:
@@ -55,12 +58,13 @@ def retail_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and revenue of every known customer.
 
     Days are counted up to the latest day of the whole input, which comes
-    from the same aggregated rows as the customers.
+    from the same stored rows as the customers, so the export is read once.
     """
     bought = F.when(~F.col("cancelled"), F.col("InvoiceNo"))
-    per_customer = accepted_rows(spark, data_dir).groupBy("customer").agg(
+    per_customer = write_table(accepted_rows(spark, data_dir).groupBy("customer").agg(
         F.count_distinct(bought).alias("invoices"), F.max("day").alias("_day"),
-        F.max(F.when(~F.col("cancelled"), F.col("day"))).alias("_bought"), money(F.sum("value")).alias("revenue"))
+        F.max(F.when(~F.col("cancelled"), F.col("day"))).alias("_bought"), money(F.sum("value")).alias("revenue")),
+        output_dir(spark, "customer_value"))
     latest = per_customer.agg(F.max("_day")).scalar()
     return per_customer.where("customer is not null").select(
         F.col("customer").alias("CustomerID"), F.datediff(latest, "_bought").alias("recency_days"), "invoices", "revenue")
@@ -115,12 +119,13 @@ def retail_demand_forecast(spark: SparkSession, data_dir: str, weight: float = 0
 
     Weeks run from Monday to Sunday, and only whole weeks count.
     """
-    rows = accepted_rows(spark, data_dir).select("StockCode", "Quantity", "day", "cancelled")
+    sale = F.when(~F.col("cancelled"), F.col("Quantity"))
+    weekly = write_table(
+        accepted_rows(spark, data_dir).groupBy("StockCode", F.date_trunc("week", "day").cast("date").alias("_week"))
+        .agg(F.sum(sale).alias("x"), F.max("day").alias("_day")), output_dir(spark, "weekly_demand"))
     # The Monday after the last Sunday that the data reaches.
-    after = F.date_trunc("week", F.date_add(rows.agg(F.max("day")).scalar(), 1)).cast("date")
-    monday = F.date_trunc("week", "day").cast("date")
-    weekly = (rows.where(~F.col("cancelled")).withColumn("_after", after).where(F.col("day") < F.col("_after"))
-              .groupBy("StockCode", "_after", monday.alias("_week")).agg(F.sum("Quantity").alias("x")))
+    after = F.date_trunc("week", F.date_add(weekly.agg(F.max("_day")).scalar(), 1)).cast("date")
+    weekly = weekly.where("x is not null").withColumn("_after", after).where(F.col("_week") < F.col("_after"))
     sold = weekly.groupBy("StockCode", "_after").agg(F.array_sort(F.collect_list(F.struct("_week", "x"))).alias("_sold"))
     week_number = lambda day: (F.datediff(day, F.get("_sold", F.lit(0))["_week"]) / 7).cast("int")
     numbered = F.transform("_sold", lambda w: F.struct((week_number(w["_week"]) + 1).alias("t"), w["x"].alias("x")))
