@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from tessera.plans import baskets, eruptions, faces, papers, retail, specimens, weblogs
+from tessera.plans import baskets, eruptions, faces, networks, papers, retail, sales, specimens, weblogs
 from tessera.session import build_session
 
-MODULES = (retail, eruptions, specimens, baskets, weblogs, papers, faces)
+MODULES = (retail, sales, eruptions, specimens, baskets, weblogs, papers, networks, faces)
 
 
 def available_jobs() -> dict:

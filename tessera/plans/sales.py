@@ -129,7 +129,8 @@ def retail_demand_forecast(spark: SparkSession, data_dir: str, weight: float = 0
     sold = weekly.groupBy("StockCode", "_after").agg(F.array_sort(F.collect_list(F.struct("_week", "x"))).alias("_sold"))
     week_number = lambda day: (F.datediff(day, F.get("_sold", F.lit(0))["_week"]) / 7).cast("int")
     numbered = F.transform("_sold", lambda w: F.struct((week_number(w["_week"]) + 1).alias("t"), w["x"].alias("x")))
-    return (sold.select("StockCode", F.col("_after").alias("week"), week_number(F.col("_after")).alias("weeks"), numbered.alias("_weeks"))
+    return (sold.select("StockCode", F.col("_after").alias("week"), week_number(F.col("_after")).alias("weeks"),
+                        numbered.alias("_weeks"))
             .withColumn("_end", smoothed(F.col("_weeks"), F.col("weeks"), weight))
             .select("StockCode", "week", "weeks", F.col("_end.forecast").alias("forecast"),
                     F.when(F.col("weeks") > 1, F.col("_end.error") / (F.col("weeks") - 1)).alias("mean_error")))
@@ -139,7 +140,8 @@ def retail_demand_forecast(spark: SparkSession, data_dir: str, weight: float = 0
 # The same results in DuckDB SQL over the raw export, for independent checks.
 
 _ACCEPTED = f"""
-SELECT InvoiceNo, StockCode, {sql.as_int_truncating('Quantity')} AS Quantity, Country, starts_with(InvoiceNo, 'C') AS cancelled, {sql.day_first('InvoiceDate')} AS day,
+SELECT InvoiceNo, StockCode, {sql.as_int_truncating('Quantity')} AS Quantity, Country,
+       starts_with(InvoiceNo, 'C') AS cancelled, {sql.day_first('InvoiceDate')} AS day,
        nullif(regexp_replace(CustomerID, '\\.0$', ''), '') AS customer,
        {sql.as_int_truncating('Quantity')} * CAST({sql.ws_trim('UnitPrice')} AS DECIMAL(18,6)) AS value
 FROM retail_rows
