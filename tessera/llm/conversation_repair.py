@@ -231,7 +231,8 @@ def _long_pieces(turns: DataFrame, piece: int) -> DataFrame:
         .agg(F.array_sort(F.collect_list(row)).alias("rows")), output_dir(spark, "conversation-pieces"))
     marks = F.transform("rows", lambda r: r["mark"])
     last_role = (F.floor(F.element_at(marks, -1) / 4) + 1).cast("int")
-    chain = (pieces.select("conv_id", F.struct("piece", last_role.alias("role"), _piece_paths(marks).alias("paths")).alias("_piece"))
+    link = F.struct("piece", last_role.alias("role"), _piece_paths(marks).alias("paths"))
+    chain = (pieces.select("conv_id", link.alias("_piece"))
              .groupBy("conv_id").agg(F.sort_array(F.collect_list("_piece")).alias("_chain")))
     states = (chain.withColumn("_states", _piece_states(F.transform("_chain", lambda c: c["paths"])))
               .select("conv_id", F.size("_chain").alias("pieces"), F.posexplode("_states").alias("_at", "_state"), "_chain")

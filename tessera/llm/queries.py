@@ -1,7 +1,8 @@
 """The corpus jobs over a folder of tables, each returning one compact row per result.
 
-Every function takes the session and a folder with ``documents.parquet``,
-``embeddings.parquet`` and ``labels.parquet``, and works on whole tables.
+Most functions take the session and a folder with ``documents.parquet``,
+``embeddings.parquet``, ``labels.parquet`` and ``benchmark.parquet``, and work on whole
+tables.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm import (
-    byte_bpe, conversation_repair, language_id, line_dedup, ngram_join, packing, ranked_search, substring_dedup, suffix_dedup, toxicity,
-    vector_dedup, vector_search,
+    byte_bpe, conversation_repair, language_id, line_dedup, ngram_join, packing, ranked_search, substring_dedup,
+    suffix_dedup, toxicity, vector_dedup, vector_search,
 )
 from tessera.llm import personal_data as personal_data_spans
 from tessera.llm.workers import prepare_workers
