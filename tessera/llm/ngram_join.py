@@ -8,14 +8,13 @@ prefixes are made of rare ones.
    so copies and close copies are looked up once.
 2. Groups meet at the n-grams of their prefixes.  N-grams of one group only,
    and group rows whose size and position rule out every partner, are dropped.
-3. Groups are expanded to their distinct sets.  The most typical set of each
-   n-gram is compared with all others first.  Sets that this already connects
+3. Groups are expanded to their distinct sets.  A few sets of each n-gram, its
+   hubs, are compared with all others first.  Sets that this already connects
    need no further comparison; only pairs that are still in different
    components are compared after that.
 
-This is done twice: with outlines of the sets, a count per hash bucket that can
-only overrate what two sets share, and then, inside the components this gives,
-with the full sets.  So full sets are read for few documents.
+Before two full sets are compared, their outlines are: a count per hash bucket,
+which can only overrate what the sets share.
 
 No pair is lost for the components: each is either verified or already
 connected through verified links.
@@ -134,8 +133,7 @@ def _document_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray
     keys = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
     return pa.RecordBatch.from_arrays(
         [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(keys.view(np.int64)),
-         pa.array(groups.view(np.int64)), pa.array([outline(s) for s in sets], pa.binary())],
-        ["doc_id", "n_shingles", "set", "group", "outline"])
+         pa.array(groups.view(np.int64))], ["doc_id", "n_shingles", "set", "group"])
 
 
 def _prefix_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray) -> pa.RecordBatch:
@@ -149,27 +147,57 @@ def _prefix_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray)
 
 
 def _set_batches(n: int):
-    """The n-gram set of every listed document, under the key of its set."""
+    """The n-gram set of every listed document and its outline, under the key of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
                 sets = ngram_sets(data, offsets, n)
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.ListArray.from_arrays(
-                        pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["set", "grams"])
+                    [rows.column(0), pa.array([outline(s) for s in sets], pa.binary()), pa.ListArray.from_arrays(
+                        pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["set", "outline", "grams"])
     return run
 
 
+def _spanning(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Replace the links of a task by one from every node to the smallest it reaches there.
+
+    At most ``limit`` nodes are held at a time, so a large task gives several such stars.
+    """
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        top = node
+        while parent.setdefault(top, top) != top:
+            top = parent[top]
+        while parent[node] != top:
+            parent[node], node = top, parent[node]
+        return top
+
+    def stars() -> pa.RecordBatch:
+        ends = [(node, root(node)) for node in list(parent) if parent[node] != node]
+        return pa.RecordBatch.from_arrays([pa.array([e[i] for e in ends], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+        if len(parent) >= limit:
+            yield stars()
+            parent.clear()
+    yield stars()
+
+
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
-                      frequent_share: float = 0.002) -> DataFrame:
+                      frequent_share: float = 0.002, hubs: int = 3) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id``.
 
     Two documents are linked when their sets of ``n``-word sequences share at
     least ``percent`` of their union.  The component is the smallest
     ``doc_id`` reachable over links.  ``documents`` needs ``doc_id`` (long)
     and ``text``.  A null text, or one without words, has an empty set and is
-    linked with nothing.  Rows without ``doc_id`` are left out.
+    linked with nothing.  Rows without ``doc_id`` are left out.  ``hubs`` sets
+    of every n-gram are compared with all others before any other pair is.
     """
     spark = documents.sparkSession
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -179,10 +207,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     known = (table[0][by_gram], table[1][by_gram]) if len(by_gram) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
     frequent = spark.sparkContext.broadcast(known)
 
-    every = write_table(texts.mapInArrow(_described(n, percent, frequent, _document_rows),
-                                             "doc_id long, n_shingles long, set long, group long, outline binary"),
+    described = write_table(texts.mapInArrow(_described(n, percent, frequent, _document_rows),
+                                             "doc_id long, n_shingles long, set long, group long"),
                             output_dir(spark, "ngram-sets"))
-    described = every.drop("outline")
     prefixes = texts.mapInArrow(_described(n, percent, frequent, _prefix_rows),
                                 "gram long, group long, size int, place int")
     members = described.where("n_shingles > 0").select("group", "set").distinct()
@@ -204,46 +231,42 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     def pair(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    def connected(rows: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Components of the sets that meet at an n-gram and are ``similar``."""
-        typical = rows.groupBy("gram").agg(F.min(F.struct("place", "size", "set")).alias("hub"))
-        tried = write_table(rows.join(typical, "gram").where(F.col("set") != F.col("hub.set")).where(
-            reachable(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")))
-            .select(*pair("set", "hub.set")).distinct(), output_dir(spark, "ngram-hub-pairs"))
-        links = write_table(similar(tried), output_dir(spark, "ngram-links"))
-        found = components(links)
-        labelled = (rows.join(found.withColumnRenamed("node", "set"), "set", "left")
-                    .withColumn("component", F.coalesce("component", "set")))
-        mixed = (labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low <> high").select("gram"))
-        still_open = write_table(labelled.join(mixed, "gram"), output_dir(spark, "ngram-open"))
-        left, right = (still_open.select("gram", *[F.col(c).alias(f"{c}_{side}")
-                                                   for c in ("set", "size", "place", "component")]) for side in "ab")
-        rest = (left.join(right, "gram").where("component_a < component_b")
-                .where(reachable(F.col("size_a"), F.col("place_a"), F.col("size_b"), F.col("place_b")))
-                .select(*pair("set_a", "set_b")).distinct().join(tried, ["a", "b"], "left_anti"))
-        return components(links.union(similar(rest)))
-
-    outlines = write_table(every.join(rows.select("set").distinct(), "set").select("set", "outline")
-                           .dropDuplicates(["set"]), output_dir(spark, "ngram-outlines"))
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(outlines.toDF("a", "outline_a"), "a").join(outlines.toDF("b", "outline_b"), "b")
-                .select("a", "b", "outline_a", "outline_b").mapInArrow(_possible(percent), "a long, b long"))
-
-    possible = write_table(connected(rows, alike).toDF("set", "possible"), output_dir(spark, "ngram-possible"))
-    needed = described.join(possible, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    sets = write_table(texts.join(needed, "doc_id").select("set", "text")
-                       .mapInArrow(_set_batches(n), "set long, grams array<long>"), output_dir(spark, "ngram-texts"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = (alike(pairs).join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b"))
+    needed = described.join(rows.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    sets = write_table(texts.join(needed, "doc_id").select("set", "text").mapInArrow(
+        _set_batches(n), "set long, outline binary, grams array<long>"), output_dir(spark, "ngram-texts"))
+    outlines, grams = sets.select("set", "outline"), sets.select("set", "grams")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sets are similar enough."""
+        possible = (pairs.join(outlines.toDF("a", "outline_a"), "a").join(outlines.toDF("b", "outline_b"), "b")
+                    .select("a", "b", "outline_a", "outline_b").mapInArrow(_possible(percent), "a long, b long"))
+        both = possible.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         union = F.size("grams_a") + F.size("grams_b") - common
         return both.where(common * 100 >= union * percent).select("a", "b")
 
-    inside = rows.join(possible, "set").withColumn("gram", F.xxhash64("gram", "possible")).drop("possible")
-    found = connected(inside, verified)
+    # One order for all n-grams, so that a set meets few different hubs.
+    picked = rows.groupBy("gram").agg(*[F.min_by(F.struct("place", "size", "set"), F.xxhash64("set", F.lit(i)))
+                                        .alias(f"hub_{i}") for i in range(hubs)])
+    hub = F.explode(F.array_distinct(F.array(*[f"hub_{i}" for i in range(hubs)]))).alias("hub")
+    tried = write_table(rows.join(picked, "gram").select("set", "size", "place", hub)
+                        .where(F.col("set") != F.col("hub.set"))
+                        .where(reachable(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")))
+                        .select(*pair("set", "hub.set")).distinct(), output_dir(spark, "ngram-hub-pairs"))
+    links = write_table(similar(tried).mapInArrow(_spanning, "a long, b long"), output_dir(spark, "ngram-links"))
+    labelled = (rows.join(components(links).withColumnRenamed("node", "set"), "set", "left")
+                .withColumn("component", F.coalesce("component", "set")))
+    mixed = (labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("gram"))
+    still_open = write_table(labelled.join(mixed, "gram"), output_dir(spark, "ngram-open"))
+    left, right = (still_open.select("gram", *[F.col(c).alias(f"{c}_{side}")
+                                               for c in ("set", "size", "place", "component")]) for side in "ab")
+    rest = write_table(left.join(right, "gram").where("component_a < component_b")
+                       .where(reachable(F.col("size_a"), F.col("place_a"), F.col("size_b"), F.col("place_b")))
+                       .select(*pair("set_a", "set_b")).distinct().join(tried, ["a", "b"], "left_anti"),
+                       output_dir(spark, "ngram-other-pairs"))
+    found = components(links.union(similar(rest)).coalesce(spark.sparkContext.defaultParallelism)
+                       .mapInArrow(_spanning, "a long, b long"))
 
     labels = (described.join(found.withColumnRenamed("node", "set"), "set", "left")
               .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set"))))
