@@ -108,9 +108,9 @@ def _described(n: int, percent: int, frequent, rows_of: Callable):
 
 
 def outline(grams: np.ndarray) -> bytes:
-    """How many n-grams of a set fall in each of about one eighth as many hash buckets."""
-    buckets = 1 << max(4, len(grams).bit_length() - 3)
-    return np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype("<u4").tobytes()
+    """How many n-grams of a set fall in each of one to two times as many hash buckets."""
+    buckets = 1 << max(4, len(grams).bit_length())
+    return np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype("<u2").tobytes()
 
 
 def _possible(percent: int):
@@ -119,7 +119,7 @@ def _possible(percent: int):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+                a, b = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
                 size = int(a.sum()) + int(b.sum())
                 while len(a) != len(b):                     # halve the finer outline
                     a, b = (a, b) if len(a) > len(b) else (b, a)
@@ -231,40 +231,68 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     def pair(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    needed = described.join(rows.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    # Small tables are stored before they meet texts or full sets: the planner then knows
+    # their size, and shuffles the large side only where it can't send them to every task.
+    needed = write_table(described.join(rows.select("set").distinct(), "set").groupBy("set")
+                         .agg(F.min("doc_id").alias("doc_id")), output_dir(spark, "ngram-needed"))
     sets = write_table(texts.join(needed, "doc_id").select("set", "text").mapInArrow(
         _set_batches(n), "set long, outline binary, grams array<long>"), output_dir(spark, "ngram-texts"))
     outlines, grams = sets.select("set", "outline"), sets.select("set", "grams")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs whose sets are similar enough."""
-        possible = (pairs.join(outlines.toDF("a", "outline_a"), "a").join(outlines.toDF("b", "outline_b"), "b")
-                    .select("a", "b", "outline_a", "outline_b").mapInArrow(_possible(percent), "a long, b long"))
-        both = possible.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
+        both = pairs
+        for side in "ab":
+            own = outlines.join(pairs.select(F.col(side).alias("set")), "set", "left_semi")
+            both = both.join(own.toDF(side, f"outline_{side}"), side)
+        possible = write_table(both.select("a", "b", "outline_a", "outline_b").mapInArrow(
+            _possible(percent), "a long, b long"), output_dir(spark, "ngram-possible"))
+        both = possible
+        for side in "ab":
+            own = grams.join(possible.select(F.col(side).alias("set")), "set", "left_semi")
+            both = both.join(own.toDF(side, f"grams_{side}"), side)
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         union = F.size("grams_a") + F.size("grams_b") - common
         return both.where(common * 100 >= union * percent).select("a", "b")
 
-    # One order for all n-grams, so that a set meets few different hubs.
-    picked = rows.groupBy("gram").agg(*[F.min_by(F.struct("place", "size", "set"), F.xxhash64("set", F.lit(i)))
-                                        .alias(f"hub_{i}") for i in range(hubs)])
-    hub = F.explode(F.array_distinct(F.array(*[f"hub_{i}" for i in range(hubs)]))).alias("hub")
-    tried = write_table(rows.join(picked, "gram").select("set", "size", "place", hub)
-                        .where(F.col("set") != F.col("hub.set"))
-                        .where(reachable(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")))
-                        .select(*pair("set", "hub.set")).distinct(), output_dir(spark, "ngram-hub-pairs"))
-    links = write_table(similar(tried).mapInArrow(_spanning, "a long, b long"), output_dir(spark, "ngram-links"))
-    labelled = (rows.join(components(links).withColumnRenamed("node", "set"), "set", "left")
+    def labelled(links: DataFrame) -> DataFrame:
+        """The candidate rows, with the component that these links put each set in."""
+        return (rows.join(components(links).withColumnRenamed("node", "set"), "set", "left")
                 .withColumn("component", F.coalesce("component", "set")))
-    mixed = (labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+
+    def with_hubs(placed: DataFrame, hubs: int) -> DataFrame:
+        """Every set beside the hubs of its n-grams that are in other components."""
+        # One order for all n-grams, so that a set meets few different hubs.
+        picked = placed.groupBy("gram").agg(*[
+            F.min_by(F.struct("place", "size", "set", "component"), F.xxhash64("set", F.lit(i))).alias(f"hub_{i}")
+            for i in range(hubs)])
+        hub = F.explode(F.array_distinct(F.array(*[f"hub_{i}" for i in range(hubs)]))).alias("hub")
+        return (placed.join(picked, "gram").select("set", "size", "place", "component", hub)
+                .where(F.col("component") != F.col("hub.component"))
+                .where(reachable(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place"))))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return write_table(similar(pairs).mapInArrow(_spanning, "a long, b long"), output_dir(spark, "ngram-links"))
+
+    # One hub for each set connects most copies, so few are left to meet several.
+    one = with_hubs(rows.withColumn("component", F.col("set")), 1).groupBy("set").agg(
+        F.min_by("hub.set", F.xxhash64("hub.set", F.lit(0))).alias("hub"))
+    first = write_table(one.select(*pair("set", "hub")).distinct(), output_dir(spark, "ngram-first-pairs"))
+    links = linked(first)
+    placed = write_table(labelled(links), output_dir(spark, "ngram-placed"))
+    tried = write_table(with_hubs(placed, hubs).select(*pair("set", "hub.set")).distinct()
+                        .join(first, ["a", "b"], "left_anti"), output_dir(spark, "ngram-hub-pairs"))
+    links = links.union(linked(tried))
+    placed = labelled(links)
+    mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("gram"))
-    still_open = write_table(labelled.join(mixed, "gram"), output_dir(spark, "ngram-open"))
+    still_open = write_table(placed.join(mixed, "gram"), output_dir(spark, "ngram-open"))
     left, right = (still_open.select("gram", *[F.col(c).alias(f"{c}_{side}")
                                                for c in ("set", "size", "place", "component")]) for side in "ab")
     rest = write_table(left.join(right, "gram").where("component_a < component_b")
                        .where(reachable(F.col("size_a"), F.col("place_a"), F.col("size_b"), F.col("place_b")))
-                       .select(*pair("set_a", "set_b")).distinct().join(tried, ["a", "b"], "left_anti"),
-                       output_dir(spark, "ngram-other-pairs"))
+                       .select(*pair("set_a", "set_b")).distinct()
+                       .join(first.union(tried), ["a", "b"], "left_anti"), output_dir(spark, "ngram-other-pairs"))
     found = components(links.union(similar(rest)).coalesce(spark.sparkContext.defaultParallelism)
                        .mapInArrow(_spanning, "a long, b long"))
 
