@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import day_first_strict
 from tessera.functions.text import parse_float, parse_int_truncating, trim_whitespace
+from tessera.operators.recommend import recommend
 from tessera.plans import sql_text as sql
 from tessera.session import output_dir, write_table
 from tessera.sources.tables import read_table
@@ -136,6 +137,17 @@ def retail_demand_forecast(spark: SparkSession, data_dir: str, weight: float = 0
                     F.when(F.col("weeks") > 1, F.col("_end.error") / (F.col("weeks") - 1)).alias("mean_error")))
 
 
+def retail_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` products that go best with what each known customer bought, and that they have not bought yet.
+
+    Only codes that begin with a digit are products; postage and the like are not.
+    """
+    bought = (accepted_rows(spark, data_dir)
+              .where("customer is not null and Quantity > 0 and not cancelled and StockCode rlike '^[0-9]'")
+              .select("customer", F.col("StockCode").alias("product")).distinct())
+    return recommend(bought, k).select(F.col("customer").alias("CustomerID"), "rank", F.col("product").alias("StockCode"), "score")
+
+
 # ------------------------------------------------------- results stated in SQL
 # The same results in DuckDB SQL over the raw export, for independent checks.
 
@@ -169,3 +181,15 @@ SELECT r.InvoiceNo, r.customer AS CustomerID, r.StockCode, r.Quantity, r.day AS
        CAST(r.day - s.day AS INTEGER) AS days_kept
 FROM r ASOF LEFT JOIN s ON r.customer = s.customer AND r.StockCode = s.StockCode AND r.day >= s.day
 WHERE r.customer IS NOT NULL AND r.Quantity < 0 AND r.cancelled"""
+
+RECOMMENDATIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT customer AS c, StockCode AS p FROM ({_ACCEPTED})
+           WHERE customer IS NOT NULL AND Quantity > 0 AND NOT cancelled AND regexp_matches(StockCode, '^[0-9]')),
+n AS (SELECT p, count(*) AS n FROM b GROUP BY p),
+alike AS (SELECT x.p, y.p AS q, count(*) / sqrt(any_value(nx.n) * any_value(ny.n)) AS likeness
+          FROM b x JOIN b y ON x.c = y.c AND x.p <> y.p JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p GROUP BY x.p, y.p),
+s AS (SELECT b.c, q, round(sum(likeness), 9) AS score FROM b JOIN alike USING (p) GROUP BY b.c, q)
+SELECT c AS CustomerID, CAST(row_number() OVER (PARTITION BY c ORDER BY score DESC, q) AS INTEGER) AS rank,
+       q AS StockCode, score
+FROM s ANTI JOIN b ON s.c = b.c AND s.q = b.p WHERE score > 0
+QUALIFY rank <= 10"""

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from tessera.operators.recommend import recommend
 from tessera.plans.sales import accepted_rows, retail_customer_value, retail_demand_forecast, retail_monthly_sales
 
 COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
@@ -63,3 +64,17 @@ def test_demand_forecast_matches_a_week_by_week_reading(spark, sf):
         assert (r["week"], r["weeks"]) == (after, n)
         assert r["forecast"] == pytest.approx(forecast, abs=1e-9)
         assert r["mean_error"] == (pytest.approx(sum(errors) / (n - 1), abs=1e-9) if n > 1 else None)
+
+
+def test_recommendations_in_several_blocks_and_slices(spark):
+    bought = {"a": "123", "b": "124", "c": "23", "d": "5", "e": "12345"}
+    rows = spark.createDataFrame([(c, p) for c, own in bought.items() for p in own], "customer string, product string")
+    n = {p: sum(p in own for own in bought.values()) for p in "12345"}
+    both = lambda p, q: sum(p in own and q in own for own in bought.values())
+    expected = set()
+    for customer, own in bought.items():
+        scores = {q: round(sum(both(p, q) / (n[p] * n[q]) ** 0.5 for p in own), 9) for q in n if q not in own}
+        best = sorted((-score, q) for q, score in scores.items() if score > 0)[:2]
+        expected |= {(customer, i + 1, q, -score) for i, (score, q) in enumerate(best)}
+    assert {tuple(r) for r in recommend(rows, k=2, width=2, customers=2).collect()} == expected
+    assert recommend(rows.limit(0)).collect() == []
