@@ -14,7 +14,9 @@ prefixes are made of rare ones.
    components are compared after that.
 
 Before two full sets are compared, their outlines are: a count per hash bucket,
-which can only overrate what the sets share.
+which can only overrate what the sets share.  Outlines are small and stored for
+every document; full sets are built again from the texts, and only for pairs
+that pass.
 
 No pair is lost for the components: each is either verified or already
 connected through verified links.
@@ -107,6 +109,11 @@ def _described(n: int, percent: int, frequent, rows_of: Callable):
     return run
 
 
+def set_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """One hash for each whole set."""
+    return np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+
+
 def outline(grams: np.ndarray) -> bytes:
     """How many n-grams of a set fall in each of about one eighth as many hash buckets."""
     buckets = 1 << max(4, len(grams).bit_length() - 3)
@@ -130,10 +137,9 @@ def _possible(percent: int):
 
 
 def _document_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray) -> pa.RecordBatch:
-    keys = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(keys.view(np.int64)),
-         pa.array(groups.view(np.int64))], ["doc_id", "n_shingles", "set", "group"])
+        [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(set_keys(sets)), pa.array(groups.view(np.int64)),
+         pa.array([outline(s) for s in sets], pa.binary())], ["doc_id", "n_shingles", "set", "group", "outline"])
 
 
 def _prefix_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray) -> pa.RecordBatch:
@@ -147,15 +153,16 @@ def _prefix_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray)
 
 
 def _set_batches(n: int):
-    """The n-gram set of every listed document and its outline, under the key of its set."""
+    """The n-gram set of every listed text that has the wanted key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
                 sets = ngram_sets(data, offsets, n)
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([outline(s) for s in sets], pa.binary()), pa.ListArray.from_arrays(
-                        pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["set", "outline", "grams"])
+                found = pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(
+                    pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["set", "grams"])
+                # Another text may have the same doc_id.
+                yield found.filter(pa.array(set_keys(sets) == rows.column(0).to_numpy()))
     return run
 
 
@@ -208,7 +215,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     frequent = spark.sparkContext.broadcast(known)
 
     described = write_table(texts.mapInArrow(_described(n, percent, frequent, _document_rows),
-                                             "doc_id long, n_shingles long, set long, group long"),
+                                             "doc_id long, n_shingles long, set long, group long, outline binary"),
                             output_dir(spark, "ngram-sets"))
     prefixes = texts.mapInArrow(_described(n, percent, frequent, _prefix_rows),
                                 "gram long, group long, size int, place int")
@@ -231,15 +238,20 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     def pair(a: str, b: str) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    needed = described.join(rows.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    sets = write_table(texts.join(needed, "doc_id").select("set", "text").mapInArrow(
-        _set_batches(n), "set long, outline binary, grams array<long>"), output_dir(spark, "ngram-texts"))
-    outlines, grams = sets.select("set", "outline"), sets.select("set", "grams")
+    sets = write_table(described.join(rows.select("set").distinct(), "set").groupBy("set").agg(
+        F.min(F.struct("doc_id", "outline")).alias("first")).select("set", "first.*"), output_dir(spark, "ngram-outlines"))
+    outlines = sets.select("set", "outline")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs whose sets are similar enough."""
-        possible = (pairs.join(outlines.toDF("a", "outline_a"), "a").join(outlines.toDF("b", "outline_b"), "b")
-                    .select("a", "b", "outline_a", "outline_b").mapInArrow(_possible(percent), "a long, b long"))
+        possible = write_table(
+            pairs.join(outlines.toDF("a", "outline_a"), "a").join(outlines.toDF("b", "outline_b"), "b")
+            .select("a", "b", "outline_a", "outline_b").mapInArrow(_possible(percent), "a long, b long"),
+            output_dir(spark, "ngram-possible"))
+        needed = write_table(possible.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+                             .join(sets.select("set", "doc_id"), "set"), output_dir(spark, "ngram-needed"))
+        grams = write_table(texts.join(needed, "doc_id").select("set", "text").mapInArrow(
+            _set_batches(n), "set long, grams array<long>"), output_dir(spark, "ngram-full-sets"))
         both = possible.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         union = F.size("grams_a") + F.size("grams_b") - common

@@ -194,6 +194,26 @@ def test_many_near_copies_are_joined_without_comparing_all_pairs(spark, monkeypa
     assert len(compared) == 2 and sum(compared) < 200_000
 
 
+def test_full_sets_are_stored_only_for_pairs_that_may_be_similar(spark, monkeypatch):
+    # Made-up texts: each has its own words except one passage that all share, and two are near copies.
+    texts = [" ".join([f"w{i}x{j}" for j in range(100)] + [f"shared{j}" for j in range(40)]) for i in range(60)]
+    texts.append(texts[0] + " end")
+    stored = {}
+
+    def listing(frame, path):
+        table = write_table(frame, path)
+        if "grams" in table.columns:
+            stored[path] = table.count()
+        return table
+
+    write_table = ngram_join.write_table
+    monkeypatch.setattr(ngram_join, "write_table", listing)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in similar_documents(frame).collect()}
+    assert got == {i: i for i in range(60)} | {60: 0}
+    assert sum(stored.values()) == 2
+
+
 def test_encoding_equals_tiktoken_and_decodes(corpus):
     encoder = byte_bpe.BytePairEncoder.from_file(byte_bpe.rank_file())
     reference = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
