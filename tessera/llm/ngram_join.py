@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tessera.operators.components import components
 from tessera.llm.hashing import Stretches, mix, text_chunks, word_bounds, word_hashes
@@ -220,8 +220,8 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     prefixes = texts.mapInArrow(_described(n, percent, frequent, _prefix_rows),
                                 "gram long, group long, size int, place int")
     members = described.where("n_shingles > 0").select("group", "set").distinct()
-    shared = prefixes.groupBy("gram").count().where("count > 1").select("gram")
-    groups = prefixes.join(shared, "gram").distinct()
+    met = F.count("*").over(Window.partitionBy("gram"))
+    groups = prefixes.withColumn("met", met).where("met > 1").drop("met").distinct()
     rows = write_table(groups.join(members, "group").drop("group"), output_dir(spark, "ngram-prefixes"))
 
     def reachable(size: Column, place: Column, other: Column, other_place: Column | int = 0) -> Column:
