@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm.hashing import Stretches, byte_values, text_chunks
 from tessera.llm.substring_dedup import PATH_SCHEMA, compacted_paths
@@ -108,7 +108,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = 200, key_bytes: int = 100,
-                            batches: int = 2) -> DataFrame:
+                            batches: int = 3) -> DataFrame:
     """Per document: ``doc_id, n_bytes, n_removed, n_spans, kept_bytes``.
 
     A byte of the UTF-8 text is removed when a string of ``length`` bytes over
@@ -118,7 +118,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 200, key_bytes:
     ``documents`` needs ``doc_id`` (long) and ``text``; a null text is empty.
     Rows without ``doc_id`` are returned whole and take no part.  Rows that
     share a ``doc_id`` and a text are copies of each other.  The documents are
-    indexed in ``batches`` parts, as if they had arrived one after the other.
+    indexed in ``batches`` parts, as if they had arrived one after the other;
+    from three on, levels of the index merge.
     """
     spark = documents.sparkSession
     everything = documents.select("doc_id", "text")
@@ -143,8 +144,9 @@ def remove_repeated_strings(documents: DataFrame, length: int = 200, key_bytes:
     unclear = (firsts.join(differing, "node").select("first.*").groupBy("doc_id")
                .agg(F.collect_list(F.struct("start", "windows")).alias("stretches")))
     windows = texts.join(unclear, "doc_id").mapInArrow(_windows(length), "hash long, doc_id long, start int")
-    repeated = windows.groupBy("hash").count().where("count > 1").select("hash")
-    single = windows.join(repeated, "hash").select("doc_id", "start", (F.col("start") + length).alias("end"))
+    met = F.count("*").over(Window.partitionBy("hash"))
+    single = windows.withColumn("met", met).where("met > 1").select(
+        "doc_id", "start", (F.col("start") + length).alias("end"))
 
     # A span is one number, its start above its end, which takes a quarter of a struct's room in a list.
     span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")

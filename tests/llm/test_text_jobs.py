@@ -20,7 +20,7 @@ from tessera.llm.line_dedup import delete_repeated_lines
 from tessera.llm import ngram_join
 from tessera.llm.ngram_join import frequent_ngrams, similar_documents
 from tessera.llm.substring_dedup import remove_repeated_passages
-from tessera.llm.suffix_dedup import remove_repeated_strings
+from tessera.llm.suffix_dedup import SuffixLevels, remove_repeated_strings
 from tessera.llm.toxicity import ToxicLexicon, fit_lexicon, fold, with_toxicity
 
 SCHEMA = "doc_id long, text string, path string, start int"
@@ -194,6 +194,19 @@ def test_many_near_copies_are_joined_without_comparing_all_pairs(spark, monkeypa
     assert len(compared) == 2 and sum(compared) < 200_000
 
 
+def test_levels_of_the_suffix_index_merge(corpus, monkeypatch):
+    add, held = SuffixLevels.add, []
+
+    def watched(self, suffixes):
+        found = add(self, suffixes)
+        held.append([size for size, _ in self.levels])
+        return found
+
+    monkeypatch.setattr(SuffixLevels, "add", watched)
+    remove_repeated_strings(corpus[1])
+    assert held == [[1], [1, 1], [2, 1]]
+
+
 def test_full_sets_are_stored_only_for_pairs_that_may_be_similar(spark, monkeypatch):
     # Made-up texts: each has its own words except one passage that all share, and two are near copies.
     texts = [" ".join([f"w{i}x{j}" for j in range(100)] + [f"shared{j}" for j in range(40)]) for i in range(60)]
