@@ -6,7 +6,7 @@ one per order, each beside a matrix of log probabilities with one column per
 language, so a text is scored in every language with one binary search per
 character.  The language with the lowest cross-entropy per character wins.
 A text is accepted unless its cross-entropy is far outside what texts of that
-language show in a calibration sample.
+language show.
 """
 
 from __future__ import annotations
@@ -168,14 +168,13 @@ def _kneser_ney(languages: list[str], counts: pd.DataFrame) -> LanguageModel:
     return LanguageModel(languages, all_codes, logs, back, np.full(n_langs, np.inf))
 
 
-def fit_language_model(documents: DataFrame, least_share: float = 1e-6,
-                       calibration_rows: int = 4000) -> LanguageModel:
+def fit_language_model(documents: DataFrame, least_share: float = 1e-6) -> LanguageModel:
     """Learn a model from the ``text`` of every row with a ``lang``.
 
     All rows are counted.  Sequences that make up less than ``least_share`` of
     a language's characters are left out of its model, which bounds the model
     at ``1 / least_share`` entries per language whatever the corpus size.
-    Rejection limits come from a sample of about ``calibration_rows`` rows.
+    Rejection limits come from the cross-entropy of all these rows.
     Without labelled text the model knows no language and cannot reject any.
     """
     spark = documents.sparkSession
@@ -189,10 +188,7 @@ def fit_language_model(documents: DataFrame, least_share: float = 1e-6,
     table = counts.where(F.col("n") >= least[F.col("lang")]).toPandas()
     model = _kneser_ney(sorted(sizes), table.sort_values(["lang", "code"]))
 
-    rows = labelled.count()
-    share = min(1.0, calibration_rows / max(rows, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    spread = (with_language(sample.withColumnRenamed("lang", "known"), model).where("lang_pred = known")
+    spread = (with_language(labelled.withColumnRenamed("lang", "known"), model).where("lang_pred = known")
               .groupBy("known").agg(F.avg("cross_entropy").alias("mean"),
                                     F.coalesce(F.stddev_pop("cross_entropy"), F.lit(0.0)).alias("sd")).collect())
     for row in spread:

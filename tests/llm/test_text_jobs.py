@@ -304,6 +304,14 @@ def test_folding_and_harmless_phrases():
     assert lexicon.evidence("you clown") > 0 and lexicon.evidence("a clown fish swims") == 0
 
 
+def test_rejection_limits_come_from_all_labelled_texts(spark):
+    rng = random.Random(3)                                  # invented texts in an invented language
+    rows = [(i, " ".join("".join(rng.choices("aabcde", k=rng.randint(1, 6))) for _ in range(4)), "xx") for i in range(9000)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    entropy = model.entropies([text for _, text, _ in rows])[0][:, 0]
+    assert model.limits[0] == pytest.approx(entropy.mean() + max(6 * entropy.std(), 1.0), rel=1e-9)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     encoder = byte_bpe.BytePairEncoder.from_file(byte_bpe.rank_file())
