@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 import tessera
+from tessera.session import limit_batches
 
 _shipped: set[str] = set()
 
@@ -19,9 +20,7 @@ ROWS_PER_BATCH = 1000
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the package to all workers, once per application, and keep the session's batches small."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= ROWS_PER_BATCH:
-        spark.conf.set(setting, str(ROWS_PER_BATCH))
+    limit_batches(spark, ROWS_PER_BATCH)
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         source = os.path.dirname(os.path.dirname(os.path.abspath(tessera.__file__)))

@@ -21,12 +21,14 @@ from tessera.operators.features import ScaledPCAModel, fit_scaled_pca, fit_scale
 from tessera.operators.nearest import nearest_label
 from tessera.operators.ordering import with_global_position
 from tessera.operators.quarantine import quarantine
-from tessera.session import checkpoint_root, output_dir, write_table
+from tessera.session import checkpoint_root, limit_batches, output_dir, write_table
 from tessera.sources.tables import read_table
 
 CROP = 50
 LABEL_MARKER = "_0"
 COMPONENTS = 15
+#: Images that go to a worker at once.  Files and pixel vectors are large, so the usual 10,000 take much memory.
+IMAGES_PER_BATCH = 200
 
 
 def file_name(path: Column) -> Column:
@@ -47,7 +49,11 @@ def file_names(images: DataFrame) -> DataFrame:
 
 
 def decoded(images: DataFrame, crop: int = CROP) -> DataFrame:
-    """Header fields and the grey window of each file, with its name and label."""
+    """Header fields and the grey window of each file, with its name and label.
+
+    Keeps the session's batches small, for this step and those on its vectors.
+    """
+    limit_batches(images.sparkSession, IMAGES_PER_BATCH)
     return (images.select("path", file_name(F.col("path")).alias("file_name"),
                           decode_images_udf(F.col("content"), F.lit(crop)).alias("d"))
             .select("path", "file_name", label_of(F.col("file_name")).alias("label"), "d.*"))

@@ -126,3 +126,17 @@ def test_scaled_features_and_components_match_numpy(spark, face_dir):
     for row in faces.face_principal_components(spark, face_dir, k=2).collect():
         loading = np.array(row["loadings"])
         assert np.allclose(np.cov(want, rowvar=False) @ loading, row["variance"] * loading, atol=1e-6 * row["variance"])
+
+
+@pytest.mark.parametrize("job", [
+    faces.face_pca_apply,
+])
+def test_workers_get_few_images_at_once(spark, face_dir, job):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    try:
+        job(spark, face_dir)
+        assert int(spark.conf.get(setting)) <= 200
+    finally:
+        spark.conf.set(setting, before)
