@@ -138,6 +138,7 @@ def test_scaled_features_and_components_match_numpy(spark, face_dir):
     faces.face_principal_components,
     faces.face_recognition,
     faces.face_standard_scale,
+    faces.face_images_per_label,
 ])
 def test_workers_get_few_images_at_once(spark, face_dir, job):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
