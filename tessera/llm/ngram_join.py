@@ -13,10 +13,11 @@ prefixes are made of rare ones.
    need no further comparison; only pairs that are still in different
    components are compared after that.
 
-Before two full sets are compared, their outlines are: a count per hash bucket,
-which can only overrate what the sets share.  Outlines are small and stored for
+Before two full sets are compared, their outlines are: a bit per hash bucket, odd
+or even, which can only overrate what the sets share.  Outlines are small and stored for
 every document; full sets are built again from the texts, and only for pairs
-that pass.
+that pass.  A still shorter outline of fixed length drops most pairs of
+step 3 before they are listed.
 
 No pair is lost for the components: each is either verified or already
 connected through verified links.
@@ -34,6 +35,9 @@ from tessera.operators.components import components
 from tessera.llm.hashing import Stretches, mix, text_chunks, word_bounds, word_hashes
 from tessera.session import output_dir, write_table
 
+#: 64-bit numbers that hold the short outline of a set.  Four tell apart sets of up to about 500 n-grams.
+MARKS = 4
+
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
     """Sorted distinct n-gram hashes of every text, with A-Z in lower case.
@@ -114,10 +118,29 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
 
 
+def odd_buckets(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """For each of ``buckets`` hash buckets, a bit that tells whether an odd number of n-grams falls there."""
+    count = np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((count & 1).astype(np.uint8), bitorder="little")
+
+
 def outline(grams: np.ndarray) -> bytes:
-    """How many n-grams of a set fall in each of about one eighth as many hash buckets."""
-    buckets = 1 << max(4, len(grams).bit_length() - 3)
-    return np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype("<u4").tobytes()
+    """The size of a set and its odd buckets, out of about as many as it has n-grams."""
+    return np.uint32(len(grams)).tobytes() + odd_buckets(grams, 1 << max(6, len(grams).bit_length())).tobytes()
+
+
+def most_common(a: bytes, b: bytes) -> int:
+    """The most n-grams that the sets of two outlines can share.
+
+    A bucket that is odd in one outline only holds an n-gram that the other set lacks.
+    """
+    size = int.from_bytes(a[:4], "little") + int.from_bytes(b[:4], "little")
+    a, b = sorted((a[4:], b[4:]), key=len)
+    bits, width = int.from_bytes(b, "little"), len(b) * 8
+    while width > len(a) * 8:                               # halve the finer outline
+        width //= 2
+        bits = (bits >> width) ^ (bits & ((1 << width) - 1))
+    return (size - (bits ^ int.from_bytes(a, "little")).bit_count()) // 2
 
 
 def _possible(percent: int):
@@ -126,12 +149,8 @@ def _possible(percent: int):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
-                size = int(a.sum()) + int(b.sum())
-                while len(a) != len(b):                     # halve the finer outline
-                    a, b = (a, b) if len(a) > len(b) else (b, a)
-                    a = a.reshape(2, -1).sum(axis=0)
-                keep.append(int(np.minimum(a, b).sum()) * (100 + percent) >= size * percent)
+                size = int.from_bytes(a[:4], "little") + int.from_bytes(b[:4], "little")
+                keep.append(most_common(a, b) * (100 + percent) >= size * percent)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
     return run
 
@@ -139,7 +158,9 @@ def _possible(percent: int):
 def _document_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(set_keys(sets)), pa.array(groups.view(np.int64)),
-         pa.array([outline(s) for s in sets], pa.binary())], ["doc_id", "n_shingles", "set", "group", "outline"])
+         pa.array([outline(s) for s in sets], pa.binary()),
+         pa.array([odd_buckets(s, 64 * MARKS).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+        ["doc_id", "n_shingles", "set", "group", "outline", "marks"])
 
 
 def _prefix_rows(ids: pa.Array, sets: list, prefixes: list, groups: np.ndarray) -> pa.RecordBatch:
@@ -215,7 +236,8 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     frequent = spark.sparkContext.broadcast(known)
 
     described = write_table(texts.mapInArrow(_described(n, percent, frequent, _document_rows),
-                                             "doc_id long, n_shingles long, set long, group long, outline binary"),
+                                             "doc_id long, n_shingles long, set long, group long, outline binary, "
+                                             "marks array<long>"),
                             output_dir(spark, "ngram-sets"))
     prefixes = texts.mapInArrow(_described(n, percent, frequent, _prefix_rows),
                                 "gram long, group long, size int, place int")
@@ -239,7 +261,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
     sets = write_table(described.join(rows.select("set").distinct(), "set").groupBy("set").agg(
-        F.min(F.struct("doc_id", "outline")).alias("first")).select("set", "first.*"), output_dir(spark, "ngram-outlines"))
+        F.min(F.struct("doc_id", "outline", "marks")).alias("first")).select("set", "first.*"), output_dir(spark, "ngram-outlines"))
     outlines = sets.select("set", "outline")
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -270,11 +292,17 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
                 .withColumn("component", F.coalesce("component", "set")))
     mixed = (labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("gram"))
-    still_open = write_table(labelled.join(mixed, "gram"), output_dir(spark, "ngram-open"))
+    still_open = write_table(labelled.join(mixed, "gram").join(sets.select("set", "marks"), "set"),
+                             output_dir(spark, "ngram-open"))
     left, right = (still_open.select("gram", *[F.col(c).alias(f"{c}_{side}")
-                                               for c in ("set", "size", "place", "component")]) for side in "ab")
+                                               for c in ("set", "size", "place", "component", "marks")])
+                   for side in "ab")
+    # Every bucket that is odd in one set only holds an n-gram that the other lacks.
+    lacking = sum(F.bit_count(F.col("marks_a")[i].bitwiseXOR(F.col("marks_b")[i])) for i in range(MARKS))
+    both_sizes = F.col("size_a") + F.col("size_b")
     rest = write_table(left.join(right, "gram").where("component_a < component_b")
                        .where(reachable(F.col("size_a"), F.col("place_a"), F.col("size_b"), F.col("place_b")))
+                       .where((both_sizes - lacking) * (100 + percent) >= both_sizes * (2 * percent))
                        .select(*pair("set_a", "set_b")).distinct().join(tried, ["a", "b"], "left_anti"),
                        output_dir(spark, "ngram-other-pairs"))
     found = components(links.union(similar(rest)).coalesce(spark.sparkContext.defaultParallelism)

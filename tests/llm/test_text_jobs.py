@@ -227,6 +227,35 @@ def test_full_sets_are_stored_only_for_pairs_that_may_be_similar(spark, monkeypa
     assert sum(stored.values()) == 2
 
 
+def test_texts_that_only_share_a_passage_are_not_listed_as_pairs(spark, monkeypatch):
+    # Made-up texts in groups of nine, each with its own words and its group's passage.
+    texts = [" ".join([f"w{i}x{j}" for j in range(100)] + [f"shared{i // 9}x{j}" for j in range(60)]) for i in range(90)]
+    listed = []
+
+    def counting(frame, path):
+        table = write_table(frame, path)
+        if "ngram-other-pairs/" in path:
+            listed.append(table.count())
+        return table
+
+    write_table = ngram_join.write_table
+    monkeypatch.setattr(ngram_join, "write_table", counting)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert all(r["doc_id"] == r["component_id"] for r in similar_documents(frame).collect())
+    assert listed == [0]
+
+
+def test_outlines_never_underrate_what_sets_share():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        pool = rng.integers(1 << 63, size=int(rng.integers(1, 3000)), dtype=np.uint64)
+        a, b = (np.unique(rng.choice(pool, int(rng.integers(1, 1500)))) for _ in range(2))
+        common = len(np.intersect1d(a, b))
+        assert common <= ngram_join.most_common(ngram_join.outline(a), ngram_join.outline(b)) <= (len(a) + len(b)) // 2
+        odd = np.unpackbits(ngram_join.odd_buckets(a, 256) ^ ngram_join.odd_buckets(b, 256)).sum()
+        assert 2 * common <= len(a) + len(b) - odd
+
+
 def test_encoding_equals_tiktoken_and_decodes(corpus):
     encoder = byte_bpe.BytePairEncoder.from_file(byte_bpe.rank_file())
     reference = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
