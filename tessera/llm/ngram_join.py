@@ -1,8 +1,9 @@
 """Link documents whose word n-gram sets have a high Jaccard similarity.
 
 A prefix join: if two sets are similar enough, the first few n-grams of both,
-in one common order, overlap.  The order puts frequent n-grams last, so that
-prefixes are made of rare ones.
+in one common order, overlap.  The order puts n-grams of ten texts or more last, the
+most frequent at the very end, so that prefixes are made of rare ones.  Texts that
+share only a quotation or a notice then never meet, however many hold it.
 
 1. Documents with the same prefix and set size are collapsed into one group,
    so copies and close copies are looked up once.
@@ -38,6 +39,10 @@ from tessera.session import output_dir, write_table
 #: 64-bit numbers that hold the short outline of a set.  Four tell apart sets of up to about 500 n-grams.
 MARKS = 4
 
+#: The most n-grams that are ordered by their count; every task holds them.  All others count as rare, which
+#: only makes more sets meet.
+RANKED = 1 << 20
+
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
     """Sorted distinct n-gram hashes of every text, with A-Z in lower case.
@@ -56,12 +61,13 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray
     return sets
 
 
-def _frequent(n: int, share: float, texts: int = 8192):
-    """N-grams that are in at least ``share`` of some ``texts`` neighbouring texts, with their count there."""
-    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+def _repeated(n: int, texts: int = 8192, rows: int = 1 << 16):
+    """N-grams that are in more than one of some ``texts`` neighbouring texts, with their count there."""
+    def repeated(sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         grams, count = np.unique(np.concatenate(sets), return_counts=True)
-        kept = count >= max(10, share * len(sets))
-        return pa.RecordBatch.from_arrays([pa.array(grams[kept].view(np.int64)), pa.array(count[kept])], ["gram", "n"])
+        grams, count = grams[count > 1].view(np.int64), count[count > 1]
+        for at in range(0, len(grams), rows):
+            yield pa.RecordBatch.from_arrays([pa.array(grams[at:at + rows]), pa.array(count[at:at + rows])], ["gram", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: list[np.ndarray] = []
@@ -69,35 +75,47 @@ def _frequent(n: int, share: float, texts: int = 8192):
             for _, data, offsets in text_chunks(batch):
                 sets += ngram_sets(data, offsets, n)
                 if len(sets) >= texts:
-                    yield often(sets)
+                    yield from repeated(sets)
                     sets = []
         if sets:
-            yield often(sets)
+            yield from repeated(sets)
     return run
 
 
-def frequent_ngrams(texts: DataFrame, n: int, share: float) -> DataFrame:
+def frequent_ngrams(texts: DataFrame, n: int, share: float = 0) -> DataFrame:
     """``gram, n`` of the n-grams in at least ``share`` of all texts, and 10 at least.
 
-    There are at most 1 / share of them per n-gram of an average text, however
-    many texts there are.  Counts leave out stretches of texts where an n-gram
-    is rarer, so one close to the bound may be missing.
+    Counts leave out stretches of texts where an n-gram is in one text only, so
+    one close to the bound may be missing.
     """
-    least = max(10, share * texts.count())
-    return (texts.select("text").mapInArrow(_frequent(n, share), "gram long, n long")
+    least = max(10, share * texts.count()) if share else 10
+    return (texts.select("text").mapInArrow(_repeated(n), "gram long, n long")
             .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
+def _counts_of(grams: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that looks up n-grams in the sorted ``grams``: their counts, and 0 for all others."""
+    mask = np.uint64((1 << (8 * len(grams)).bit_length()) - 1)
+    listed = np.zeros(int(mask) + 1, bool)                  # most n-grams are ruled out by their last bits
+    listed[grams & mask] = True
+
+    def look_up(wanted: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(wanted), np.int64)
+        maybe = np.flatnonzero(listed[wanted & mask])
+        at = np.minimum(np.searchsorted(grams, wanted[maybe]), len(grams) - 1)
+        found[maybe] = np.where(grams[at] == wanted[maybe], counts[at], 0)
+        return found
+    return look_up
+
+
 def _described(n: int, percent: int, frequent, rows_of: Callable):
     """Run ``rows_of(ids, sets, prefixes, groups)`` over chunks of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = frequent.value
+        count = _counts_of(*frequent.value)
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
                 sets = ngram_sets(data, offsets, n)
-                flat = np.concatenate(sets)
-                at = np.minimum(np.searchsorted(grams, flat), len(grams) - 1)
-                weight = np.where(grams[at] == flat, counts[at], 0)
+                weight = count(np.concatenate(sets))
                 ends = np.cumsum([len(s) for s in sets])
                 prefixes, groups = [], []
                 for own, end in zip(sets, ends.tolist()):
@@ -217,7 +235,7 @@ def _spanning(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterat
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
-                      frequent_share: float = 0.002, hubs: int = 3) -> DataFrame:
+                      frequent_share: float = 0, hubs: int = 3) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id``.
 
     Two documents are linked when their sets of ``n``-word sequences share at
@@ -226,10 +244,14 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80,
     and ``text``.  A null text, or one without words, has an empty set and is
     linked with nothing.  Rows without ``doc_id`` are left out.  ``hubs`` sets
     of every n-gram are compared with all others before any other pair is.
+    N-grams in fewer than 10 texts, or ``frequent_share`` of them, count as rare.
     """
     spark = documents.sparkSession
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    often = frequent_ngrams(texts, n, frequent_share).orderBy("gram").toPandas()
+    counted = write_table(frequent_ngrams(texts, n, frequent_share), output_dir(spark, "ngram-counts"))
+    listed = counted.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    least = min(listed["n"][listed["count"].cumsum() <= RANKED], default=float("inf"))
+    often = counted.where(F.col("n") >= float(least)).toPandas()
     table = (often["gram"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64))
     by_gram = np.argsort(table[0])
     known = (table[0][by_gram], table[1][by_gram]) if len(by_gram) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))

@@ -245,6 +245,25 @@ def test_texts_that_only_share_a_passage_are_not_listed_as_pairs(spark, monkeypa
     assert listed == [0]
 
 
+def test_texts_that_share_a_widespread_passage_never_meet(spark, monkeypatch):
+    # Made-up texts: 32 hold each passage, 8 in every partition, next to words of their own.
+    texts = [" ".join([f"w{i}x{j}" for j in range(100)] + [f"shared{i % 5}x{j}" for j in range(60)]) for i in range(160)]
+    met = []
+
+    def counting(frame, path):
+        table = write_table(frame, path)
+        if "ngram-candidates/" in path:
+            met.append(table.count())
+        return table
+
+    write_table = ngram_join.write_table
+    monkeypatch.setattr(ngram_join, "write_table", counting)
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), 4)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["doc_id"] == r["component_id"] for r in got) and len(got) == 160
+    assert met == [0]
+
+
 def test_outlines_never_underrate_what_sets_share():
     rng = np.random.default_rng(8)
     for _ in range(300):
