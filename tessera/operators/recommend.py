@@ -46,26 +46,32 @@ def recommend(bought: DataFrame, k: int = 10, width: int = 512, customers: int =
                           output_dir(spark, "baskets"))
     slices = baskets.count() // customers + 1
     blocks = F.explode(F.sequence(F.lit(0), F.lit(max(n - 1, 0) // width))).alias("block")
-    dealt = baskets.select("customer", "items", F.pmod(F.xxhash64("customer"), F.lit(slices)).alias("slice"), blocks)
+    dealt = baskets.select("customer", "items", blocks,
+                           F.pmod(F.xxhash64("customer"), F.lit(slices)).cast("int").alias("slice"))
 
+    # Two products have the same count in either order, so only the block of the later one counts them.
     def together(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         first = int(key[0]) * width
-        both = sum(matrix.T @ matrix[:, first:first + width] for _, matrix in _chunks(rows["items"], n))
-        p, q = np.nonzero(both)
+        both = sum(matrix[:, :first + width].T @ matrix[:, first:first + width] for _, matrix in _chunks(rows["items"], n))
+        p, q = np.nonzero(np.triu(both, -first))
         return pd.DataFrame({"p": p, "q": q + first, "n": both[p, q].astype(np.int64)})
 
     counts = write_table(dealt.groupBy("block", "slice").applyInPandas(together, "p int, q int, n long")
-                         .groupBy("p", "q").agg(F.sum("n").alias("n")), output_dir(spark, "bought_together"))
-    own = counts.where("p = q")
-    alike = (counts.join(own.select("p", F.col("n").alias("n_p")), "p").join(own.select("q", F.col("n").alias("n_q")), "q")
-             .select("p", "q", (F.col("n") / F.sqrt(F.col("n_p").cast("double") * F.col("n_q"))).alias("likeness"),
-                     F.floor(F.col("q") / width).cast("int").alias("block"),
-                     F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice")))
+                         .groupBy("p", "q").agg(F.sum("n").cast("int").alias("n")), output_dir(spark, "bought_together"))
+    pairs = counts.where("p < q")
+    place = [F.floor(F.col("q") / width).cast("int").alias("block"), (F.col("q") % width).alias("place")]
+    # The blocks of both products need their count.  Every block needs each product's own number, in an extra place.
+    needed = (pairs.union(pairs.select("q", "p", "n")).select("p", "n", *place)
+              .unionByName(counts.where("p = q").select("p", "n", blocks, F.lit(width).alias("place")))
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
 
-    def best(key: tuple, rows: pd.DataFrame, likeness: pd.DataFrame) -> pd.DataFrame:
+    def best(key: tuple, rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         first = int(key[0]) * width
-        alike = np.zeros((n, min(width, n - first)))
-        alike[likeness["p"], likeness["q"] - first] = likeness["likeness"]
+        both = np.zeros((n, width + 1))
+        both[counts["p"], counts["place"]] = counts["n"]
+        alike, buyers = both[:, :min(width, n - first)], both[:, width]
+        for p in np.flatnonzero(buyers):
+            alike[p] /= np.sqrt(buyers[p] * np.maximum(buyers[first:first + width], 1))
         # A slice can lack customers; the empty frame then gives the columns their types.
         found = [pd.DataFrame({"customer": pd.Series(dtype=object), "id": pd.Series(dtype="int64"),
                                "score": pd.Series(dtype="float64")})]
@@ -79,7 +85,7 @@ def recommend(bought: DataFrame, k: int = 10, width: int = 512, customers: int =
                                        "id": top[row, place] + first, "score": score[row, place]}))
         return pd.concat(found)
 
-    candidates = (dealt.groupBy("block", "slice").cogroup(alike.groupBy("block", "slice"))
+    candidates = (dealt.groupBy("block", "slice").cogroup(needed.groupBy("block", "slice"))
                   .applyInPandas(best, "customer string, id int, score double"))
     rank = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("score"), "id"))
     return (candidates.withColumn("rank", rank).where(F.col("rank") <= k).join(products, "id")

@@ -66,15 +66,36 @@ def test_demand_forecast_matches_a_week_by_week_reading(spark, sf):
         assert r["mean_error"] == (pytest.approx(sum(errors) / (n - 1), abs=1e-9) if n > 1 else None)
 
 
-def test_recommendations_in_several_blocks_and_slices(spark):
-    bought = {"a": "123", "b": "124", "c": "23", "d": "5", "e": "12345"}
-    rows = spark.createDataFrame([(c, p) for c, own in bought.items() for p in own], "customer string, product string")
-    n = {p: sum(p in own for own in bought.values()) for p in "12345"}
+def recommended(bought, k):
+    """What ``recommend`` should find for ``{customer: products}``, product by product."""
+    products = set().union(*bought.values())
+    n = {p: sum(p in own for own in bought.values()) for p in products}
     both = lambda p, q: sum(p in own and q in own for own in bought.values())
     expected = set()
     for customer, own in bought.items():
-        scores = {q: round(sum(both(p, q) / (n[p] * n[q]) ** 0.5 for p in own), 9) for q in n if q not in own}
-        best = sorted((-score, q) for q, score in scores.items() if score > 0)[:2]
+        scores = {q: round(sum(both(p, q) / (n[p] * n[q]) ** 0.5 for p in own), 9) for q in products if q not in own}
+        best = sorted((-score, q) for q, score in scores.items() if score > 0)[:k]
         expected |= {(customer, i + 1, q, -score) for i, (score, q) in enumerate(best)}
-    assert {tuple(r) for r in recommend(rows, k=2, width=2, customers=2).collect()} == expected
+    return expected
+
+
+def test_recommendations_in_several_blocks_and_slices(spark):
+    bought = {"a": "123", "b": "124", "c": "23", "d": "5", "e": "12345"}
+    rows = spark.createDataFrame([(c, p) for c, own in bought.items() for p in own], "customer string, product string")
+    assert {tuple(r) for r in recommend(rows, k=2, width=2, customers=2).collect()} == recommended(bought, 2)
     assert recommend(rows.limit(0)).collect() == []
+
+
+def test_recommendations_with_repeated_and_missing_names(spark):
+    bought = {None: "12", "a": "1123", "b": "334", "c": "4", "d": "15"}
+    rows = [(c, p) for c, own in bought.items() for p in own] + [("a", None), ("c", None), ("e", None)]
+    rows = spark.createDataFrame(rows, "customer string, product string")
+    expected = recommended({c: set(p) for c, p in bought.items()}, 3)
+    for width, customers in ((2, 2), (512, 100_000)):
+        assert {tuple(r) for r in recommend(rows, 3, width, customers).collect()} == expected
+
+
+def test_recommendations_join_only_the_product_names(spark):
+    rows = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "1")], "customer string, product string")
+    plan = recommend(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 1, plan      # the counts of all pairs of products are too many to join
