retail_return_matches: drop sales of products never returned early

Symptom: the job shuffled 56 MB for 12 MB of input, although only about 23,000 of 1.5 million lines are returns.
Evidence: all sales were shuffled twice, once to keep one per customer, product and day and once to sort them next to the returns, and most belong to products that the customer never returned.
Fix: store the returned lines first and keep only sales whose customer and product occur among them, in a shuffled hash join that holds the returns and streams the sales.
Effect: at 1 GB of input CPU 340 -> 286 s, shuffle 0.61 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 168 -> 42 MB; at 6 GB of input CPU 1071 -> 745 s, shuffle 3.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.06 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 403 -> 134 MB; with hot keys, at 1 GB of input CPU 307 -> 311 s, shuffle 0.51 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -74,13 +74,19 @@ def retail_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every returned line with the latest earlier sale of the product to the same customer.
 
-    Sales shrink to one row per customer, product and day first.  Each return
-    then takes the last sale before it in one sort, without a join.
+    Only sales of a product that the customer returned at some time count, and
+    they shrink to one row per customer, product and day first.  Each return
+    then takes the last sale before it in one sort.
     """
     rows = accepted_rows(spark, data_dir).where("customer is not null")
-    sale = (rows.where("Quantity > 0 and not cancelled").groupBy("customer", "StockCode", "day")
-            .agg(F.max("InvoiceNo").alias("_sale")))
-    returned = rows.where("Quantity < 0 and cancelled").select("customer", "StockCode", "day", "InvoiceNo", "Quantity")
+    returned = write_table(rows.where("Quantity < 0 and cancelled")
+                           .select("customer", "StockCode", "day", "InvoiceNo", "Quantity"), output_dir(spark, "returned_lines"))
+    # Joined by hash, missing codes match as well; a sale that matches by chance finds no return below.
+    # Returns grow with the sales, so they are not broadcast, and only they are kept in memory.
+    pair = F.xxhash64("customer", "StockCode")
+    pairs = returned.select(pair.alias("_returned")).hint("shuffle_hash")
+    sale = (rows.where("Quantity > 0 and not cancelled").join(pairs, pair == F.col("_returned"), "left_semi")
+            .groupBy("customer", "StockCode", "day").agg(F.max("InvoiceNo").alias("_sale")))
     so_far = (Window.partitionBy("customer", "StockCode").orderBy("day", F.col("_sale").isNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     last = F.last(F.when(F.col("_sale").isNotNull(), F.struct("day", "_sale")), ignorenulls=True).over(so_far)

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from tessera.operators.recommend import recommend
-from tessera.plans.sales import accepted_rows, retail_customer_value, retail_demand_forecast, retail_monthly_sales
+from tessera.plans.sales import (accepted_rows, retail_customer_value, retail_demand_forecast, retail_monthly_sales,
+                                 retail_return_matches)
 
 COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 
@@ -40,6 +41,24 @@ def test_customer_value(spark, folder):
     assert got == {"7": (days, 1, Decimal("0.00")), "8": (None, 0, Decimal("-2.20"))}
 
 
+def test_return_matches(spark, tmp_path):
+    lines = [  # invoice, product, quantity, day of the month, customer
+        ("1", "a", "5", "03", "7"), ("2", "a", "5", "05", "7"), ("3", "a", "1", "05", "7.0"), ("4", "a", "5", "09", "7"),
+        ("C5", "a", "-1", "05", "7"), ("C5", "a", "-1", "05", "7"), ("C6", "a", "-2", "04", "7"), ("C7", "a", "-1", "02", "7"),
+        ("8", None, "1", "01", "7"), ("C9", None, "-1", "03", "7"), ("10", "b", "1", "01", "7"), ("C11", "b", "-1", "02", "8"),
+        ("12", "a", "1", "01", None), ("C13", "a", "-1", "02", None)]
+    rows = [(invoice, code, "x", quantity, f"{day}/01/2022 10:00", "1", customer, "Home")
+            for invoice, code, quantity, day, customer in lines]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in COLUMNS)).write.parquet(f"{tmp_path}/retail_rows.parquet")
+    found = retail_return_matches(spark, str(tmp_path))
+    got = sorted((r["InvoiceNo"], r["CustomerID"], r["StockCode"], r["sale_invoice"], r["days_kept"]) for r in found.collect())
+    assert got == [("C11", "8", "b", None, None), ("C5", "7", "a", "3", 0), ("C5", "7", "a", "3", 0), ("C6", "7", "a", "1", 1),
+                   ("C7", "7", "a", None, None), ("C9", "7", None, "8", 2)]
+    # Sales of products that were never returned are dropped before they are sorted, and returns are not broadcast.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftSemi" in plan and "Broadcast" not in plan, plan
+
+
 def test_demand_forecast_matches_a_week_by_week_reading(spark, sf):
     rows = [(r["StockCode"], r["Quantity"], r["day"], r["cancelled"]) for r in accepted_rows(spark, sf).collect()]
     latest = max(r[2] for r in rows)
