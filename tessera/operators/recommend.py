@@ -46,8 +46,7 @@ def recommend(bought: DataFrame, k: int = 10, width: int = 512, customers: int =
                           output_dir(spark, "baskets"))
     slices = baskets.count() // customers + 1
     blocks = F.explode(F.sequence(F.lit(0), F.lit(max(n - 1, 0) // width))).alias("block")
-    dealt = baskets.select("customer", "items", blocks,
-                           F.pmod(F.xxhash64("customer"), F.lit(slices)).cast("int").alias("slice"))
+    dealt = baskets.select("customer", "items", F.pmod(F.xxhash64("customer"), F.lit(slices)).alias("slice"), blocks)
 
     # Two products have the same count in either order, so only the block of the later one counts them.
     def together(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -63,7 +62,7 @@ def recommend(bought: DataFrame, k: int = 10, width: int = 512, customers: int =
     # The blocks of both products need their count.  Every block needs each product's own number, in an extra place.
     needed = (pairs.union(pairs.select("q", "p", "n")).select("p", "n", *place)
               .unionByName(counts.where("p = q").select("p", "n", blocks, F.lit(width).alias("place")))
-              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
+              .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long")))))
 
     def best(key: tuple, rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         first = int(key[0]) * width
